@@ -49,4 +49,4 @@ def contains_like(col: Column | str, term: str) -> Column:
     field never matches.
     """
     pattern = "%" + term + "%"
-    return F.coalesce(_c(col).ilike(F.lit(pattern)), F.lit(False))
+    return F.coalesce(_c(col).ilike(pattern), F.lit(False))

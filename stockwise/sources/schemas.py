@@ -10,11 +10,17 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _schema(ddl: str) -> T.StructType:
+def _schema(ddl: str) -> str:
+    # Schemas are kept as DDL text: readers accept it directly and no session is needed to import this module.
+    return ddl
+
+
+def as_struct(ddl: str) -> T.StructType:
+    """The StructType of a DDL schema (needs an active session)."""
     return T.StructType.fromDDL(ddl)
 
 
-SCHEMAS: dict[str, T.StructType] = {
+SCHEMAS: dict[str, str] = {
     "categories": _schema(
         "category_id int, category_name string, description string, created_at timestamp_ntz, updated_at timestamp_ntz"
     ),
