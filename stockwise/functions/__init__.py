@@ -1,6 +1,6 @@
 """Column functions and driver-side parameter checks shared by all jobs."""
 
-from stockwise.functions.money import r2, r2_double, dec, zero_if_null, money
+from stockwise.functions.money import r2, r2_double, dec, zero_if_null
 from stockwise.functions.text import (
     name_key,
     spaced_key,
@@ -17,7 +17,6 @@ __all__ = [
     "r2_double",
     "dec",
     "zero_if_null",
-    "money",
     "name_key",
     "spaced_key",
     "leading_int",
