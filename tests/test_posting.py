@@ -177,3 +177,36 @@ def test_purchase_rules_in_order(spark, sf0001):
     assert {float(b.qty_in) for b in batch} == {11.0} and all(b.qty_available == b.qty_in for b in batch)
     assert all(r.sale_rate is None for r in res["purchase_items"].collect())
     assert {r.purchase_type for r in res["purchase_headers"].collect()} == {"Cash"}
+
+
+def test_category_requests_replay_in_order(spark):
+    # Made-up requests: a rename frees a name for a later create; a guarded delete; unknown target.
+    cats = spark.createDataFrame(
+        [(1, "Pain", None, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1)),
+         (2, "Cold", None, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1))],
+        read_table_schema("categories"),
+    )
+    prods = spark.createDataFrame([(10, 1)], "product_id bigint, category_id int")
+    t = dt.datetime(2024, 12, 1)
+    reqs = [
+        (1, t, "category", "create", None, '{"category_name": " pain "}', None),
+        (2, t + dt.timedelta(1), "category", "update", "2", '{"category_name": "Flu"}', None),
+        (3, t + dt.timedelta(2), "category", "create", None, '{"category_name": "cold "}', None),
+        (4, t + dt.timedelta(3), "category", "delete", "1", None, None),
+        (5, t + dt.timedelta(4), "category", "delete", " 2x", None, None),
+        (6, t + dt.timedelta(5), "category", "update", "77", '{"category_name": "X"}', None),
+        (7, t + dt.timedelta(6), "category", "create", None, '{"category_name": "  "}', None),
+    ]
+    cr = spark.createDataFrame(reqs, read_table_schema("catalog_requests"))
+    from stockwise.plans.requests import apply_category_requests
+
+    got = {r.request_id: (r.outcome, r.reason, r.category_id, r.category_name) for r in apply_category_requests(cr, cats, prods).collect()}
+    assert got == {
+        1: ("rejected", "duplicate_name", None, None),
+        2: ("applied", None, 2, "Flu"),
+        3: ("applied", None, 3, "cold"),
+        4: ("rejected", "in_use", 1, None),
+        5: ("applied", None, 2, None),
+        6: ("rejected", "not_found", 77, None),
+        7: ("rejected", "missing_name", None, None),
+    }
