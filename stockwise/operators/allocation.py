@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwise.operators.ordered import running_total_within
+from stockwise.operators.ordered import running_total_within, running_totals_within
 from stockwise.session import ensure_checkpoint_dir
 
 UNDECIDED, ACCEPTED, REJECTED = "U", "A", "R"
@@ -79,10 +79,9 @@ def allocate(lines: DataFrame, stock: DataFrame, max_rounds: int | None = None)
             raise RuntimeError(f"allocation did not settle within {max_rounds} rounds")
         rounds += 1
         live = pairs.where(F.col("state") != REJECTED)
-        hi = running_total_within(live, ["batch_id", "product_id"], _order(), F.col("need"), out="_hi")
-        both = running_total_within(
-            hi, ["batch_id", "product_id"], _order(),
-            F.when(F.col("state") == ACCEPTED, F.col("need")).otherwise(F.lit(0)), out="_acc",
+        both = running_totals_within(
+            live, ["batch_id", "product_id"], _order(),
+            {"_hi": F.col("need"), "_acc": F.when(F.col("state") == ACCEPTED, F.col("need")).otherwise(F.lit(0))},
         )
         # _acc includes this pair's own need only when it is already accepted; for undecided pairs add it.
         lo = F.col("_acc") + F.col("need")

@@ -75,6 +75,28 @@ def running_total_within(
     return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop("_local", "_offset", "_v", _PART)
 
 
+def running_totals_within(df: DataFrame, keys, order, values: dict, num_partitions=None) -> DataFrame:
+    """Several running totals (``{out: value column}``) from one ordered scan; same frame as above."""
+    sliced = _sorted_slices(df, keys, order, num_partitions)
+    names = list(values)
+    for i, n in enumerate(names):
+        sliced = sliced.withColumn(f"_v{i}", values[n])
+    local_w = Window.partitionBy(_PART, *keys).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sliced
+    for i, _ in enumerate(names):
+        local = local.withColumn(f"_l{i}", F.sum(f"_v{i}").over(local_w))
+    totals = sliced.groupBy(_PART, *keys).agg(*[F.sum(f"_v{i}").alias(f"_t{i}") for i, _ in enumerate(names)])
+    carry_w = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        _PART, *keys, *[F.coalesce(F.sum(f"_t{i}").over(carry_w), F.lit(0)).alias(f"_o{i}") for i, _ in enumerate(names)]
+    )
+    joined = _join_on(local, offsets, [_PART, *keys])
+    for i, n in enumerate(names):
+        joined = joined.withColumn(n, F.col(f"_l{i}") + F.col(f"_o{i}"))
+    drop = [f"_{p}{i}" for i, _ in enumerate(names) for p in ("v", "l", "o")]
+    return joined.drop(*drop, _PART)
+
+
 def previous_within(
     df: DataFrame, keys, order, value: str, out: str = "previous", num_partitions=None
 ) -> DataFrame:
