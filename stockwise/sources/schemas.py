@@ -92,7 +92,7 @@ POSTED_TABLES = (
 )
 STAGED_TABLES = ("sale_docs", "purchase_docs", "catalog_requests")
 
-# Columns that have an accepted alternative name in sale tables: either satisfies the contract.
+# Columns that have an accepted alternative name in sale tables: either satisfies the declared schema.
 ALTERNATIVE_COLUMNS: dict[str, dict[str, tuple[str, ...]]] = {
     "sales_headers": {"invoice_no": ("invoice_no", "invoice_number")},
     "invoice_items": {

@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one table with the schema stored in its files (used by the contract check)."""
+    """Scan one table with the schema stored in its files (used by the table load check)."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
