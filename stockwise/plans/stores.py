@@ -82,3 +82,15 @@ def ingest_store_item_forms_job(spark: SparkSession, tables_dir: str):
 
 def store_items_job(spark: SparkSession, tables_dir: str, store_ids=None):
     return store_items(read_table(spark, tables_dir, "catalog_requests"), store_ids)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+ADD_STORES_SQL = """
+WITH r AS (SELECT request_id, received_at, body FROM catalog_requests
+           WHERE entity = 'store' AND action = 'create' AND json_valid(body) AND json_type(body) = 'OBJECT')
+SELECT request_id, row_number() OVER (ORDER BY received_at, request_id) AS store_id,
+       json_extract_string(body, '$$.store_name') AS store_name, 50 AS contact,
+       json_extract_string(body, '$$.address') AS address
+FROM r
+"""
