@@ -24,12 +24,16 @@ every round's state is checkpointed to cut the lineage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwise.operators.ordered import running_total_within, running_totals_within
+from stockwise.operators.ordered import slice_rows, totals_on_slices
 from stockwise.session import ensure_checkpoint_dir
 
+_log = logging.getLogger(__name__)
+
 UNDECIDED, ACCEPTED, REJECTED = "U", "A", "R"
 
 
@@ -67,8 +71,10 @@ def allocate(lines: DataFrame, stock: DataFrame, max_rounds: int | None = None)
             "doc_id", "_t", "batch_id", "product_id", "need", "available",
             F.when(F.col("_bad"), F.lit(REJECTED)).otherwise(F.lit(UNDECIDED)).alias("state"),
         )
-        .checkpoint(eager=True)
     )
+    # Pairs are sliced once along (batch, arrival); the slices stay valid for every round.
+    keys = ["batch_id", "product_id"]
+    pairs = slice_rows(pairs, keys, _order())
 
     rounds = 0
     while True:
@@ -78,9 +84,10 @@ def allocate(lines: DataFrame, stock: DataFrame, max_rounds: int | None = None)
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"allocation did not settle within {max_rounds} rounds")
         rounds += 1
+        _log.info("allocation round %d", rounds)
         live = pairs.where(F.col("state") != REJECTED)
-        both = running_totals_within(
-            live, ["batch_id", "product_id"], _order(),
+        both = totals_on_slices(
+            live, keys, _order(),
             {"_hi": F.col("need"), "_acc": F.when(F.col("state") == ACCEPTED, F.col("need")).otherwise(F.lit(0))},
         )
         # _acc includes this pair's own need only when it is already accepted; for undecided pairs add it.
@@ -110,11 +117,9 @@ def allocate(lines: DataFrame, stock: DataFrame, max_rounds: int | None = None)
     state = pairs.groupBy("doc_id").agg(F.max(F.col("state") == ACCEPTED).alias("accepted"))
     # First failing line of rejected documents: running quantity per batch within the document plus
     # the needs of all earlier accepted documents on that batch.
-    accepted_need = pairs.select(
-        "doc_id", "_t", "batch_id", "product_id",
-        F.when(F.col("state") == ACCEPTED, F.col("need")).otherwise(F.lit(0)).alias("_v"), "state",
+    before = totals_on_slices(
+        pairs, keys, _order(), {"_cum": F.when(F.col("state") == ACCEPTED, F.col("need")).otherwise(F.lit(0))}
     )
-    before = running_total_within(accepted_need, ["batch_id", "product_id"], _order(), F.col("_v"), out="_cum")
     rejected_base = before.where(F.col("state") == REJECTED).select(
         "doc_id", "batch_id", "product_id", F.col("_cum").alias("_earlier")
     )

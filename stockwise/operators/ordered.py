@@ -75,9 +75,17 @@ def running_total_within(
     return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop("_local", "_offset", "_v", _PART)
 
 
-def running_totals_within(df: DataFrame, keys, order, values: dict, num_partitions=None) -> DataFrame:
-    """Several running totals (``{out: value column}``) from one ordered scan; same frame as above."""
-    sliced = _sorted_slices(df, keys, order, num_partitions)
+def slice_rows(df: DataFrame, keys, order, num_partitions=None) -> DataFrame:
+    """Rows range-partitioned on (keys, order) with their slice id, materialised by a reliable checkpoint.
+
+    The slice ids stay valid while rows are only filtered or gain columns, so
+    iterative jobs slice once and run ``totals_on_slices`` each round.
+    """
+    return _sorted_slices(df, keys, order, num_partitions)
+
+
+def totals_on_slices(sliced: DataFrame, keys, order, values: dict) -> DataFrame:
+    """Running totals (``{out: value column}``, RANGE frame) over rows produced by ``slice_rows``."""
     names = list(values)
     for i, n in enumerate(names):
         sliced = sliced.withColumn(f"_v{i}", values[n])
@@ -93,8 +101,12 @@ def running_totals_within(df: DataFrame, keys, order, values: dict, num_partitio
     joined = _join_on(local, offsets, [_PART, *keys])
     for i, n in enumerate(names):
         joined = joined.withColumn(n, F.col(f"_l{i}") + F.col(f"_o{i}"))
-    drop = [f"_{p}{i}" for i, _ in enumerate(names) for p in ("v", "l", "o")]
-    return joined.drop(*drop, _PART)
+    return joined.drop(*[f"_{p}{i}" for i, _ in enumerate(names) for p in ("v", "l", "o")])
+
+
+def running_totals_within(df: DataFrame, keys, order, values: dict, num_partitions=None) -> DataFrame:
+    """Several running totals (``{out: value column}``) from one ordered scan; RANGE frame as above."""
+    return totals_on_slices(slice_rows(df, keys, order, num_partitions), keys, order, values).drop(_PART)
 
 
 def previous_within(

@@ -13,7 +13,7 @@ from stockwise.functions.codes import invoice_no
 from stockwise.functions.money import dec, r2_double
 from stockwise.functions.text import leading_int
 from stockwise.operators.allocation import allocate
-from stockwise.operators.ordered import ranked_within, running_total_within
+from stockwise.operators.ordered import running_totals_within
 from stockwise.plans.snapshot import appended, max_id, next_version, overlaid
 from stockwise.session import job_folder
 from stockwise.sources.sinks import publish_all, read_published
@@ -95,36 +95,43 @@ def post_sale_docs(
     stock = stock_batches.select("batch_id", "product_id", F.col("qty_available").alias("available"))
     decided = allocate(vlines, stock)
 
-    status = checked.select("doc_id", "received_at", "sale_type", "customer_name", "payment_mode", F.col("reason").alias("field_reason"), "bad_pos").join(
-        decided, "doc_id", "left"
+    status = (
+        checked.select(
+            "doc_id", "received_at", "sale_type", "customer_name", "payment_mode",
+            F.col("reason").alias("field_reason"), "bad_pos",
+        )
+        .join(decided, "doc_id", "left")
+        .select(
+            "*",
+            F.coalesce("field_reason", "reason").alias("final_reason"),
+            F.coalesce("bad_pos", "first_bad_item").alias("item_index"),
+        )
+        .drop("reason")
+        .checkpoint(eager=True)
     )
-    status = status.select(
-        "*",
-        F.coalesce("field_reason", "reason").alias("final_reason"),
-        F.coalesce("bad_pos", "first_bad_item").alias("item_index"),
-    ).drop("reason")
     posted = status.where(F.col("final_reason").isNull())
-
-    # New ids follow the existing maximum, in document order, so they never collide.
-    ranked = ranked_within(posted.select("doc_id", "received_at"), keys=[], order=_doc_order(), out="_rank")
-    posted = posted.join(ranked.select("doc_id", "_rank"), "doc_id").withColumn(
-        "sale_id", max_id(sales_headers, "sale_id") + F.col("_rank")
-    )
-    plines = vlines.join(posted.select("doc_id", "received_at", "sale_id"), "doc_id")
     amount = F.col("qty") * F.col("rate")
-    totals = plines.groupBy("doc_id").agg(
+    totals = vlines.join(posted.select("doc_id"), "doc_id").groupBy("doc_id").agg(
         F.sum(amount).alias("subtotal"),
         F.sum(amount * F.col("gst") * dec("0.01", 3, 2)).alias("gst_amount"),
         F.count(F.lit(1)).alias("n_lines"),
     )
-    posted = posted.join(totals, "doc_id").withColumn(
-        "invoice_no", invoice_no(F.col("sale_type"), run_ts, F.col("doc_id"))
+    # New ids follow the existing maximum in document order (one ordered scan gives both the
+    # document rank and the number of lines before it), so they never collide with stored ids.
+    numbered = running_totals_within(
+        posted.join(totals, "doc_id"), keys=[], order=_doc_order(),
+        values={"_rank": F.lit(1), "_lines": F.col("n_lines")},
     )
-    line_base = running_total_within(
-        posted.select("doc_id", "received_at", "n_lines"), keys=[], order=_doc_order(), value=F.col("n_lines"), out="_cum"
-    ).select("doc_id", (F.col("_cum") - F.col("n_lines")).alias("_before"))
-    plines = plines.join(line_base, "doc_id").withColumn(
-        "invoice_item_id", max_id(invoice_items, "invoice_item_id") + F.col("_before") + F.col("pos") + 1
+    posted = numbered.select(
+        "*",
+        (max_id(sales_headers, "sale_id") + F.col("_rank")).alias("sale_id"),
+        (F.col("_lines") - F.col("n_lines")).alias("_before"),
+        invoice_no(F.col("sale_type"), run_ts, F.col("doc_id")).alias("invoice_no"),
+    ).checkpoint(eager=True)
+    plines = (
+        vlines.join(posted.select("doc_id", "sale_id", "_before"), "doc_id")
+        .withColumn("invoice_item_id", max_id(invoice_items, "invoice_item_id") + F.col("_before") + F.col("pos") + 1)
+        .checkpoint(eager=True)
     )
 
     outcomes = status.join(posted.select("doc_id", "sale_id", "invoice_no", "subtotal", "gst_amount"), "doc_id", "left").select(
