@@ -15,6 +15,7 @@ only known after the run); such a request is rejected as not_found.
 
 from __future__ import annotations
 
+import datetime as _dt
 import sys
 
 import pandas as pd
@@ -22,10 +23,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwise.functions.codes import internal_barcode
 from stockwise.functions.text import leading_int, name_key
 from stockwise.operators.components import connected_components
 from stockwise.operators.ordered import ranked_within
-from stockwise.plans.snapshot import max_id
+from stockwise.plans.snapshot import max_id, next_version
+from stockwise.session import job_folder
+from stockwise.sources.sinks import publish_all, read_published
 from stockwise.sources.tables import read_table
 
 # The replay function travels to the Python workers by value, so executors need no copy of this package.
@@ -142,8 +146,7 @@ def _assign_ids(outcomes: DataFrame, reqs: DataFrame, current_max, id_col: str)
     return ranked.select("request_id", (current_max + F.col("_r")).alias(id_col))
 
 
-def apply_category_requests(catalog_requests: DataFrame, categories: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per category request: applied or rejected with a reason, with the new or target id."""
+def _decided_categories(catalog_requests: DataFrame, categories: DataFrame, products: DataFrame) -> DataFrame:
     r = _request_rows(catalog_requests, "category").withColumn("name", F.trim(_field("category_name")))
     pre = F.when(F.col("name").isNull() | (F.col("name") == ""), F.lit("missing_name"))
     reqs = r.select(
@@ -158,19 +161,91 @@ def apply_category_requests(catalog_requests: DataFrame, categories: DataFrame,
         name_key("category_name").alias("nkey"), F.lit(None).cast("string").alias("bkey"),
         F.coalesce("usage", F.lit(0)).cast("bigint").alias("usage"), F.lit(None).cast("string").alias("pre"),
     )
-    outcomes = replay_requests(reqs, rows)
-    new_ids = _assign_ids(outcomes, r, max_id(categories, "category_id"), "new_id")
+    return _decide(r, reqs, rows, max_id(categories, "category_id"))
+
+
+def _decide(r: DataFrame, reqs: DataFrame, rows: DataFrame, current_max) -> DataFrame:
+    """Requests joined with their outcome and, for accepted creates, their new id (materialised once)."""
+    outcomes = replay_requests(reqs, rows).checkpoint(eager=True)
+    new_ids = _assign_ids(outcomes, r, current_max, "new_id")
     j = outcomes.join(r, F.col("rid") == F.col("request_id")).join(new_ids, "request_id", "left")
+    return j.withColumn(
+        "record_id", F.when(F.col("action") == "create", F.col("new_id")).otherwise(F.col("target"))
+    ).checkpoint(eager=True)
+
+
+def _applied(j: DataFrame, action: str) -> DataFrame:
+    return j.where((F.col("outcome") == "applied") & (F.col("action") == action))
+
+
+def _latest_updates(j: DataFrame, cols) -> DataFrame:
+    """The last accepted update of each record in arrival order."""
+    return (
+        _applied(j, "update")
+        .groupBy("record_id")
+        .agg(F.max_by(F.struct(*cols), F.struct("received_at", "request_id")).alias("_s"))
+        .select("record_id", "_s.*")
+    )
+
+
+def _snapshot(existing: DataFrame, j: DataFrame, key: str, updated: dict, created: dict) -> DataFrame:
+    """existing − deleted, with the last accepted update applied, plus accepted creates."""
+    deleted = _applied(j, "delete").select(F.col("record_id").alias(key))
+    upd = _latest_updates(j, ["body", "name"]).withColumnRenamed("record_id", key)
+    kept = existing.join(deleted, key, "left_anti").join(
+        upd.select(key, *[e.alias(f"_u_{c}") for c, e in updated.items()]), key, "left"
+    )
+    changed = F.col(f"_u_{list(updated)[0]}").isNotNull() if updated else F.lit(False)
+    out_cols = []
+    for c in existing.columns:
+        if c in updated:
+            out_cols.append(F.when(F.col("_upd"), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c))
+        else:
+            out_cols.append(F.col(c))
+    marked = kept.withColumn("_upd", F.coalesce(changed, F.lit(False)))
+    snap = marked.select(*out_cols)
+    new = _applied(j, "create").select(*[created[c].cast(existing.schema[c].dataType).alias(c) for c in existing.columns])
+    return snap.unionByName(new)
+
+
+def apply_category_requests(catalog_requests: DataFrame, categories: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per category request: applied or rejected with a reason, with the new or target id."""
+    return _category_outcomes(_decided_categories(catalog_requests, categories, products))
+
+
+def _category_outcomes(j: DataFrame) -> DataFrame:
     applied = F.col("outcome") == "applied"
     return j.select(
-        "request_id", "outcome", "reason",
-        F.when(F.col("action") == "create", F.col("new_id")).otherwise(F.col("target")).cast("int").alias("category_id"),
+        "request_id", "outcome", "reason", F.col("record_id").cast("int").alias("category_id"),
         F.when(applied & (F.col("action") != "delete"), F.col("name")).alias("category_name"),
     )
 
 
-def apply_supplier_requests(catalog_requests: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """One row per supplier request; optional fields '' become NULL; no delete guard."""
+def category_changes(catalog_requests: DataFrame, categories: DataFrame, products: DataFrame, run_at) -> dict[str, DataFrame]:
+    """Outcomes, the new categories snapshot ('' descriptions stored as NULL) and the rejects."""
+    ts = _ts(run_at)
+    j = _decided_categories(catalog_requests, categories, products)
+    desc = F.nullif(F.trim(_field("description")), F.lit(""))
+    snap = _snapshot(
+        categories, j, "category_id",
+        updated={"category_name": F.col("name"), "description": F.nullif(F.trim(_field("description")), F.lit("")),
+                 "updated_at": ts},
+        created={"category_id": F.col("record_id"), "category_name": F.col("name"), "description": desc,
+                 "created_at": ts, "updated_at": ts},
+    )
+    return {"outcomes": _category_outcomes(j), "categories": snap, "category_rejects": _rejects(j)}
+
+
+def _ts(run_at):
+    run_at = run_at or _dt.datetime.now().replace(microsecond=0)
+    return F.lit(run_at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _rejects(j: DataFrame) -> DataFrame:
+    return j.where(F.col("outcome") == "rejected").select("request_id", "action", "target", "reason")
+
+
+def _decided_suppliers(catalog_requests: DataFrame, suppliers: DataFrame) -> DataFrame:
     r = _request_rows(catalog_requests, "supplier").withColumn("name", F.trim(_field("name")))
     pre = F.when(F.col("name").isNull() | (F.col("name") == ""), F.lit("missing_name"))
     reqs = r.select(
@@ -183,22 +258,42 @@ def apply_supplier_requests(catalog_requests: DataFrame, suppliers: DataFrame) -
         F.lit(None).cast("string").alias("action"), F.col("supplier_id").alias("target"), name_key("name").alias("nkey"),
         F.lit(None).cast("string").alias("bkey"), F.lit(0).cast("bigint").alias("usage"), F.lit(None).cast("string").alias("pre"),
     )
-    outcomes = replay_requests(reqs, rows)
-    new_ids = _assign_ids(outcomes, r, max_id(suppliers, "supplier_id"), "new_id")
-    j = outcomes.join(r, F.col("rid") == F.col("request_id")).join(new_ids, "request_id", "left")
-    kept = (F.col("outcome") == "applied") & (F.col("action") != "delete")
+    return _decide(r, reqs, rows, max_id(suppliers, "supplier_id"))
 
-    def opt(field):
-        v = _field(field)
-        return F.when(kept, F.when(v != "", v)).alias(field)
 
+SUPPLIER_FIELDS = ("phone", "email", "gstin", "address")
+
+
+def _optional(field: str) -> F.Column:
+    v = _field(field)
+    return F.when(v != "", v)
+
+
+def _supplier_outcomes(j: DataFrame) -> DataFrame:
+    kept = (F.col("outcome") == "applied") & (F.col("action") != "delete")
     return j.select(
-        "request_id", "outcome", "reason",
-        F.when(F.col("action") == "create", F.col("new_id")).otherwise(F.col("target")).alias("supplier_id"),
-        F.when(kept, F.col("name")).alias("name"), opt("phone"), opt("email"), opt("gstin"), opt("address"),
+        "request_id", "outcome", "reason", F.col("record_id").alias("supplier_id"),
+        F.when(kept, F.col("name")).alias("name"), *[F.when(kept, _optional(f)).alias(f) for f in SUPPLIER_FIELDS],
     )
 
 
+def apply_supplier_requests(catalog_requests: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """One row per supplier request; optional fields '' become NULL; no delete guard."""
+    return _supplier_outcomes(_decided_suppliers(catalog_requests, suppliers))
+
+
+def supplier_changes(catalog_requests: DataFrame, suppliers: DataFrame, run_at) -> dict[str, DataFrame]:
+    """Outcomes, the new suppliers snapshot (updates keep created_at) and the rejects."""
+    ts = _ts(run_at)
+    j = _decided_suppliers(catalog_requests, suppliers)
+    fields = {"name": F.col("name"), **{f: _optional(f) for f in SUPPLIER_FIELDS}}
+    snap = _snapshot(
+        suppliers, j, "supplier_id", updated=fields,
+        created={"supplier_id": F.col("record_id"), **fields, "created_at": ts},
+    )
+    return {"outcomes": _supplier_outcomes(j), "suppliers": snap, "supplier_rejects": _rejects(j)}
+
+
 def _product_errors() -> F.Column:
     """Field rule violations of a product body, all of them, as messages."""
     def num(f):
@@ -226,12 +321,7 @@ def _product_errors() -> F.Column:
     return F.array_compact(F.array(*[F.when(c, F.lit(m)) for c, m in checks]))
 
 
-def apply_product_requests(catalog_requests: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per product request: field rules (all messages kept), unique names and barcodes, existence.
-
-    Updates need only a name (they replace the stored fields), creates must pass every field rule; an
-    empty barcode on update keeps the stored one.
-    """
+def _decided_products(catalog_requests: DataFrame, products: DataFrame) -> DataFrame:
     r = _request_rows(catalog_requests, "product").withColumn("name", _field("product_name")).withColumn(
         "errors", _product_errors()
     )
@@ -251,26 +341,109 @@ def apply_product_requests(catalog_requests: DataFrame, products: DataFrame) ->
         name_key("product_name").alias("nkey"), F.when(F.col("barcode") != "", F.col("barcode")).alias("bkey"),
         F.lit(0).cast("bigint").alias("usage"), F.lit(None).cast("string").alias("pre"),
     )
-    outcomes = replay_requests(reqs, rows)
-    new_ids = _assign_ids(outcomes, r, max_id(products, "product_id"), "new_id")
-    j = outcomes.join(r, F.col("rid") == F.col("request_id")).join(new_ids, "request_id", "left")
+    return _decide(r, reqs, rows, max_id(products, "product_id"))
+
+
+def _product_outcomes(j: DataFrame) -> DataFrame:
     kept = (F.col("outcome") == "applied") & (F.col("action") != "delete")
     return j.select(
-        "request_id", "action", "outcome", "reason",
-        F.when(F.col("action") == "create", F.col("new_id")).otherwise(F.col("target")).alias("product_id"),
+        "request_id", "action", "outcome", "reason", F.col("record_id").alias("product_id"),
         F.when(kept, F.col("name")).alias("product_name"),
         F.when(F.col("reason") == "invalid_fields", F.col("errors")).alias("errors"),
     )
 
 
-def apply_category_requests_job(spark: SparkSession, tables_dir: str):
+def apply_product_requests(catalog_requests: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per product request: field rules (all messages kept), unique names and barcodes, existence.
+
+    Updates need only a name (they replace the stored fields), creates must pass every field rule; an
+    empty barcode on update keeps the stored one.
+    """
+    return _product_outcomes(_decided_products(catalog_requests, products))
+
+
+def _product_fields(ts) -> dict[str, F.Column]:
+    """Stored product columns from a request body; omitted fields fall back to their defaults."""
+    def num(f, t):
+        return _field(f).try_cast(t)
+
+    return {
+        "category_id": num("category_id", "int"),
+        "product_name": F.col("name"),
+        "sku": F.nullif(_field("sku"), F.lit("")),
+        "pack_unit": _field("unit"),
+        "base_unit": F.coalesce(F.nullif(_field("base_unit"), F.lit("")), F.lit("pcs")),
+        "unit_per_pack": F.coalesce(num("unit_per_pack", "int"), F.lit(1)),
+        "hsn_code": F.nullif(_field("hsn_code"), F.lit("")),
+        "tax_percent": F.round(num("tax_percent", "decimal(10,4)"), 2).cast("decimal(4,2)"),
+        "purchase_price_pack": F.round(num("purchase_price", "decimal(20,6)"), 2).cast("decimal(12,4)"),
+        "selling_price_unit": F.round(num("selling_price", "decimal(20,6)"), 2).cast("decimal(12,4)"),
+        "min_stock_alert": F.coalesce(num("min_stock_alert", "int"), F.lit(0)),
+        "is_batch_tracked": F.coalesce(num("is_batch_tracked", "int"), F.lit(1)),
+        "batch_mandatory": F.coalesce(num("batch_mandatory", "int"), F.lit(1)),
+        "default_batch_allocation": F.coalesce(F.nullif(_field("default_batch_allocation"), F.lit("")), F.lit("FEFO")),
+        "schedule_category": F.nullif(_field("schedule_category"), F.lit("")),
+        "salt_composition": _field("salt_composition"),
+        "updated_at": ts,
+    }
+
+
+def product_changes(catalog_requests: DataFrame, products: DataFrame, run_at) -> dict[str, DataFrame]:
+    """Outcomes, the new products snapshot and the rejects.
+
+    Creates without a barcode get an internal one ('101' + year + id); updates
+    replace the stored fields, except that an empty barcode keeps the old one.
+    """
+    run_at = run_at or _dt.datetime.now().replace(microsecond=0)
+    ts = _ts(run_at)
+    j = _decided_products(catalog_requests, products)
+    fields = _product_fields(ts)
+    barcode = F.nullif(_field("barcode"), F.lit(""))
+    updated = {**fields, "barcode": barcode}
+    deleted = _applied(j, "delete").select(F.col("record_id").alias("product_id"))
+    upd = _latest_updates(j, ["body", "name"]).select(
+        F.col("record_id").alias("product_id"), *[e.alias(f"_u_{c}") for c, e in updated.items()]
+    )
+    kept = products.join(deleted, "product_id", "left_anti").join(upd, "product_id", "left")
+    is_upd = F.col("_u_product_name").isNotNull()
+    cols = []
+    for c in products.columns:
+        if c == "barcode":
+            cols.append(F.when(is_upd, F.coalesce(F.col("_u_barcode"), F.col("barcode"))).otherwise(F.col("barcode")).alias(c))
+        elif c in updated:
+            cols.append(F.when(is_upd, F.col(f"_u_{c}")).otherwise(F.col(c)).cast(products.schema[c].dataType).alias(c))
+        else:
+            cols.append(F.col(c))
+    snap = kept.select(*cols)
+    created = {
+        **fields,
+        "product_id": F.col("record_id"),
+        "barcode": F.coalesce(barcode, internal_barcode(F.col("record_id"), F.lit(run_at.year))),
+        "created_at": ts,
+    }
+    new = _applied(j, "create").select(*[created[c].cast(products.schema[c].dataType).alias(c) for c in products.columns])
+    return {"outcomes": _product_outcomes(j), "products": snap.unionByName(new), "product_rejects": _rejects(j)}
+
+
+def _publish_changes(spark: SparkSession, job: str, parts: dict[str, DataFrame], publish_root) -> DataFrame:
+    root = publish_root or job_folder(spark, job)
+    publish_all(parts, root, next_version(spark, root))
+    return read_published(spark, root, "outcomes").drop("v")
+
+
+def apply_category_requests_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, run_at=None):
+    """Apply category requests, publish outcomes, the new snapshot and rejects; return the outcomes."""
     t = [read_table(spark, tables_dir, n) for n in ("catalog_requests", "categories", "products")]
-    return apply_category_requests(*t)
+    return _publish_changes(spark, "apply_category_requests", category_changes(*t, run_at), publish_root)
 
 
-def apply_supplier_requests_job(spark: SparkSession, tables_dir: str):
-    return apply_supplier_requests(read_table(spark, tables_dir, "catalog_requests"), read_table(spark, tables_dir, "suppliers"))
+def apply_supplier_requests_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, run_at=None):
+    """Apply supplier requests, publish outcomes, the new snapshot and rejects; return the outcomes."""
+    t = [read_table(spark, tables_dir, n) for n in ("catalog_requests", "suppliers")]
+    return _publish_changes(spark, "apply_supplier_requests", supplier_changes(*t, run_at), publish_root)
 
 
-def apply_product_requests_job(spark: SparkSession, tables_dir: str):
-    return apply_product_requests(read_table(spark, tables_dir, "catalog_requests"), read_table(spark, tables_dir, "products"))
+def apply_product_requests_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, run_at=None):
+    """Apply product requests, publish outcomes, the new snapshot and rejects; return the outcomes."""
+    t = [read_table(spark, tables_dir, n) for n in ("catalog_requests", "products")]
+    return _publish_changes(spark, "apply_product_requests", product_changes(*t, run_at), publish_root)

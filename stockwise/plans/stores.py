@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from stockwise.operators.ordered import ranked_within
 from stockwise.plans.catalog import select_ids
+from stockwise.plans.snapshot import next_version
+from stockwise.session import job_folder
+from stockwise.sources.sinks import publish_all, read_published
 from stockwise.sources.tables import read_table
 
 INSTOCK = 50
@@ -72,12 +75,19 @@ def store_items(catalog_requests: DataFrame, store_ids=None) -> DataFrame:
     return select_ids(ingest_store_item_forms(catalog_requests), "store", store_ids)
 
 
-def add_stores_job(spark: SparkSession, tables_dir: str):
-    return add_stores(read_table(spark, tables_dir, "catalog_requests"))
+def add_stores_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None):
+    """Create the requested stores, append them to the published stores table and return them."""
+    root = publish_root or job_folder(spark, "add_stores")
+    publish_all({"stores": add_stores(read_table(spark, tables_dir, "catalog_requests"))}, root, next_version(spark, root))
+    return read_published(spark, root, "stores").drop("v")
 
 
-def ingest_store_item_forms_job(spark: SparkSession, tables_dir: str):
-    return ingest_store_item_forms(read_table(spark, tables_dir, "catalog_requests"))
+def ingest_store_item_forms_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None):
+    """Ingest store-item forms: publish items, rejected forms and notifications together; return the items."""
+    root = publish_root or job_folder(spark, "ingest_store_item_forms")
+    parts = store_item_forms(read_table(spark, tables_dir, "catalog_requests"))
+    publish_all(parts, root, next_version(spark, root))
+    return read_published(spark, root, "items").drop("v")
 
 
 def store_items_job(spark: SparkSession, tables_dir: str, store_ids=None):

@@ -210,3 +210,27 @@ def test_category_requests_replay_in_order(spark):
         6: ("rejected", "not_found", 77, None),
         7: ("rejected", "missing_name", None, None),
     }
+
+
+def test_category_snapshot_after_requests(spark):
+    # Made-up categories and requests: rename, blank description, create, delete of the renamed one.
+    cats = spark.createDataFrame(
+        [(1, "Pain", "x", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1)),
+         (2, "Cold", None, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1))],
+        read_table_schema("categories"),
+    )
+    prods = spark.createDataFrame([(10, 1)], "product_id bigint, category_id int")
+    t = dt.datetime(2024, 12, 1)
+    reqs = [
+        (1, t, "category", "update", "1", '{"category_name": " Pain relief ", "description": ""}', None),
+        (2, t + dt.timedelta(1), "category", "create", None, '{"category_name": "Skin", "description": "creams"}', None),
+        (3, t + dt.timedelta(2), "category", "delete", "2", None, None),
+    ]
+    cr = spark.createDataFrame(reqs, read_table_schema("catalog_requests"))
+    from stockwise.plans.requests import category_changes
+
+    run_at = dt.datetime(2024, 12, 31, 8)
+    out = category_changes(cr, cats, prods, run_at)
+    snap = {r.category_id: (r.category_name, r.description, r.updated_at) for r in out["categories"].collect()}
+    assert snap == {1: ("Pain relief", None, run_at), 3: ("Skin", "creams", run_at)}
+    assert out["category_rejects"].count() == 0
