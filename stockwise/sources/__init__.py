@@ -3,6 +3,7 @@
 from stockwise.sources.schemas import SCHEMAS, POSTED_TABLES, STAGED_TABLES
 from stockwise.sources.tables import load_tables, read_table, table_path
 from stockwise.sources.sinks import publish_all, read_published, append_rows
+from stockwise.sources.documents import read_sale_docs, read_purchase_docs, read_product_docs, read_store_item_forms
 
 __all__ = [
     "SCHEMAS",
@@ -14,4 +15,8 @@ __all__ = [
     "publish_all",
     "read_published",
     "append_rows",
+    "read_sale_docs",
+    "read_purchase_docs",
+    "read_product_docs",
+    "read_store_item_forms",
 ]

@@ -53,3 +53,28 @@ def test_misra_gries_merge_keeps_few_counters(spark):
     assert len(merged) <= 10
     for p, c in merged.items():
         assert 0 <= (100 - p) - c <= total / 11
+
+
+def test_stream_posting_resumes_after_stop(spark, sf0001):
+    """Documents arrive in two steps; the stream is stopped in between and resumed from its checkpoint."""
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    tables = tempfile.mkdtemp(prefix="run-")
+    for name in ("stock_batches", "sales_headers", "invoice_items"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+    docs = pq.read_table(os.path.join(sf0001, "sale_docs.parquet")).sort_by([("received_at", "ascending"), ("doc_id", "ascending")])
+    staged = os.path.join(tables, "sale_docs.parquet")
+    os.makedirs(staged)
+    half = docs.num_rows // 2
+    pq.write_table(docs.slice(0, half), os.path.join(staged, "part-0.parquet"))
+    folder = tempfile.mkdtemp(prefix="run-")
+    first = jobs.run_stream_post_sales(spark, tables, folder=folder, run_at=RUN_AT).count()
+    pq.write_table(docs.slice(half), os.path.join(staged, "part-1.parquet"))
+    pq.write_table(docs.slice(half - 3, 3), os.path.join(staged, "part-2.parquet"))  # documents delivered again
+    resumed = jobs.run_stream_post_sales(spark, tables, folder=folder, run_at=RUN_AT)
+    batch = sales.post_sale_docs_job(spark, sf0001, publish_root=tempfile.mkdtemp(prefix="run-"), run_at=RUN_AT)
+    assert 0 < first < resumed.count()
+    assert _rows(resumed) == _rows(batch)
