@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockwise.functions.money import dec, r2, r2_double, zero_if_null
 from stockwise.functions.params import parse_date
 from stockwise.functions.text import spaced_key
-from stockwise.operators.ordered import ranked_within, running_total_within
+from stockwise.operators.ordered import running_totals_within
 from stockwise.plans.common import DEFAULT_AS_OF, DEFAULT_FROM_DATE, DEFAULT_TO_DATE, checked_range, date_lit, on_days
 from stockwise.sources.tables import read_table
 
@@ -114,16 +114,18 @@ def gst_hsn_summary(invoice_items: DataFrame, sales_headers: DataFrame, products
     """Sale lines in range by HSN code and tax rate: lines, quantity, taxable value and tax."""
     start, end = checked_range(from_date, to_date)
     lines = _lines_in_range(invoice_items, sales_headers, start, end, "product_id", "quantity", "selling_price", "tax_percent")
-    p = products.select("product_id", "hsn_code")
-    j = lines.join(p, "product_id", "left")
     amount = zero_if_null("quantity") * zero_if_null("selling_price")
-    g = j.groupBy(
-        F.coalesce(F.trim("hsn_code"), F.lit("")).alias("hsn_code"), zero_if_null("tax_percent").alias("g")
-    ).agg(
+    # Reduce lines per (product, rate) first; the product table then adds one HSN code per product.
+    per_product = lines.groupBy("product_id", zero_if_null("tax_percent").alias("g")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(zero_if_null("quantity")).alias("quantity"),
         F.sum(amount).alias("taxable"),
-        F.sum(amount * F.col("tax_percent") * dec("0.01", 3, 2)).alias("tax"),
+        F.sum(amount * zero_if_null("tax_percent") * dec("0.01", 3, 2)).alias("tax"),
+    )
+    j = per_product.join(products.select("product_id", "hsn_code"), "product_id", "left")
+    g = j.groupBy(F.coalesce(F.trim("hsn_code"), F.lit("")).alias("hsn_code"), "g").agg(
+        F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("taxable").alias("taxable"),
+        F.sum("tax").alias("tax"),
     )
     return g.select(
         "hsn_code", F.col("g").cast("double").alias("gst_percent"), F.col("lines").cast("bigint"),
@@ -243,8 +245,7 @@ def abc_classification(invoice_items: DataFrame, sales_headers: DataFrame, from_
         .where(F.col("revenue") > 0)
     )
     order = [F.desc("revenue"), F.asc("product_id")]
-    ranked = ranked_within(rev, keys=[], order=order, out="rank")
-    cum = running_total_within(ranked, keys=[], order=order, value=F.col("revenue"), out="cum")
+    cum = running_totals_within(rev, keys=[], order=order, values={"rank": F.lit(1), "cum": F.col("revenue")})
     total = rev.agg(F.sum("revenue")).scalar()
     share = F.col("revenue").cast("double") / total.cast("double")
     before = (F.col("cum") - F.col("revenue")).cast("double") / total.cast("double")

@@ -55,12 +55,20 @@ def select_ids(df: DataFrame, key: str, ids) -> DataFrame:
     return df.where(F.col(key).isin(list(ids)))
 
 
-def _page(df: DataFrame, order, page, limit) -> DataFrame:
+# Pages ending within this many rows are cut by a top-k; deeper pages by a distributed rank filter,
+# so no single task has to hold offset + limit rows.
+TOP_K_PAGE_DEPTH = 10000
+
+
+def _page(df: DataFrame, order, page, limit, order_names=None) -> DataFrame:
     _, n, off = page_params(page, limit)
-    ordered = df.orderBy(*order)
-    if off:
-        ordered = ordered.offset(off)
-    return ordered.limit(n)
+    if off + n <= TOP_K_PAGE_DEPTH:
+        ordered = df.orderBy(*order)
+        if off:
+            ordered = ordered.offset(off)
+        return ordered.limit(n)
+    ranked = ranked_within(df, keys=[], order=order, out="_pos")
+    return ranked.where((F.col("_pos") > off) & (F.col("_pos") <= off + n)).orderBy("_pos").drop("_pos")
 
 
 # --------------------------------------------------------------------------- products

@@ -213,24 +213,25 @@ def _profit_groups(
 ) -> DataFrame:
     h = sales_headers.where(on_days(F.col("created_at"), start, end)).select(F.col("sale_id").alias("invoice_id"))
     i = invoice_items.select("invoice_id", "product_id", "batch_id", "quantity", "selling_price")
-    p = products.select("product_id", "product_name")
     b = stock_batches.select("batch_id", "product_id", "purchase_rate")
-    j = i.join(h, "invoice_id").join(p, "product_id").join(b, ["batch_id", "product_id"])
     q = zero_if_null("quantity")
     sales = q * zero_if_null("selling_price")
     cost = q * zero_if_null("purchase_rate")
-    return (
-        j.groupBy("product_id", "product_name")
+    # Lines are reduced to one row per product before the product table is joined (its name only).
+    per_product = (
+        i.join(h, "invoice_id")
+        .join(b, ["batch_id", "product_id"])
+        .groupBy("product_id")
         .agg(F.sum(q).alias("qty"), F.sum(sales).alias("sales"), F.sum(cost).alias("cost"), F.sum(sales - cost).alias("profit"))
         .where(F.col("qty") > 0)
-        .select(
-            "product_id",
-            "product_name",
-            "qty",
-            r2("sales").alias("sales_r"),
-            r2("cost").alias("cost_r"),
-            r2("profit").alias("profit_r"),
-        )
+    )
+    return per_product.join(products.select("product_id", "product_name"), "product_id").select(
+        "product_id",
+        "product_name",
+        "qty",
+        r2("sales").alias("sales_r"),
+        r2("cost").alias("cost_r"),
+        r2("profit").alias("profit_r"),
     )
 
 
