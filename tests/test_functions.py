@@ -58,3 +58,21 @@ def test_codes(spark):
     assert rows[0][0] == "101202400007" and rows[1][0] == "1012025123456"
     assert rows[0][1].startswith("INV-POS-20241205-") and rows[1][1].startswith("INV-POS-20250101-")
     assert 0 <= int(rows[0][1].rsplit("-", 1)[1]) < 1000000
+
+
+def test_sale_tables_accept_alternative_names(spark, tmp_path):
+    # Made-up sale lines written with the alternative column names qty, rate and gst.
+    from stockwise.sources.tables import MissingColumnError, read_table
+
+    rows = [(1, 10, 3, 4, Decimal("2.00"), Decimal("5.5000"), Decimal("12.00"), dt.datetime(2024, 1, 2))]
+    spark.createDataFrame(
+        rows, "invoice_item_id bigint, invoice_id bigint, product_id bigint, batch_id bigint, qty decimal(9,2), "
+        "rate decimal(12,4), gst decimal(4,2), created_at timestamp_ntz",
+    ).write.parquet(str(tmp_path / "invoice_items.parquet"))
+    df = read_table(spark, str(tmp_path), "invoice_items")
+    r = df.first()
+    assert df.columns[:5] == ["invoice_item_id", "invoice_id", "product_id", "batch_id", "quantity"]
+    assert (r.quantity, r.selling_price, r.tax_percent) == (Decimal("2.00"), Decimal("5.5000"), Decimal("12.00"))
+    spark.createDataFrame([(1, "POS")], "sale_id bigint, sale_type string").write.parquet(str(tmp_path / "sales_headers.parquet"))
+    with pytest.raises(MissingColumnError, match="customer_name"):
+        read_table(spark, str(tmp_path), "sales_headers")
