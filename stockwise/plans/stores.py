@@ -104,3 +104,8 @@ SELECT request_id, row_number() OVER (ORDER BY received_at, request_id) AS store
        json_extract_string(body, '$$.address') AS address
 FROM r
 """
+
+
+def store_detail(stores_df: DataFrame, store_ids=None) -> DataFrame:
+    """Stores by id (all when None) from a stores table such as the one ``add_stores_job`` publishes."""
+    return select_ids(stores_df, "store_id", store_ids)

@@ -234,3 +234,16 @@ def test_category_snapshot_after_requests(spark):
     snap = {r.category_id: (r.category_name, r.description, r.updated_at) for r in out["categories"].collect()}
     assert snap == {1: ("Pain relief", None, run_at), 3: ("Skin", "creams", run_at)}
     assert out["category_rejects"].count() == 0
+
+
+def test_posted_purchase_echo_names_supplier_and_products(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    out = purchase_posting.post_purchase_docs_job(spark, sf0001, publish_root=root, run_at=dt.datetime(2024, 12, 31, 9))
+    ids = out.where("status = 'posted'").select("purchase_id")
+    echo = purchase_posting.posted_purchase_echo(
+        read_published(spark, root, "purchase_headers"), read_table(spark, sf0001, "suppliers"),
+        read_published(spark, root, "purchase_items"), read_table(spark, sf0001, "products"), ids,
+    )
+    assert echo["headers"].count() == ids.count()
+    assert echo["items"].where("product_name IS NULL").count() == 0
+    assert echo["items"].count() == read_published(spark, root, "purchase_items").count()
