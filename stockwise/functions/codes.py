@@ -11,9 +11,9 @@ def invoice_no(sale_type: Column, day: Column, doc_key: Column) -> Column:
 
     The numeric tail is drawn from the document key by hashing (md5), so reruns
     of the same input give the same numbers; like a random draw it is not unique.
-    A blank sale type is written 'POS'.
+    The sale type is upper-cased as sent; a missing one is written 'POS'.
     """
-    kind = F.upper(F.coalesce(F.nullif(F.trim(sale_type), F.lit("")), F.lit("POS")))
+    kind = F.upper(F.coalesce(F.nullif(sale_type, F.lit("")), F.lit("POS")))
     tail = F.conv(F.substring(F.md5(doc_key.cast("string")), 1, 8), 16, 10).cast("bigint") % 1000000
     return F.concat(F.lit("INV-"), kind, F.lit("-"), F.date_format(day, "yyyyMMdd"), F.lit("-"), tail.cast("string"))
 

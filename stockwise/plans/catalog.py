@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.functions.params import page_params
+from stockwise.functions.params import page_params, parse_leading_int
 from stockwise.functions.text import contains_like, name_key
 from stockwise.operators.ordered import ranked_within
 from stockwise.sources.tables import read_table
@@ -76,8 +76,9 @@ def _page(df: DataFrame, order, page, limit, order_names=None) -> DataFrame:
 
 def _filtered_products(products: DataFrame, search, category_id) -> DataFrame:
     p = _search_filter(products, search, ("product_name", "sku", "barcode", "hsn_code"))
-    if category_id not in (None, "", 0, "0"):
-        p = p.where(F.col("category_id") == int(category_id))
+    cid = parse_leading_int(category_id)
+    if cid:
+        p = p.where(F.col("category_id") == cid)
     return p
 
 
@@ -150,7 +151,9 @@ def product_batches(stock_batches: DataFrame) -> DataFrame:
 
 
 def products_by_category(products: DataFrame, category_id) -> DataFrame:
-    return products.where(F.col("category_id") == int(category_id)).select("product_id", "product_name", "category_id")
+    return products.where(F.col("category_id") == parse_leading_int(category_id)).select(
+        "product_id", "product_name", "category_id"
+    )
 
 
 def all_items(products: DataFrame, categories: DataFrame) -> DataFrame:

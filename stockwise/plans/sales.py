@@ -146,7 +146,7 @@ def post_sale_docs(
     )
     headers = posted.select(
         "sale_id",
-        F.upper(F.trim("sale_type")).alias("sale_type"),
+        "sale_type",
         "customer_name",
         "payment_mode",
         "invoice_no",

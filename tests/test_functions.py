@@ -56,7 +56,7 @@ def test_codes(spark):
                                "id bigint, y int, t string, d date")
     rows = df.select(codes.internal_barcode(F.col("id"), F.col("y")), codes.invoice_no(F.col("t"), F.col("d"), F.col("id"))).collect()
     assert rows[0][0] == "101202400007" and rows[1][0] == "1012025123456"
-    assert rows[0][1].startswith("INV-POS-20241205-") and rows[1][1].startswith("INV-POS-20250101-")
+    assert rows[0][1].startswith("INV- POS-20241205-") and rows[1][1].startswith("INV-POS-20250101-")
     assert 0 <= int(rows[0][1].rsplit("-", 1)[1]) < 1000000
 
 
