@@ -43,16 +43,38 @@ REPLAY_OUT = "rid bigint, outcome string, reason string"
 
 
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replay one component's requests in arrival order against its existing records.
+
+    Names and barcodes map to the *set* of records holding them, because the
+    stored records may already share one; a key is free for a record when no
+    other record holds it.
+    """
+    def key(v):
+        return v if isinstance(v, str) and v else None
+
     rows = pdf[pdf["kind"] == "row"]
-    ids = {int(r.target): (r.nkey, r.bkey) for r in rows.itertuples()}
-    names = {r.nkey: int(r.target) for r in rows.itertuples() if isinstance(r.nkey, str) and r.nkey}
-    barcodes = {r.bkey: int(r.target) for r in rows.itertuples() if isinstance(r.bkey, str) and r.bkey}
-    usage = {int(r.target): int(r.usage or 0) for r in rows.itertuples()}
+    ids, names, barcodes, usage = {}, {}, {}, {}
+    for r in rows.itertuples():
+        rid = int(r.target)
+        ids[rid] = (key(r.nkey), key(r.bkey))
+        usage[rid] = 0 if pd.isna(r.usage) else int(r.usage)
+        if key(r.nkey):
+            names.setdefault(r.nkey, set()).add(rid)
+        if key(r.bkey):
+            barcodes.setdefault(r.bkey, set()).add(rid)
+
+    def taken(index, k, me):
+        return bool(k) and bool(index.get(k, set()) - {me})
+
+    def move(index, old, new, me):
+        if old:
+            index.get(old, set()).discard(me)
+        if new:
+            index.setdefault(new, set()).add(me)
+
     out = []
-    reqs = pdf[pdf["kind"] == "req"].sort_values(["ts", "rid"])
-    for r in reqs.itertuples():
-        nkey = r.nkey if isinstance(r.nkey, str) and r.nkey else None
-        bkey = r.bkey if isinstance(r.bkey, str) and r.bkey else None
+    for r in pdf[pdf["kind"] == "req"].sort_values(["ts", "rid"]).itertuples():
+        nkey, bkey = key(r.nkey), key(r.bkey)
         pre = r.pre if isinstance(r.pre, str) else None
         target = None if pd.isna(r.target) else int(r.target)
         reason = None
@@ -60,30 +82,28 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
             me = ("new", int(r.rid))
             if pre:
                 reason = pre
-            elif nkey in names:
+            elif taken(names, nkey, me):
                 reason = "duplicate_name"
-            elif bkey and bkey in barcodes:
+            elif taken(barcodes, bkey, me):
                 reason = "duplicate_barcode"
             else:
-                names[nkey] = me
-                if bkey:
-                    barcodes[bkey] = me
+                ids[me] = (nkey, bkey)
+                move(names, None, nkey, me)
+                move(barcodes, None, bkey, me)
         elif r.action == "update":
             if target is None or target not in ids:
                 reason = "not_found"
             elif pre:
                 reason = pre
-            elif names.get(nkey, target) != target:
+            elif taken(names, nkey, target):
                 reason = "duplicate_name"
-            elif bkey and barcodes.get(bkey, target) != target:
+            elif taken(barcodes, bkey, target):
                 reason = "duplicate_barcode"
             else:
                 old_n, old_b = ids[target]
-                names.pop(old_n, None)
-                names[nkey] = target
+                move(names, old_n, nkey, target)
                 if bkey:
-                    barcodes.pop(old_b, None)
-                    barcodes[bkey] = target
+                    move(barcodes, old_b, bkey, target)
                 ids[target] = (nkey, bkey or old_b)
         elif r.action == "delete":
             if target is None or target not in ids:
@@ -92,8 +112,8 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
                 reason = "in_use"
             else:
                 old_n, old_b = ids.pop(target)
-                names.pop(old_n, None)
-                barcodes.pop(old_b, None)
+                move(names, old_n, None, target)
+                move(barcodes, old_b, None, target)
         else:
             reason = "unknown_action"
         out.append((int(r.rid), "applied" if reason is None else "rejected", reason))

@@ -247,3 +247,30 @@ def test_posted_purchase_echo_names_supplier_and_products(spark, sf0001):
     assert echo["headers"].count() == ids.count()
     assert echo["items"].where("product_name IS NULL").count() == 0
     assert echo["items"].count() == read_published(spark, root, "purchase_items").count()
+
+
+def test_supplier_requests_see_names_already_shared(spark):
+    # Made-up suppliers: two stored records already share a name; renaming one of them to it is a clash.
+    sups = spark.createDataFrame(
+        [(1, "Acme", None, None, None, None, dt.datetime(2024, 1, 1)),
+         (2, "ACME ", None, None, None, None, dt.datetime(2024, 1, 1)),
+         (3, "Zen", "", None, None, None, dt.datetime(2024, 1, 1))],
+        read_table_schema("suppliers"),
+    )
+    t = dt.datetime(2024, 12, 1)
+    reqs = [
+        (1, t, "supplier", "update", "3", '{"name": "acme", "phone": ""}', None),
+        (2, t + dt.timedelta(1), "supplier", "update", "1", '{"name": "Acme", "phone": "98"}', None),
+        (3, t + dt.timedelta(2), "supplier", "delete", "2", None, None),
+        (4, t + dt.timedelta(3), "supplier", "update", "3", '{"name": " Acme ", "email": "z@x"}', None),
+    ]
+    cr = spark.createDataFrame(reqs, read_table_schema("catalog_requests"))
+    from stockwise.plans.requests import apply_supplier_requests
+
+    got = {r.request_id: (r.outcome, r.reason, r.name, r.phone, r.email) for r in apply_supplier_requests(cr, sups).collect()}
+    assert got == {
+        1: ("rejected", "duplicate_name", None, None, None),
+        2: ("rejected", "duplicate_name", None, None, None),
+        3: ("applied", None, None, None, None),
+        4: ("rejected", "duplicate_name", None, None, None),
+    }
