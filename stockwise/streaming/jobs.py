@@ -13,7 +13,10 @@ at start is processed (``availableNow``) and return the final result.
 from __future__ import annotations
 
 import os
+import sys
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +28,9 @@ from stockwise.sources.schemas import SCHEMAS
 from stockwise.sources.sinks import read_published
 from stockwise.sources.tables import read_table, table_path
 
+# Stateful functions travel to the Python workers by value, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Counters kept by the best-seller summary; its error is at most total/(counters + 1).
 TOP_COUNTERS = 2000
 TOP_N = 5
@@ -106,42 +112,56 @@ def run_stream_batch_stock_levels(spark: SparkSession, tables_dir: str, folder:
     return _latest_per_key(spark, out, ["batch_id"], ["batch_id", "product_id", "balance", "movements"])
 
 
+LOW_STATE_OUT = "product_id bigint, stock_cents bigint, reorder_level int, low boolean, entered boolean"
+LOW_STATE = "stock_cents bigint, low boolean"
+
+
+def _track_low_stock(key, batches, state):
+    """Per product: add this batch's ledger deltas to the kept stock and flag entry into the low state."""
+    stock, was_low = state.get if state.exists else (0, False)
+    reorder = None
+    for pdf in batches:
+        stock += int(pdf["delta_cents"].sum())
+        reorder = int(pdf["reorder_level"].iloc[-1])
+    low = stock <= reorder * 100
+    state.update((stock, low))
+    yield pd.DataFrame(
+        {"product_id": [key[0]], "stock_cents": [stock], "reorder_level": [reorder], "low": [low], "entered": [low and not was_low]}
+    )
+
+
 def run_stream_low_stock_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Products whose ledger stock is at or below their reorder level, kept current.
 
-    Each micro-batch writes the changed product stocks and an alert row for
-    every product that enters the low state (it was not low before the batch).
+    The stock and the previous low flag of every product live in the streaming
+    state store (``applyInPandasWithState``); quantities are kept as exact
+    hundredths.  Each micro-batch appends the products it changed and an alert
+    row for every product that enters the low state.
     """
     root = folder or job_folder(spark, "stream_low_stock_alerts")
     out = os.path.join(root, "updates")
     alerts = os.path.join(root, "alerts")
     products = read_table(spark, tables_dir, "products").select(
-        "product_id", "product_name", zero_if_null("min_stock_alert").cast("int").alias("reorder_level")
+        "product_id", zero_if_null("min_stock_alert").cast("int").alias("reorder_level")
     )
-    stock = read_stream(spark, tables_dir, "inventory_movements").groupBy("product_id").agg(
-        (F.sum(zero_if_null("qty_in")) - F.sum(zero_if_null("qty_out"))).cast("double").alias("stock")
+    moves = read_stream(spark, tables_dir, "inventory_movements").select(
+        "product_id", ((zero_if_null("qty_in") - zero_if_null("qty_out")) * 100).cast("bigint").alias("delta_cents")
+    )
+    tracked = moves.join(products, "product_id").groupBy("product_id").applyInPandasWithState(
+        _track_low_stock, LOW_STATE_OUT, LOW_STATE, "append", "NoTimeout"
     )
 
     def write(df: DataFrame, batch_id: int):
-        changed = df.join(products, "product_id").withColumn("low", F.col("stock") <= F.col("reorder_level"))
-        changed.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
-        try:
-            before = _latest_per_key(spark, out, ["product_id"], ["product_id", "low", "batch"]).where(
-                F.col("batch") < batch_id
-            )
-        except Exception:
-            before = None
-        entering = changed.where("low")
-        if before is not None:
-            entering = entering.join(before.where("low").select("product_id"), "product_id", "left_anti")
-        entering.withColumn("alert_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(alerts, f"batch={batch_id}")
-        )
+        df.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        df.where("entered").drop("entered").write.mode("overwrite").parquet(os.path.join(alerts, f"batch={batch_id}"))
 
-    w = stock.writeStream.outputMode("update").foreachBatch(write)
+    w = tracked.writeStream.outputMode("append").foreachBatch(write)
     _run(w, os.path.join(root, "checkpoint"))
-    state = _latest_per_key(spark, out, ["product_id"], ["product_id", "product_name", "stock", "reorder_level", "low"])
-    return state.where("low").drop("low")
+    state = _latest_per_key(spark, out, ["product_id"], ["product_id", "stock_cents", "reorder_level", "low"])
+    names = read_table(spark, tables_dir, "products").select("product_id", "product_name")
+    return state.where("low").join(names, "product_id").select(
+        "product_id", "product_name", (F.col("stock_cents") / 100).cast("double").alias("stock"), "reorder_level"
+    )
 
 
 def misra_gries_merge(summary: DataFrame, counts: DataFrame, counters: int = TOP_COUNTERS) -> DataFrame:

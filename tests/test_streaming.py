@@ -78,3 +78,39 @@ def test_stream_posting_resumes_after_stop(spark, sf0001):
     batch = sales.post_sale_docs_job(spark, sf0001, publish_root=tempfile.mkdtemp(prefix="run-"), run_at=RUN_AT)
     assert 0 < first < resumed.count()
     assert _rows(resumed) == _rows(batch)
+
+
+def test_low_stock_alert_when_product_enters_low_state(spark):
+    """Made-up ledger arriving in two steps: product 1 falls to its reorder level in the second step."""
+    import os
+    from decimal import Decimal
+
+    from stockwise.sources.schemas import SCHEMAS
+
+    tables = tempfile.mkdtemp(prefix="run-")
+    prods = [(1, None, "Alpha", None, None, "box", "pcs", 1, None, None, None, None, 5, 1, 1, "FEFO", None, None,
+              dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1)),
+             (2, None, "Beta", None, None, "box", "pcs", 1, None, None, None, None, None, 1, 1, "FEFO", None, None,
+              dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1))]
+    spark.createDataFrame(prods, SCHEMAS["products"]).write.parquet(os.path.join(tables, "products.parquet"))
+    t = dt.datetime(2024, 12, 1)
+
+    def move(p, qin, qout, ref):
+        return (p, 10 + p, "PURCHASE" if qin else "SALE", Decimal(qin), Decimal(qout), ref, "PURCHASE" if qin else "SALE", t)
+
+    ledger = os.path.join(tables, "inventory_movements.parquet")
+    spark.createDataFrame([move(1, 10, 0, 1), move(2, 3, 0, 2)], SCHEMAS["inventory_movements"]).coalesce(1).write.parquet(
+        os.path.join(ledger, "step=1")
+    )
+    folder = tempfile.mkdtemp(prefix="run-")
+
+    first = {r.product_id for r in jobs.run_stream_low_stock_alerts(spark, tables, folder=folder).collect()}
+    spark.createDataFrame([move(1, 0, 6, 3)], SCHEMAS["inventory_movements"]).coalesce(1).write.parquet(
+        os.path.join(ledger, "step=2")
+    )
+    final = jobs.run_stream_low_stock_alerts(spark, tables, folder=folder)
+    final = {r.product_id: (r.stock, r.reorder_level) for r in final.collect()}
+    alerts = spark.read.parquet(os.path.join(folder, "alerts"))
+    assert first == set()
+    assert final == {1: (4.0, 5)}
+    assert [r.product_id for r in alerts.collect()] == [1]
