@@ -107,7 +107,7 @@ def monthly_gst_summary(sales_headers: DataFrame, purchase_headers: DataFrame) -
     return g.select(
         "month", r2_double("taxable").alias("taxable_sales"), r2_double("out_gst").alias("output_gst"),
         r2_double("in_gst").alias("input_gst"), r2_double(r2("out_gst") - r2("in_gst")).alias("net_gst_payable"),
-    ).orderBy("month")
+    )
 
 
 def gst_hsn_summary(invoice_items: DataFrame, sales_headers: DataFrame, products: DataFrame, from_date, to_date) -> DataFrame:

@@ -50,8 +50,5 @@ def on_days(ts: Column, start: _dt.date, end: _dt.date) -> Column:
 
 
 def checked_range(from_date, to_date) -> tuple[_dt.date, _dt.date]:
+    """Validated inclusive date range; raises before any plan is built."""
     return date_range(from_date, to_date)
-
-
-def ordered(df: DataFrame, *cols) -> DataFrame:
-    return df.orderBy(*cols)

@@ -16,8 +16,9 @@ from stockwise.operators.sampling import exact_sample_per_stratum
 from stockwise.plans.common import DEFAULT_AS_OF, date_lit, on_days
 from stockwise.sources.tables import read_table
 
-# HyperLogLog++ relative standard deviation; 1 % keeps every month well inside a 5 % error.
-DISTINCT_RSD = 0.01
+# HyperLogLog++ relative standard deviation: 1.25 % (8192 registers per month) keeps three standard
+# deviations under a 5 % error.
+DISTINCT_RSD = 0.0125
 # Months whose estimate is at most this many customers are recounted exactly (small counts must be exact).
 EXACT_BELOW = 200
 QUANTILE_ACCURACY = 10000
@@ -39,7 +40,7 @@ def approx_monthly_customers(sales_headers: DataFrame) -> DataFrame:
     )
     return approx.join(exact, "month", "left").select(
         "month", F.coalesce("exact", "approx").cast("bigint").alias("est_customers")
-    ).orderBy("month")
+    )
 
 
 def invoice_value_quantiles(sales_headers: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def invoice_value_quantiles(sales_headers: DataFrame) -> DataFrame:
     return g.select(
         "month", F.col("invoices").cast("bigint"), F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
-    ).orderBy("month")
+    )
 
 
 def audit_invoice_sample(sales_headers: DataFrame, fraction: float = DEFAULT_SAMPLE_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
