@@ -274,3 +274,65 @@ def test_supplier_requests_see_names_already_shared(spark):
         3: ("applied", None, None, None, None),
         4: ("rejected", "duplicate_name", None, None, None),
     }
+
+
+def _r2(x):
+    from decimal import ROUND_FLOOR
+
+    return float((x * 100 + Decimal("0.5")).to_integral_value(rounding=ROUND_FLOOR) / 100)
+
+
+def replay_sale_outcomes(tables):
+    """Status, reason and rounded totals of every document, posting them one at a time."""
+    con = duckdb.connect()
+    docs = con.execute(f"SELECT * FROM '{tables}/sale_docs.parquet'").fetchall()
+    stock = {
+        (b, p): (q or Decimal(0))
+        for b, p, q in con.execute(f"SELECT batch_id, product_id, qty_available FROM '{tables}/stock_batches.parquet'").fetchall()
+    }
+    first = {}
+    for row in docs:
+        first.setdefault(row[0], row)
+    used, out = {}, {}
+    for doc_id, _, _, st, cn, pm, items in sorted(first.values(), key=lambda r: (r[1], r[0])):
+        if any(x is None or str(x).strip() == "" for x in (st, cn, pm)):
+            out[doc_id] = ("rejected", "missing_field", None, None, None)
+            continue
+        if not items:
+            out[doc_id] = ("rejected", "no_items", None, None, None)
+            continue
+        parsed = []
+        for it in items:
+            p, b = _lead_int(it["product_id"]), _lead_int(it["batch_id"])
+            q, r, g = _num(it["quantity"]), _num(it["rate"]), _num(it["gst_percent"])
+            if not (p and p > 0 and b and b > 0 and q is not None and q > 0 and r is not None and r >= 0 and g is not None and g >= 0):
+                parsed = None
+                break
+            parsed.append((b, p, q, r, g))
+        if parsed is None:
+            out[doc_id] = ("rejected", "bad_line", None, None, None)
+            continue
+        if any((b, p) not in stock for b, p, *_ in parsed):
+            out[doc_id] = ("rejected", "batch_not_found", None, None, None)
+            continue
+        need = {}
+        for b, p, q, *_ in parsed:
+            need[(b, p)] = need.get((b, p), 0) + q
+        if any(used.get(k, 0) + v > stock[k] for k, v in need.items()):
+            out[doc_id] = ("rejected", "insufficient_stock", None, None, None)
+            continue
+        for k, v in need.items():
+            used[k] = used.get(k, 0) + v
+        sub = sum(q * r for _, _, q, r, _ in parsed)
+        gst = sum(q * r * g / 100 for _, _, q, r, g in parsed)
+        out[doc_id] = ("posted", None, _r2(sub), _r2(gst), _r2(sub + gst))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sale_outcomes_equal_sequential_posting(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    t = {n: read_table(spark, tables, n) for n in ("sale_docs", "stock_batches", "sales_headers", "invoice_items")}
+    res = sales.post_sale_docs(t["sale_docs"], t["stock_batches"], t["sales_headers"], t["invoice_items"], dt.datetime(2024, 12, 31, 9))
+    got = {r.doc_id: (r.status, r.reason, r.subtotal, r.gst_amount, r.total_amount) for r in res["outcomes"].collect()}
+    assert got == replay_sale_outcomes(tables)
