@@ -336,3 +336,73 @@ def test_sale_outcomes_equal_sequential_posting(spark, data_root, folder):
     res = sales.post_sale_docs(t["sale_docs"], t["stock_batches"], t["sales_headers"], t["invoice_items"], dt.datetime(2024, 12, 31, 9))
     got = {r.doc_id: (r.status, r.reason, r.subtotal, r.gst_amount, r.total_amount) for r in res["outcomes"].collect()}
     assert got == replay_sale_outcomes(tables)
+
+
+def replay_purchase_outcomes(tables, as_of):
+    """Reason, line count and rounded totals of every purchase document, posting them one at a time."""
+    con = duckdb.connect()
+    docs = con.execute(f"SELECT * FROM '{tables}/purchase_docs.parquet'").fetchall()
+    suppliers = {r[0] for r in con.execute(f"SELECT supplier_id FROM '{tables}/suppliers.parquet'").fetchall()}
+    products = {r[0] for r in con.execute(f"SELECT product_id FROM '{tables}/products.parquet'").fetchall()}
+    taken = {
+        (s, (n or "").strip(" "))
+        for s, n in con.execute(f"SELECT supplier_id, invoice_number FROM '{tables}/purchase_headers.parquet'").fetchall()
+    }
+
+    def real_date(text):
+        t = text.strip(" ")
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", t):
+            return None
+        try:
+            return dt.date.fromisoformat(t)
+        except ValueError:
+            return None
+
+    first = {}
+    for row in docs:
+        first.setdefault(row[0], row)
+    out = {}
+    for doc_id, _, sup, inv, _, _, _, items in sorted(first.values(), key=lambda r: (r[1], r[0])):
+        inv_t = (inv or "").strip(" ")
+        reason = None
+        if sup is None:
+            reason = "missing_supplier"
+        elif not inv_t:
+            reason = "missing_invoice_number"
+        elif not items:
+            reason = "no_items"
+        elif any(
+            it["product_id"] is None or it["qty"] is None or it["qty"] <= 0 or it["purchase_rate"] is None
+            or it["purchase_rate"] <= 0
+            or (it["expiry_date"] is not None and it["expiry_date"].strip(" ") != "" and real_date(it["expiry_date"]) is None)
+            for it in items
+        ):
+            reason = "bad_line"
+        elif sup not in suppliers:
+            reason = "unknown_supplier"
+        elif (sup, inv_t) in taken:
+            reason = "duplicate_invoice"
+        elif any(it["product_id"] not in products for it in items):
+            reason = "unknown_product"
+        elif any(it["expiry_date"] and real_date(it["expiry_date"]) and real_date(it["expiry_date"]) <= as_of for it in items):
+            reason = "expired"
+        if reason:
+            out[doc_id] = ("rejected", reason, None, None, None, None)
+            continue
+        taken.add((sup, inv_t))
+        sub = sum(Decimal(str(it["qty"])) * Decimal(str(it["purchase_rate"])) for it in items)
+        gst = sum(Decimal(str(it["qty"])) * Decimal(str(it["purchase_rate"])) * Decimal(str(it["gst"] or 0)) / 100 for it in items)
+        out[doc_id] = ("posted", None, len(items), _r2(sub), _r2(gst), _r2(sub + gst))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_purchase_outcomes_equal_sequential_posting(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    t = {n: read_table(spark, tables, n) for n in ("purchase_docs", "suppliers", "products", "purchase_headers", "purchase_items", "stock_batches")}
+    res = purchase_posting.post_purchase_docs(
+        t["purchase_docs"], t["suppliers"], t["products"], t["purchase_headers"], t["purchase_items"], t["stock_batches"],
+        "2024-12-31", dt.datetime(2024, 12, 31, 9),
+    )
+    got = {r.doc_id: (r.status, r.reason, r.line_count, r.subtotal, r.gst_total, r.total_amount) for r in res["outcomes"].collect()}
+    assert got == replay_purchase_outcomes(tables, dt.date(2024, 12, 31))
