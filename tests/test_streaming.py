@@ -114,3 +114,28 @@ def test_low_stock_alert_when_product_enters_low_state(spark):
     assert first == set()
     assert final == {1: (4.0, 5)}
     assert [r.product_id for r in alerts.collect()] == [1]
+
+
+def test_stream_purchase_posting_resumes_after_stop(spark, sf0001):
+    """Purchase documents arrive in three steps; bills sent twice across steps are caught as duplicates."""
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    tables = tempfile.mkdtemp(prefix="run-")
+    for name in ("suppliers", "products", "purchase_headers", "purchase_items", "stock_batches"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+    docs = pq.read_table(os.path.join(sf0001, "purchase_docs.parquet")).sort_by([("received_at", "ascending"), ("doc_id", "ascending")])
+    staged = os.path.join(tables, "purchase_docs.parquet")
+    os.makedirs(staged)
+    folder = tempfile.mkdtemp(prefix="run-")
+    cuts = [0, docs.num_rows // 3, 2 * docs.num_rows // 3, docs.num_rows]
+    counts = []
+    for step in range(3):
+        pq.write_table(docs.slice(cuts[step], cuts[step + 1] - cuts[step]), os.path.join(staged, f"part-{step}.parquet"))
+        counts.append(jobs.run_stream_post_purchases(spark, tables, folder=folder, run_at=RUN_AT).count())
+    batch = purchase_posting.post_purchase_docs_job(spark, sf0001, publish_root=tempfile.mkdtemp(prefix="run-"), run_at=RUN_AT)
+    final = jobs.run_stream_post_purchases(spark, tables, folder=folder, run_at=RUN_AT)
+    assert counts[0] < counts[1] < counts[2]
+    assert _rows(final) == _rows(batch)
