@@ -14,6 +14,7 @@ from stockwise.functions.params import parse_date
 from stockwise.functions.text import spaced_key
 from stockwise.operators.ordered import running_totals_within
 from stockwise.plans.common import DEFAULT_AS_OF, DEFAULT_FROM_DATE, DEFAULT_TO_DATE, checked_range, date_lit, on_days
+from stockwise.session import ensure_checkpoint_dir
 from stockwise.sources.tables import read_table
 
 DEFAULT_MIN_INVOICES = 20
@@ -262,7 +263,11 @@ def product_pairs(invoice_items: DataFrame, min_invoices: int = DEFAULT_MIN_INVO
     Apriori pruning: a pair can only reach the threshold when both products do,
     so only lines of frequent products are paired, and only within one invoice.
     """
-    baskets = invoice_items.select("invoice_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    # The distinct (invoice, product) baskets feed four consumers, so they are materialised once.
+    ensure_checkpoint_dir(invoice_items.sparkSession)
+    baskets = (
+        invoice_items.select("invoice_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    ).checkpoint(eager=True)
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = per_product.where(F.col("n") >= int(min_invoices))
     fb = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
