@@ -27,7 +27,7 @@ from stockwise.functions.codes import internal_barcode
 from stockwise.functions.text import leading_int, name_key
 from stockwise.operators.components import connected_components
 from stockwise.operators.ordered import ranked_within
-from stockwise.plans.snapshot import max_id, next_version
+from stockwise.plans.snapshot import latest_snapshot, max_id, next_version, undecided
 from stockwise.session import job_folder
 from stockwise.sources.sinks import publish_all, read_published
 from stockwise.sources.tables import read_table
@@ -445,25 +445,39 @@ def product_changes(catalog_requests: DataFrame, products: DataFrame, run_at) ->
     return {"outcomes": _product_outcomes(j), "products": snap.unionByName(new), "product_rejects": _rejects(j)}
 
 
-def _publish_changes(spark: SparkSession, job: str, parts: dict[str, DataFrame], publish_root) -> DataFrame:
-    root = publish_root or job_folder(spark, job)
+def _publish_changes(spark: SparkSession, root: str, parts: dict[str, DataFrame]) -> DataFrame:
     publish_all(parts, root, next_version(spark, root))
     return read_published(spark, root, "outcomes").drop("v")
 
 
+def _inputs(spark: SparkSession, tables_dir: str, root: str, table: str):
+    """Requests not yet decided in ``root`` and the newest published snapshot of ``table``."""
+    reqs = undecided(spark, read_table(spark, tables_dir, "catalog_requests"), root, "request_id")
+    current = latest_snapshot(spark, read_table(spark, tables_dir, table), root, table)
+    return reqs, current
+
+
 def apply_category_requests_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, run_at=None):
-    """Apply category requests, publish outcomes, the new snapshot and rejects; return the outcomes."""
-    t = [read_table(spark, tables_dir, n) for n in ("catalog_requests", "categories", "products")]
-    return _publish_changes(spark, "apply_category_requests", category_changes(*t, run_at), publish_root)
+    """Apply category requests, publish outcomes, the new snapshot and rejects; return the outcomes.
+
+    With a ``publish_root`` that already holds runs, requests decided before are skipped and the newest
+    published snapshot is the starting state.
+    """
+    root = publish_root or job_folder(spark, "apply_category_requests")
+    reqs, cats = _inputs(spark, tables_dir, root, "categories")
+    products = read_table(spark, tables_dir, "products")
+    return _publish_changes(spark, root, category_changes(reqs, cats, products, run_at))
 
 
 def apply_supplier_requests_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, run_at=None):
     """Apply supplier requests, publish outcomes, the new snapshot and rejects; return the outcomes."""
-    t = [read_table(spark, tables_dir, n) for n in ("catalog_requests", "suppliers")]
-    return _publish_changes(spark, "apply_supplier_requests", supplier_changes(*t, run_at), publish_root)
+    root = publish_root or job_folder(spark, "apply_supplier_requests")
+    reqs, sups = _inputs(spark, tables_dir, root, "suppliers")
+    return _publish_changes(spark, root, supplier_changes(reqs, sups, run_at))
 
 
 def apply_product_requests_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, run_at=None):
     """Apply product requests, publish outcomes, the new snapshot and rejects; return the outcomes."""
-    t = [read_table(spark, tables_dir, n) for n in ("catalog_requests", "products")]
-    return _publish_changes(spark, "apply_product_requests", product_changes(*t, run_at), publish_root)
+    root = publish_root or job_folder(spark, "apply_product_requests")
+    reqs, prods = _inputs(spark, tables_dir, root, "products")
+    return _publish_changes(spark, root, product_changes(reqs, prods, run_at))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwise.operators.ordered import ranked_within
 from stockwise.plans.catalog import select_ids
-from stockwise.plans.snapshot import next_version
+from stockwise.plans.snapshot import next_version, undecided
 from stockwise.session import job_folder
 from stockwise.sources.sinks import publish_all, read_published
 from stockwise.sources.tables import read_table
@@ -17,16 +17,20 @@ CONTACT = 50
 ITEM_KEY = r"^item_(\d+)$"
 
 
-def add_stores(catalog_requests: DataFrame) -> DataFrame:
-    """New stores from 'store' create requests whose body is a JSON object; contact is fixed at 50."""
+def add_stores(catalog_requests: DataFrame, first_id=None) -> DataFrame:
+    """New stores from 'store' create requests whose body is a JSON object; contact is fixed at 50.
+
+    Store ids follow ``first_id`` (a column or number; 0 when None) in arrival order.
+    """
     r = catalog_requests.where((F.col("entity") == "store") & (F.col("action") == "create"))
     r = r.withColumn("_m", F.from_json("body", "map<string,string>")).where(F.col("_m").isNotNull())
     ranked = ranked_within(
         r.select("request_id", "received_at", "_m"), keys=[], order=[F.asc("received_at"), F.asc("request_id")],
         out="store_id",
     )
+    base = F.lit(0) if first_id is None else (first_id if isinstance(first_id, F.Column) else F.lit(int(first_id)))
     return ranked.select(
-        "request_id", F.col("store_id").cast("bigint"), F.col("_m")["store_name"].alias("store_name"),
+        "request_id", (base + F.col("store_id")).cast("bigint").alias("store_id"), F.col("_m")["store_name"].alias("store_name"),
         F.lit(CONTACT).cast("int").alias("contact"), F.col("_m")["address"].alias("address"),
     )
 
@@ -78,14 +82,20 @@ def store_items(catalog_requests: DataFrame, store_ids=None) -> DataFrame:
 def add_stores_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None):
     """Create the requested stores, append them to the published stores table and return them."""
     root = publish_root or job_folder(spark, "add_stores")
-    publish_all({"stores": add_stores(read_table(spark, tables_dir, "catalog_requests"))}, root, next_version(spark, root))
+    reqs = undecided(spark, read_table(spark, tables_dir, "catalog_requests"), root, "request_id", table="stores")
+    done = read_published(spark, root, "stores")
+    first = None if done is None else F.coalesce(done.agg(F.max("store_id")).scalar(), F.lit(0))
+    publish_all({"stores": add_stores(reqs, first)}, root, next_version(spark, root))
     return read_published(spark, root, "stores").drop("v")
 
 
 def ingest_store_item_forms_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None):
     """Ingest store-item forms: publish items, rejected forms and notifications together; return the items."""
     root = publish_root or job_folder(spark, "ingest_store_item_forms")
-    parts = store_item_forms(read_table(spark, tables_dir, "catalog_requests"))
+    reqs = read_table(spark, tables_dir, "catalog_requests")
+    for table in ("notifications", "rejects"):
+        reqs = undecided(spark, reqs, root, "request_id", table=table)
+    parts = store_item_forms(reqs)
     publish_all(parts, root, next_version(spark, root))
     return read_published(spark, root, "items").drop("v")
 

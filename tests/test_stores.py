@@ -62,3 +62,25 @@ def test_store_forms_match_python(spark, data_root, folder):
             want.add((rid, k, _lead(obj.get("store")), _text(obj.get("productName")), _num(obj.get("price")), 50, photo))
     got = {tuple(r) for r in stores.ingest_store_item_forms(read_table(spark, tables, "catalog_requests")).collect()}
     assert got == want
+
+
+def test_reruns_add_nothing_twice(spark, data_root):
+    import tempfile
+
+    from stockwise.plans import requests
+    from stockwise.sources.sinks import read_published
+
+    tables = f"{data_root}/sf0.001"
+    for job, table in ((stores.add_stores_job, "stores"), (stores.ingest_store_item_forms_job, "items"),
+                       (requests.apply_category_requests_job, "outcomes"), (requests.apply_product_requests_job, "outcomes")):
+        root = tempfile.mkdtemp(prefix="run-")
+        first = sorted(tuple(r) for r in job(spark, tables, publish_root=root).collect())
+        again = sorted(tuple(r) for r in job(spark, tables, publish_root=root).collect())
+        assert first == again, job.__name__
+        assert read_published(spark, root, table).count() == len(first)
+    root = tempfile.mkdtemp(prefix="run-")
+    requests.apply_category_requests_job(spark, tables, publish_root=root)
+    requests.apply_category_requests_job(spark, tables, publish_root=root)
+    snaps = read_published(spark, root, "categories")
+    newest = snaps.agg({"v": "max"}).first()[0]
+    assert snaps.where(f"v = {newest}").count() == snaps.where("v = 0").count()
