@@ -139,3 +139,34 @@ def test_stream_purchase_posting_resumes_after_stop(spark, sf0001):
     final = jobs.run_stream_post_purchases(spark, tables, folder=folder, run_at=RUN_AT)
     assert counts[0] < counts[1] < counts[2]
     assert _rows(final) == _rows(batch)
+
+
+def test_daily_sales_state_survives_restart(spark, sf0001):
+    """Headers arrive in two steps, with a stop in between; late headers still count for their own date."""
+    import os
+
+    import duckdb
+    import pyarrow.parquet as pq
+
+    tables = tempfile.mkdtemp(prefix="run-")
+    staged = os.path.join(tables, "sales_headers.parquet")
+    os.makedirs(staged)
+    heads = pq.read_table(os.path.join(sf0001, "sales_headers.parquet"))
+    # Later-created headers arrive first, earlier ones second: arrival order is not event order.
+    ordered = heads.sort_by([("created_at", "descending")])
+    half = heads.num_rows // 2
+    pq.write_table(ordered.slice(0, half), os.path.join(staged, "part-0.parquet"))
+    folder = tempfile.mkdtemp(prefix="run-")
+    jobs.run_stream_daily_sales(spark, tables, folder=folder)
+    pq.write_table(ordered.slice(half), os.path.join(staged, "part-1.parquet"))
+    got = sorted(tuple(r) for r in jobs.run_stream_daily_sales(spark, tables, folder=folder).collect())
+    con = duckdb.connect()
+    want = sorted(
+        con.execute(
+            f"SELECT CAST(created_at AS DATE), CAST(SUM(COALESCE(total_amount, 0)) AS DOUBLE), COUNT(*) "
+            f"FROM '{sf0001}/sales_headers.parquet' GROUP BY 1"
+        ).fetchall()
+    )
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[0] == w[0] and abs(g[1] - w[1]) < 1e-6 and g[2] == w[2]
