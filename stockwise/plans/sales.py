@@ -90,8 +90,10 @@ def post_sale_docs(
     run_at = run_at or _dt.datetime.now().replace(microsecond=0)
     run_ts = F.lit(run_at.isoformat(sep=" ")).cast("timestamp_ntz")
     checked, lines = validate_sale_docs(sale_docs)
+    checked = checked.checkpoint(eager=True)
     valid = checked.where(F.col("reason").isNull()).select("doc_id", F.col("received_at").alias("arrival"))
-    vlines = lines.join(valid, "doc_id")
+    # Parsed lines of valid documents feed the allocation, the totals and the posted lines: materialise once.
+    vlines = lines.join(valid, "doc_id").checkpoint(eager=True)
     stock = stock_batches.select("batch_id", "product_id", F.col("qty_available").alias("available"))
     decided = allocate(vlines, stock)
 
