@@ -84,3 +84,16 @@ def test_reruns_add_nothing_twice(spark, data_root):
     snaps = read_published(spark, root, "categories")
     newest = snaps.agg({"v": "max"}).first()[0]
     assert snaps.where(f"v = {newest}").count() == snaps.where("v = 0").count()
+
+
+def test_store_detail_reads_published_stores(spark, data_root):
+    import tempfile
+
+    from stockwise.sources.sinks import read_published
+
+    root = tempfile.mkdtemp(prefix="run-")
+    created = stores.add_stores_job(spark, f"{data_root}/sf0.01", publish_root=root)
+    table = read_published(spark, root, "stores").drop("v")
+    first = created.orderBy("store_id").first()
+    got = stores.store_detail(table, [first.store_id, 10**9]).collect()
+    assert [(r.store_id, r.store_name, r.contact) for r in got] == [(first.store_id, first.store_name, 50)]
