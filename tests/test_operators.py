@@ -70,3 +70,21 @@ def test_deep_pages_use_rank_filter(spark, sf001, monkeypatch):
     for page, limit in [(1, 5), (3, 7), (40, 10), (500, 10)]:
         got = [r.product_id for r in catalog.product_list_job(spark, sf001, search="", page=page, limit=limit).collect()]
         assert got == ids[(page - 1) * limit: page * limit]
+
+
+def test_hot_key_is_spread_over_slices(spark):
+    """Made-up rows where one key holds 90 %: the slices stay near the average size."""
+    from stockwise.operators.ordered import slice_rows
+
+    n = 200000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 10 != 0, F.lit(1)).otherwise(F.col("id") % 1000).alias("k"),
+        F.col("id").alias("o"),
+    )
+    sliced = slice_rows(df, ["k"], [F.asc("o")], num_partitions=16)
+    sizes = [r["count"] for r in sliced.groupBy("_slice").count().collect()]
+    assert len(sizes) >= 12
+    assert max(sizes) <= 2.5 * n / len(sizes)
+    totals = running_total_within(df, ["k"], [F.asc("o")], F.lit(1), out="t", num_partitions=16)
+    hot = totals.where("k = 1").agg(F.max("t")).first()[0]
+    assert hot == n - n // 10
