@@ -125,13 +125,15 @@ def product_detail(products: DataFrame, categories: DataFrame, ids=None) -> Data
     )
 
 
-def product_batches(stock_batches: DataFrame) -> DataFrame:
-    """FEFO pick list of every product: batches with stock, earliest expiry (NULL first), then oldest.
+def product_batches(stock_batches: DataFrame, ids=None) -> DataFrame:
+    """FEFO pick list: batches with stock, earliest expiry (NULL first), then oldest.
+
+    ``ids`` limits it to some products (a DataFrame of ids, a list, or None for every product).
 
     The rank is computed by a skew-safe ordered scan, so one very common product
     does not put all its batches into one task.
     """
-    b = stock_batches.where(F.col("qty_available") > 0).select(
+    b = select_ids(stock_batches, "product_id", ids).where(F.col("qty_available") > 0).select(
         "product_id", "batch_id", "batch_no", "expiry_date", "qty_available", "sale_rate", "created_at"
     )
     ranked = ranked_within(
@@ -247,8 +249,8 @@ def product_detail_job(spark: SparkSession, tables_dir: str, ids=None):
     return product_detail(read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "categories"), ids)
 
 
-def product_batches_job(spark: SparkSession, tables_dir: str):
-    return product_batches(read_table(spark, tables_dir, "stock_batches"))
+def product_batches_job(spark: SparkSession, tables_dir: str, ids=None):
+    return product_batches(read_table(spark, tables_dir, "stock_batches"), ids)
 
 
 def products_by_category_job(spark: SparkSession, tables_dir: str, category_id=DEFAULT_CATEGORY_ID):

@@ -134,3 +134,9 @@ def test_ledger_of_posted_purchases_reconciles(spark, sf0001):
     batches = read_published(spark, root, "stock_batches").drop("v")
     assert batches.count() > 0
     assert ledger.stock_reconciliation(moves, batches).count() == 0
+
+
+def test_pick_list_for_one_product(inventory):
+    _, batches = inventory
+    rows = [(r.batch_id, r.pick_rank) for r in catalog.product_batches(batches, [1]).orderBy("pick_rank").collect()]
+    assert rows == [(14, 1), (11, 2), (12, 3)]
