@@ -211,27 +211,19 @@ def run_sale_posting(
     rerun adds nothing twice; re-publishing the same version overwrites it.
     """
     base = {n: read_table(spark, tables_dir, n) for n in ("stock_batches", "sales_headers", "invoice_items")}
-    stock = overlaid(spark, base["stock_batches"], publish_root, "stock_batches", "batch_id")
-    headers = appended(spark, base["sales_headers"], publish_root, "sales_headers")
-    items = appended(spark, base["invoice_items"], publish_root, "invoice_items")
+    # A replayed version is redone from the state before it: its own earlier output is left out.
+    stock = overlaid(spark, base["stock_batches"], publish_root, "stock_batches", "batch_id", skip_version=version)
+    headers = appended(spark, base["sales_headers"], publish_root, "sales_headers", skip_version=version)
+    items = appended(spark, base["invoice_items"], publish_root, "invoice_items", skip_version=version)
     done = read_published(spark, publish_root, "outcomes")
     if version is not None and done is not None:
         done = done.where(F.col("v") != version)
-        headers = _without_version(spark, base["sales_headers"], publish_root, "sales_headers", version)
-        items = _without_version(spark, base["invoice_items"], publish_root, "invoice_items", version)
     docs = sale_docs if done is None else sale_docs.join(done.select("doc_id"), "doc_id", "left_anti")
     out = post_sale_docs(docs, stock, headers, items, run_at)
     v = next_version(spark, publish_root) if version is None else version
     return publish_all(out, publish_root, v)
 
 
-def _without_version(spark, base, root, table, version):
-    pub = read_published(spark, root, table)
-    if pub is None:
-        return base
-    return base.unionByName(pub.where(F.col("v") != version).select(*base.columns))
-
-
 # --------------------------------------------------------------------------- jobs
 
 

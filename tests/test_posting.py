@@ -406,3 +406,15 @@ def test_purchase_outcomes_equal_sequential_posting(spark, data_root, folder):
     )
     got = {r.doc_id: (r.status, r.reason, r.line_count, r.subtotal, r.gst_total, r.total_amount) for r in res["outcomes"].collect()}
     assert got == replay_purchase_outcomes(tables, dt.date(2024, 12, 31))
+
+
+def test_replaying_a_version_redoes_it_from_the_state_before(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    docs = read_table(spark, sf0001, "sale_docs")
+    run_at = dt.datetime(2024, 12, 31, 9)
+    sales.run_sale_posting(spark, sf0001, docs, root, version=0, run_at=run_at)
+    first = sorted(tuple(r) for r in read_published(spark, root, "stock_batches").drop("v").collect())
+    outcomes = sorted(tuple(r) for r in read_published(spark, root, "outcomes").drop("v").collect())
+    sales.run_sale_posting(spark, sf0001, docs, root, version=0, run_at=run_at)
+    assert sorted(tuple(r) for r in read_published(spark, root, "stock_batches").drop("v").collect()) == first
+    assert sorted(tuple(r) for r in read_published(spark, root, "outcomes").drop("v").collect()) == outcomes
