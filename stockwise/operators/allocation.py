@@ -17,9 +17,10 @@ Accepted or Undecided", a document whose every pair has ``hi <= stock`` is
 certainly accepted, and one with some pair ``lo > stock`` certainly rejected.
 The earliest undecided document always has ``hi == lo``, so every round
 decides at least one document and the loop ends; in practice a handful of
-rounds decide everything.  Running sums use the skew-safe ordered scan, so a
-batch that most documents compete for is still spread over many tasks, and
-every round's state is checkpointed to cut the lineage.
+rounds decide everything.  The (document, batch) pairs are range-sliced once
+along (batch, arrival) and every round computes both running sums over the same
+slices, so a batch that most documents compete for is still spread over many
+tasks; each round's state is checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
