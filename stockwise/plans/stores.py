@@ -119,3 +119,27 @@ FROM r
 def store_detail(stores_df: DataFrame, store_ids=None) -> DataFrame:
     """Stores by id (all when None) from a stores table such as the one ``add_stores_job`` publishes."""
     return select_ids(stores_df, "store_id", store_ids)
+
+INGEST_STORE_ITEM_FORMS_SQL = """
+WITH f AS (
+  SELECT request_id, body, files FROM catalog_requests
+  WHERE entity = 'store_items' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+k AS (SELECT request_id, body, files, unnest(json_keys(body)) AS item_key FROM f),
+i AS (
+  SELECT request_id, files, item_key, json_extract_string(body, '$$."' || item_key || '"') AS v
+  FROM k WHERE regexp_full_match(item_key, 'item_[0-9]+')),
+ok AS (
+  SELECT request_id FROM i GROUP BY request_id
+  HAVING bool_and(CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END))
+SELECT i.request_id, i.item_key,
+       TRY_CAST(json_extract_string(i.v, '$$.store') AS BIGINT) AS store,
+       json_extract_string(i.v, '$$.productName') AS item,
+       TRY_CAST(json_extract_string(i.v, '$$.price') AS DOUBLE) AS price,
+       50 AS instock,
+       COALESCE(list_filter(i.files, lambda x: x.fieldname = 'photo_' || regexp_extract(i.item_key, 'item_([0-9]+)', 1))[1].filename, '')
+         AS image
+FROM i JOIN ok ON ok.request_id = i.request_id
+"""
+
+# With no store filter the store items are exactly the ingested rows.
+STORE_ITEMS_SQL = INGEST_STORE_ITEM_FORMS_SQL
