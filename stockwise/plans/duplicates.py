@@ -48,3 +48,39 @@ def product_duplicate_groups_job(spark: SparkSession, tables_dir: str):
 
 def supplier_duplicate_groups_job(spark: SparkSession, tables_dir: str):
     return supplier_duplicate_groups(read_table(spark, tables_dir, "suppliers"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+PRODUCT_DUPLICATE_GROUPS_SQL = """
+WITH RECURSIVE k AS (
+  SELECT product_id AS id, 'n:' || lower(trim(regexp_replace(product_name, '\\s+', ' ', 'g'))) AS key FROM products
+  UNION ALL
+  SELECT product_id, 'b:' || barcode FROM products WHERE barcode IS NOT NULL AND barcode <> ''),
+e AS (SELECT DISTINCT a.id AS a, b.id AS b FROM k a JOIN k b ON a.key = b.key),
+lab(id, label) AS (
+  SELECT DISTINCT a, a FROM e
+  UNION
+  SELECT e.b, lab.label FROM lab JOIN e ON e.a = lab.id),
+g AS (SELECT id, MIN(label) AS group_id FROM lab GROUP BY id),
+s AS (SELECT group_id, COUNT(*) AS group_size FROM g GROUP BY group_id)
+SELECT g.id AS product_id, g.group_id, s.group_size FROM g JOIN s USING (group_id) WHERE s.group_size > 1
+"""
+
+SUPPLIER_DUPLICATE_GROUPS_SQL = """
+WITH RECURSIVE k AS (
+  SELECT supplier_id AS id, 'n:' || lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))) AS key FROM suppliers
+  UNION ALL
+  SELECT supplier_id, 'g:' || upper(trim(gstin)) FROM suppliers WHERE gstin IS NOT NULL AND trim(gstin) <> ''
+  UNION ALL
+  SELECT supplier_id, 'p:' || right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) FROM suppliers
+  WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10),
+e AS (SELECT DISTINCT a.id AS a, b.id AS b FROM k a JOIN k b ON a.key = b.key),
+lab(id, label) AS (
+  SELECT DISTINCT a, a FROM e
+  UNION
+  SELECT e.b, lab.label FROM lab JOIN e ON e.a = lab.id),
+g AS (SELECT id, MIN(label) AS group_id FROM lab GROUP BY id),
+s AS (SELECT group_id, COUNT(*) AS group_size FROM g GROUP BY group_id)
+SELECT g.id AS supplier_id, g.group_id, s.group_size FROM g JOIN s USING (group_id) WHERE s.group_size > 1
+"""
