@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, AQE with skew-join splitting, Arrow batches.
 RECOMMENDED_CONF = {
@@ -36,14 +36,18 @@ def build_session(master: str = "local[*]", app_name: str = "stockwise", shuffle
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting is used as it is.  Only when it is unset (a local run
-    or a test) a fresh private folder is created and set on the session.
+    The cluster's setting is used as it is.  When it is unset, a local session
+    gets a fresh private folder; on a cluster that folder would exist on one
+    machine only, so the call fails and asks for the setting.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/")) if _is_spark_subdir(current) else current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="stockwise-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
@@ -69,3 +73,14 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of a job below the shared checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root, "stockwise", job, run_id or uuid.uuid4().hex)
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's result as Parquet below the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, but stays columnar and compressed, and Spark plans with its real
+    size: a small result is broadcast by Spark's own threshold, a large one is joined by a shuffle.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

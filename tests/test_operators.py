@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stockwise.operators.components import connected_components
+from stockwise.operators.components import connected_components, link_components
 from stockwise.operators.ordered import previous_within, ranked_within, running_total_within
 from stockwise.operators.sampling import exact_sample_per_stratum
 
@@ -88,3 +88,15 @@ def test_hot_key_is_spread_over_slices(spark):
     totals = running_total_within(df, ["k"], [F.asc("o")], F.lit(1), out="t", num_partitions=16)
     hot = totals.where("k = 1").agg(F.max("t")).first()[0]
     assert hot == n - n // 10
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    chain = spark.range(1, 1001).selectExpr("id AS a", "id - 1 AS b")
+    got = link_components(chain, max_rounds=14).collect()
+    assert len(got) == 1001 and {r.component for r in got} == {0}
+
+
+def test_links_with_null_self_and_repeated_ends(spark):
+    rows = [(1, 2), (2, 1), (2, 2), (5, None), (7, 7), (9, 8)]
+    got = link_components(spark.createDataFrame(rows, "a long, b long"))
+    assert sorted((r.node, r.component) for r in got.collect()) == [(1, 1), (2, 1), (8, 8), (9, 8)]
