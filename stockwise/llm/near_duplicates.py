@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.llm.frames import read_corpus
+from stockwise.llm.minhash import prefix_length, trie_nodes
 from stockwise.llm.texts import Texts, blocks, mix
 from stockwise.operators.components import link_components
 from stockwise.session import materialise
@@ -28,20 +29,11 @@ from stockwise.session import materialise
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES = 20
-LONGEST_PREFIX = 10
 TARGET_RECALL = 0.999
 # Members of a trie node that are compared with each other in one piece.
 BLOCK = 256
 
 
-def prefix_length(similarity: float, recall: float = TARGET_RECALL) -> int:
-    """Longest prefix at which a pair of this similarity meets in some tree with probability ``recall``."""
-    length = LONGEST_PREFIX
-    while length > 1 and 1 - (1 - similarity**length) ** TREES < recall:
-        length -= 1
-    return length
-
-
 def shingle_sets(texts: Texts, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a shorter text is one shingle, one without words has none."""
     texts.find_words()
@@ -55,17 +47,12 @@ def shingle_sets(texts: Texts, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     return out
 
 
-def trie_paths(shingles: np.ndarray, length: int) -> np.ndarray:
-    """The node of every tree that holds this set: a hash of the tree and the first ``length`` minima."""
-    rng = np.random.default_rng(1)
-    multiply, flip = (rng.integers(0, 1 << 32, TREES * LONGEST_PREFIX, dtype=np.uint32).reshape(TREES, -1)[:, :length].ravel() for _ in range(2))
-    least = np.full(TREES * length, 0xFFFFFFFF, np.uint32)
-    x = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
-    for part in range(0, len(x), 512):
-        np.minimum(least, ((x[part : part + 512] ^ flip) * (multiply | np.uint32(1))).min(0), out=least)
-    nodes = np.arange(TREES, dtype=np.uint64)
-    for column in least.reshape(TREES, length).T:
-        nodes = mix(nodes + column)
+def _paths(texts: Texts, length: int) -> np.ndarray:
+    """Trie nodes of each text's shingles; ``texts`` must have its words found."""
+    first, grams = texts.first_word, texts.shingles(SHINGLE_WORDS)
+    nodes = trie_nodes(grams, np.minimum(first[:-1], len(grams)), np.minimum(first[1:] - SHINGLE_WORDS + 1, len(grams)), TREES, length)
+    for i in np.flatnonzero(np.diff(first) < SHINGLE_WORDS):
+        nodes[i] = mix(texts.word_hash[first[i] : first[i + 1]].sum(dtype=np.uint64) + np.arange(TREES, dtype=np.uint64))
     return nodes
 
 
@@ -77,16 +64,16 @@ def _signatures(docs: DataFrame, length: int) -> DataFrame:
             for first, last, texts in blocks(batch["text"]):
                 sets = shingle_sets(texts)
                 keys = [int(mix(np.array([mix(s).sum(dtype=np.uint64)]))[0]) if len(s) else None for s in sets]
-                nodes = [trie_paths(s, length).view(np.int64) if len(s) else [] for s in sets]
+                nodes = pa.FixedSizeListArray.from_arrays(pa.array(_paths(texts, length).view(np.int64).ravel()), TREES)
                 yield pa.record_batch([
                     batch["row_key"][first:last], batch["doc_id"][first:last],
-                    pa.array([None if k is None else k - (1 << 64) * (k >> 63) for k in keys], pa.int64()), pa.array(nodes, pa.list_(pa.int64())),
+                    pa.array([None if k is None else k - (1 << 64) * (k >> 63) for k in keys], pa.int64()), nodes.cast(pa.list_(pa.int64())),
                 ], ["row_key", "doc_id", "set_key", "nodes"])
 
     return docs.mapInArrow(sign, "row_key long, doc_id long, set_key long, nodes array<long>")
 
 
-def _meetings(sets: DataFrame) -> DataFrame:
+def trie_meetings(sets: DataFrame) -> DataFrame:
     """set_key and node of all members of the trie nodes to compare: those with company, equal member lists once."""
     visits = sets.select("set_key", F.posexplode("nodes").alias("tree", "node"))
     company = visits.groupBy("node").agg(
@@ -106,7 +93,7 @@ def _shingles(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 sets = shingle_sets(texts)
                 yield pa.record_batch([
                     batch["set_key"][first:last], batch["copies"][first:last], pa.array([s.tobytes() for s in sets], pa.binary()),
-                    pa.array([trie_paths(s, length).tobytes() for s in sets], pa.binary()),
+                    pa.array([p.tobytes() for p in _paths(texts, length)], pa.binary()),
                 ], ["set_key", "copies", "shingles", "paths"])
 
     found = docs.select("row_key", "text").join(wanted, "row_key").select("set_key", "copies", "text")
@@ -192,14 +179,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str
     copies included.  Texts without words are not compared and stand alone, with a NULL class_id and keeper.
     """
     keyed = docs.select(F.xxhash64(doc_id, text).alias("row_key"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    length = prefix_length(similarity)
+    length = prefix_length(similarity, TREES, TARGET_RECALL)
     rows = materialise(_signatures(keyed, length), "signatures")
     worded = rows.where("set_key IS NOT NULL")
     sets = worded.groupBy("set_key").agg(
         F.count(F.lit(1)).alias("copies"), F.min("row_key").alias("row_key"), F.min("doc_id").alias("doc_id"), F.any_value("nodes").alias("nodes")
     )
     sets = materialise(sets, "shingle-sets")
-    meetings = materialise(_meetings(sets), "meetings")
+    meetings = materialise(trie_meetings(sets), "meetings")
     wanted = meetings.select("set_key").distinct().join(sets, "set_key").select("row_key", "set_key", "copies")
     shingles = _shingles(keyed, wanted, length)
     found = materialise(similar_sets(meetings.join(shingles, "set_key"), similarity), "links")
