@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm.frames import read_corpus
+from stockwise.llm.frames import packed, read_corpus, unpacked
 from stockwise.llm.texts import BASE, Texts, blocks, mix
+from stockwise.session import materialise
 
 # Part of an item's words that may be edited.
 EDITS = 0.1
@@ -180,6 +181,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> D
     return out
 
 
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without those that hold a benchmark item."""
+    key = F.xxhash64(doc_id, text)
+    found = find_leaks(docs.select(key.alias("doc_id"), F.col(text).alias("text")), benchmark, edits)
+    leaking = materialise(found.select(F.col("doc_id").alias("key")).distinct(), "leaking-documents")
+    return unpacked(packed(docs, key=key).join(leaking, "key", "left_anti"))
+
+
 def find_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in the corpus, with its place."""
     return find_leaks(read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "benchmark"))

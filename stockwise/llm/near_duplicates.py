@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm.frames import read_corpus
+from stockwise.llm.frames import packed, read_corpus, unpacked
 from stockwise.llm.minhash import prefix_length, trie_nodes
 from stockwise.llm.texts import Texts, blocks, mix
 from stockwise.operators.components import link_components
@@ -203,6 +203,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str
     )
 
 
+def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of every class of near duplicates; rows equal in id and text count as one."""
+    found = near_duplicates(docs, similarity, doc_id, text)
+    repeated = materialise(found.where("row_key != keeper").select(F.col("row_key").alias("key")).distinct(), "near-duplicates")
+    rows = packed(docs, key=F.xxhash64(doc_id, text))
+    return unpacked(rows.join(repeated, "key", "left_anti").dropDuplicates(["key"]))
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class and number of links of every document of the corpus."""
     return near_duplicates(read_corpus(spark, tables_dir)).select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "n_links")
