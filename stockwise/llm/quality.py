@@ -23,7 +23,7 @@ MAX_REPEATED_PERCENT = 30
 # A document is kept where the calibrated probability of good quality reaches this.
 KEEP_FROM = 0.5
 # Most labelled documents that the model is trained on, drawn by a hash of the id.
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 1500
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

@@ -77,20 +77,23 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, steps:
     Every fifth text is held back from the weights; on those, the slope and offset of the log-odds are
     fitted (Platt scaling), so the probabilities fit texts the weights have not seen.
     """
-    size, held = np.array([len(b) for b, _ in rows]), np.arange(len(rows)) % 5 == 4
     if not len(rows):
         return Scorer(np.zeros(2 * BUCKETS + 1, np.float32), offset=10.0)
-    row = np.repeat(np.arange(len(rows)), size)
+    size, held = np.array([len(b) for b, _ in rows]), np.arange(len(rows)) % 5 == 4
     bucket, share = np.concatenate([b for b, _ in rows]).astype(np.int64), np.concatenate([v for _, v in rows])
-    seen = ~held[row]
-    w, m, v = (np.zeros(2 * BUCKETS + 1) for _ in range(3))
-    balance = np.where(target >= 0.5, 0.5 / max(target[~held].mean(), 1e-3), 0.5 / max(1 - target[~held].mean(), 1e-3))
-    raw = lambda: np.bincount(row, share * w[bucket], len(rows)) + w[-1]
+    start = np.cumsum(size) - size
+    w, m, v = (np.zeros(2 * BUCKETS + 1, np.float32) for _ in range(3))
+    good = target[~held].mean() if (~held).any() else 0.5
+    balance = np.where(target >= 0.5, 0.5 / max(good, 1e-3), 0.5 / max(1 - good, 1e-3))
+
+    def raw() -> np.ndarray:
+        return span_sums(share * w[bucket], start, start + size) + w[-1]
+
     for step in range(1, steps + 1):
-        error = np.where(held, 0, (sigmoid(raw()) - target) * balance) / max((~held).sum(), 1)
-        g = np.append(np.bincount(bucket[seen], share[seen] * error[row[seen]], 2 * BUCKETS), error.sum()) + 1e-7 * w
+        error = (np.where(held, 0, (sigmoid(raw()) - target) * balance) / max((~held).sum(), 1)).astype(np.float32)
+        g = np.append(np.bincount(bucket, share * np.repeat(error, size), 2 * BUCKETS), error.sum()) + 1e-7 * w
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
-        w -= 0.5 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-7)
+        w = (w - 0.5 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
     z, t = raw(), target
     part = held if held.any() else ~held
     z, t = z[part], t[part]
@@ -98,4 +101,4 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, steps:
     for _ in range(500):
         error = sigmoid(slope * z / scale + offset) - t
         slope, offset = slope - 4 * ((error * z / scale).mean() + 1e-4 * slope), offset - 4 * error.mean()
-    return Scorer(w.astype(np.float32), slope / scale, offset)
+    return Scorer(w, slope / scale, offset)

@@ -6,8 +6,8 @@ sorted.  Every string of ``LENGTH`` bytes holds an anchor: the ``GRAM`` bytes wi
 Equal strings have equal anchors at the same place, so strings whose anchor occurs once cannot repeat.
 
 Occurrences of an anchor with equal surroundings repeat each other in full, which counting shows.  Only where
-surroundings differ is it open how far a repeat reaches; there, the suffixes around the anchor are sorted by
-deep-shallow sorting: multikey quicksort, eight bytes at a time, down to ``SHALLOW`` bytes, then blind tries
+surroundings differ is it open how far a repeat reaches; there, the suffixes around the anchor whose first
+bytes hash to a value seen twice are sorted by deep-shallow sorting: multikey quicksort, eight bytes at a time, down to ``SHALLOW`` bytes, then blind tries
 for the groups that are still equal, which skip to the first byte that tells members apart.
 """
 
@@ -83,12 +83,12 @@ def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _first_difference(rows: np.ndarray, start: np.ndarray, row: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Where each suffix first differs from another one of equal start, or ``LENGTH``."""
-    out = np.full(len(row), LENGTH)
-    for part in range(0, len(row), 1 << 15):
-        s = slice(part, part + (1 << 15))
-        at = start[s, None] + np.arange(LENGTH)
-        differs = rows[row[s, None], at] != rows[other[s, None], at]
-        out[s] = np.where(differs.any(1), differs.argmax(1), LENGTH)
+    out, suffix = np.full(len(row), LENGTH), np.lib.stride_tricks.sliding_window_view(rows, LENGTH, axis=1)
+    for part in range(0, len(row), 1 << 13):
+        s = slice(part, part + (1 << 13))
+        one, two = suffix[row[s], start[s]], suffix[other[s], start[s]]
+        unequal = np.flatnonzero((one.view(np.uint64) != two.view(np.uint64)).any(1))
+        out[part + unequal] = (one[unequal] != two[unequal]).argmax(1)
     return out
 
 
@@ -129,6 +129,19 @@ def repeated_starts(rows: np.ndarray, group: np.ndarray, row: np.ndarray, start:
     return found
 
 
+def _may_repeat(rows: np.ndarray, groups: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Which starts (row, start) are worth sorting: a hash of their bytes occurs twice in the group at that start."""
+    sums = np.cumsum(_byte_values()[rows] * powers(BASE, rows.shape[1]), axis=1, dtype=np.uint64)
+    sums = np.concatenate((np.zeros((len(rows), 1), np.uint64), sums), 1)
+    suffix = groups.astype(np.uint64)[:, None] * np.uint64(REACH + 1) + np.arange(REACH + 1, dtype=np.uint64)
+    key = mix(mix(sums[:, LENGTH:] - sums[:, : REACH + 1]) + suffix)
+    ordered = np.sort(key[inside])
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
+        return np.zeros_like(inside)
+    return inside & (twice[np.minimum(np.searchsorted(twice, key), len(twice) - 1)] == key)
+
+
 def _open_ends(table: pa.Table, groups: np.ndarray) -> list[tuple[int, int, int]]:
     """(text_key, start, end) of what repeats around occurrences whose surroundings differ."""
     text, place = table["text_key"].to_numpy(), table["place"].to_numpy()
@@ -145,7 +158,7 @@ def _open_ends(table: pa.Table, groups: np.ndarray) -> list[tuple[int, int, int]
         rows[i, REACH - left[i] : size[i]] = np.frombuffer(b, np.uint8)
     starts = np.arange(REACH + 1)
     inside = (starts >= (REACH - left)[:, None]) & (starts + LENGTH <= size[:, None])
-    row, start = np.nonzero(inside)
+    row, start = np.nonzero(_may_repeat(rows, groups, inside))
     hit = repeated_starts(rows, groups[row] * (REACH + 1) + start, row, start)
     row, start = row[hit], start[hit]
     if not len(row):
