@@ -45,8 +45,9 @@ def contains_like(col: Column | str, term: str) -> Column:
     """Case-insensitive containment where '%' and '_' in ``term`` are wildcards.
 
     The term is used as given (already trimmed by the caller); it is not escaped,
-    so '%' matches any run of characters and '_' any single character.  A NULL
+    so '%' matches any run of characters and '_' any single character; a
+    backslash stands for itself.  A NULL
     field never matches.
     """
-    pattern = "%" + term + "%"
+    pattern = "%" + term.replace("\\", "\\\\") + "%"
     return F.coalesce(_c(col).ilike(pattern), F.lit(False))

@@ -24,7 +24,8 @@ COVER_WINDOW_DAYS = 30
 
 
 def _zero():
-    return F.lit(0).cast("decimal(38,4)")
+    """Zero without a scale of its own, so that a sum beside it keeps every digit until it is rounded."""
+    return F.lit(0)
 
 
 def _lines_in_range(invoice_items: DataFrame, sales_headers: DataFrame, start, end, *cols) -> DataFrame:
@@ -141,7 +142,7 @@ def sales_by_category(
     """Sale lines in range per product category; unknown or missing categories form one NULL row."""
     start, end = checked_range(from_date, to_date)
     lines = _lines_in_range(invoice_items, sales_headers, start, end, "product_id", "quantity", "selling_price")
-    c = F.broadcast(categories.select("category_id", "category_name"))
+    c = categories.select("category_id", "category_name")
     pc = products.select("product_id", "category_id").join(c, "category_id")
     j = lines.join(pc, "product_id", "left")
     g = j.groupBy("category_id", "category_name").agg(
@@ -295,7 +296,7 @@ def product_pairs(invoice_items: DataFrame, min_invoices: int = DEFAULT_MIN_INVO
 def customer_activity(sales_headers: DataFrame) -> DataFrame:
     """Per named customer (case and spacing ignored): first/last sale, invoices, active days, spend."""
     k = spaced_key("customer_name")
-    h = sales_headers.where(F.col("customer_name").isNotNull() & (F.trim("customer_name") != "")).select(
+    h = sales_headers.where(k != "").select(
         k.alias("customer_key"), "created_at", "total_amount"
     )
     g = h.groupBy("customer_key").agg(

@@ -46,29 +46,23 @@ def _search_filter(df: DataFrame, term, fields) -> DataFrame:
 
 
 def select_ids(df: DataFrame, key: str, ids) -> DataFrame:
-    """Rows whose ``key`` is in ``ids``: a DataFrame of ids (semi join), a list, or None for all."""
+    """Rows whose ``key`` is in ``ids``: a DataFrame of ids (semi join), a list, text like '3,12', or None for all."""
     if ids is None:
         return df
+    if isinstance(ids, str):
+        ids = [int(i) for i in ids.split(",")]
+    if isinstance(ids, int):
+        ids = [ids]
     if isinstance(ids, DataFrame):
         idf = ids.select(F.col(ids.columns[0]).alias(key))
         return df.join(idf, key, "left_semi")
     return df.where(F.col(key).isin(list(ids)))
 
 
-# Pages ending within this many rows are cut by a top-k; deeper pages by a distributed rank filter,
-# so no single task has to hold offset + limit rows.
-TOP_K_PAGE_DEPTH = 10000
-
-
-def _page(df: DataFrame, order, page, limit, order_names=None) -> DataFrame:
+def _page(df: DataFrame, order, page, limit) -> DataFrame:
+    """One page in ``order``; Spark keeps a top-k per task for early pages and sorts for deep ones."""
     _, n, off = page_params(page, limit)
-    if off + n <= TOP_K_PAGE_DEPTH:
-        ordered = df.orderBy(*order)
-        if off:
-            ordered = ordered.offset(off)
-        return ordered.limit(n)
-    ranked = ranked_within(df, keys=[], order=order, out="_pos")
-    return ranked.where((F.col("_pos") > off) & (F.col("_pos") <= off + n)).orderBy("_pos").drop("_pos")
+    return df.orderBy(*order).offset(off).limit(n)
 
 
 # --------------------------------------------------------------------------- products
@@ -85,7 +79,7 @@ def _filtered_products(products: DataFrame, search, category_id) -> DataFrame:
 def product_list(products: DataFrame, categories: DataFrame, search=None, category_id=None, page=1, limit=50):
     """One page of products, newest first, with category names (NULL when the category is missing)."""
     p = _filtered_products(products, search, category_id)
-    c = F.broadcast(categories.select("category_id", "category_name"))
+    c = categories.select("category_id", "category_name")
     j = p.join(c, "category_id", "left")
     out = _page(j, [F.desc("created_at"), F.desc("product_id")], page, limit)
     return out.select(*PRODUCT_LIST_COLUMNS)
@@ -119,7 +113,7 @@ def parse_salts(col) -> F.Column:
 def product_detail(products: DataFrame, categories: DataFrame, ids=None) -> DataFrame:
     """Products by id with category name and parsed salts."""
     p = select_ids(products, "product_id", ids)
-    c = F.broadcast(categories.select("category_id", "category_name"))
+    c = categories.select("category_id", "category_name")
     return p.join(c, "category_id", "left").select(
         "product_id", "product_name", "category_id", "category_name", parse_salts(F.col("salt_composition")).alias("salts")
     )
@@ -160,11 +154,9 @@ def products_by_category(products: DataFrame, category_id) -> DataFrame:
 
 def all_items(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products of existing categories; shared column names take the category's value."""
-    c = F.broadcast(
-        categories.select(
-            "category_id", "category_name", "description", F.col("created_at").alias("c_created"),
-            F.col("updated_at").alias("c_updated"),
-        )
+    c = categories.select(
+        "category_id", "category_name", "description", F.col("created_at").alias("c_created"),
+        F.col("updated_at").alias("c_updated"),
     )
     j = products.select("product_id", "product_name", "category_id").join(c, "category_id")
     return j.select(

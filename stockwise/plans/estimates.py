@@ -16,11 +16,9 @@ from stockwise.operators.sampling import exact_sample_per_stratum
 from stockwise.plans.common import DEFAULT_AS_OF, date_lit, on_days
 from stockwise.sources.tables import read_table
 
-# HyperLogLog++ relative standard deviation: 1.25 % (8192 registers per month) keeps three standard
-# deviations under a 5 % error.
-DISTINCT_RSD = 0.0125
-# Months whose estimate is at most this many customers are recounted exactly (small counts must be exact).
-EXACT_BELOW = 200
+# log2 of the entries a month's sketch keeps: exact up to 8192 customers, beyond that three standard
+# deviations are an error of 3.3 %.
+SKETCH_ENTRIES = 13
 QUANTILE_ACCURACY = 10000
 DEFAULT_SAMPLE_FRACTION = 0.01
 DEFAULT_SEED = 42
@@ -30,17 +28,11 @@ SEASON_WEEKS = 8
 
 
 def approx_monthly_customers(sales_headers: DataFrame) -> DataFrame:
-    """Distinct named customers per month: a HyperLogLog++ sketch per month, small months counted exactly."""
+    """Distinct named customers per month from one theta sketch each, which is exact until it is full."""
     h = sales_headers.select(F.trunc(F.to_date("created_at"), "month").alias("month"), spaced_key("customer_name").alias("k"))
     h = h.where(F.col("k").isNotNull() & (F.col("k") != ""))
-    approx = h.groupBy("month").agg(F.approx_count_distinct("k", DISTINCT_RSD).alias("approx"))
-    small = approx.where(F.col("approx") <= EXACT_BELOW).select("month")
-    exact = (
-        h.join(small, "month", "left_semi").select("month", "k").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return approx.join(exact, "month", "left").select(
-        "month", F.coalesce("exact", "approx").cast("bigint").alias("est_customers")
-    )
+    sketch = F.theta_sketch_agg("k", SKETCH_ENTRIES)
+    return h.groupBy("month").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("est_customers"))
 
 
 def invoice_value_quantiles(sales_headers: DataFrame) -> DataFrame:
@@ -77,8 +69,8 @@ def product_demand_forecast(
     forecast = (mean daily quantity over the last 28 days) × (weekday factor),
     where the weekday factor is the product's mean quantity on that weekday
     over the last 8 weeks divided by its mean daily quantity over those weeks
-    (1 when there is no history).  Products with a sale in the last 8 weeks
-    are forecast.  Everything is a per-product aggregate; the future days are
+    (1 when there is no history).  Every product that was ever sold is forecast;
+    without a sale in the last 8 weeks its demand is 0.  Everything is a per-product aggregate; the future days are
     generated per product row, not by a join.
     """
     day = parse_date(as_of, "as_of")
@@ -93,14 +85,15 @@ def product_demand_forecast(
         F.sum(zero_if_null("quantity")).alias("season_qty"),
     )
     dow = lines.groupBy("product_id", F.dayofweek("d").alias("dow")).agg(F.sum(zero_if_null("quantity")).alias("dow_qty"))
-    future = per.select(
+    sold = invoice_items.select("product_id").where("product_id IS NOT NULL").distinct()
+    future = sold.join(per, "product_id", "left").select(
         "product_id", "base_qty", "season_qty",
         F.explode(F.sequence(date_lit(day + _dt.timedelta(days=1)), date_lit(day + _dt.timedelta(days=int(horizon_days))))).alias(
             "forecast_date"
         ),
     ).withColumn("dow", F.dayofweek("forecast_date"))
     j = future.join(dow, ["product_id", "dow"], "left")
-    season_daily = F.col("season_qty").cast("double") / (7 * SEASON_WEEKS)
+    season_daily = F.coalesce("season_qty", F.lit(0)).cast("double") / (7 * SEASON_WEEKS)
     dow_daily = F.coalesce(F.col("dow_qty"), F.lit(0)).cast("double") / SEASON_WEEKS
     factor = F.when(season_daily > 0, dow_daily / season_daily).otherwise(F.lit(1.0))
     base = F.coalesce(F.col("base_qty"), F.lit(0)).cast("double") / BASE_WINDOW_DAYS

@@ -19,7 +19,7 @@ EXPIRY_HORIZON_DAYS = 30
 
 
 def _zero() -> F.Column:
-    return F.lit(0).cast("decimal(38,4)")
+    return F.lit(0)
 
 
 # --------------------------------------------------------------------------- sales report

@@ -236,7 +236,7 @@ def apply_category_requests(catalog_requests: DataFrame, categories: DataFrame,
 def _category_outcomes(j: DataFrame) -> DataFrame:
     applied = F.col("outcome") == "applied"
     return j.select(
-        "request_id", "outcome", "reason", F.col("record_id").cast("int").alias("category_id"),
+        "request_id", "outcome", "reason", F.col("record_id").try_cast("int").alias("category_id"),
         F.when(applied & (F.col("action") != "delete"), F.col("name")).alias("category_name"),
     )
 
@@ -395,9 +395,9 @@ def _product_fields(ts) -> dict[str, F.Column]:
         "base_unit": F.coalesce(F.nullif(_field("base_unit"), F.lit("")), F.lit("pcs")),
         "unit_per_pack": F.coalesce(num("unit_per_pack", "int"), F.lit(1)),
         "hsn_code": F.nullif(_field("hsn_code"), F.lit("")),
-        "tax_percent": F.round(num("tax_percent", "decimal(10,4)"), 2).cast("decimal(4,2)"),
-        "purchase_price_pack": F.round(num("purchase_price", "decimal(20,6)"), 2).cast("decimal(12,4)"),
-        "selling_price_unit": F.round(num("selling_price", "decimal(20,6)"), 2).cast("decimal(12,4)"),
+        "tax_percent": F.round(num("tax_percent", "decimal(10,4)"), 2).try_cast("decimal(4,2)"),
+        "purchase_price_pack": F.round(num("purchase_price", "decimal(20,6)"), 2).try_cast("decimal(12,4)"),
+        "selling_price_unit": F.round(num("selling_price", "decimal(20,6)"), 2).try_cast("decimal(12,4)"),
         "min_stock_alert": F.coalesce(num("min_stock_alert", "int"), F.lit(0)),
         "is_batch_tracked": F.coalesce(num("is_batch_tracked", "int"), F.lit(1)),
         "batch_mandatory": F.coalesce(num("batch_mandatory", "int"), F.lit(1)),

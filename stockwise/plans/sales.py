@@ -42,7 +42,7 @@ def validate_sale_docs(sale_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Copies of a doc_id count once.
     """
     docs = sale_docs.dropDuplicates(["doc_id"])
-    lines = docs.select("doc_id", F.posexplode_outer("items").alias("pos", "it")).where(F.col("it").isNotNull()).select(
+    lines = docs.select("doc_id", F.posexplode("items").alias("pos", "it")).select(
         "doc_id",
         F.col("pos").cast("int").alias("pos"),
         leading_int(F.col("it.product_id")).alias("product_id"),
@@ -152,9 +152,9 @@ def post_sale_docs(
         "customer_name",
         "payment_mode",
         "invoice_no",
-        F.col("subtotal").cast("decimal(16,4)").alias("subtotal"),
-        F.col("gst_amount").cast("decimal(16,4)").alias("gst_amount"),
-        (F.col("subtotal") + F.col("gst_amount")).cast("decimal(16,4)").alias("total_amount"),
+        F.col("subtotal").cast("decimal(38,4)").alias("subtotal"),
+        F.col("gst_amount").cast("decimal(38,4)").alias("gst_amount"),
+        (F.col("subtotal") + F.col("gst_amount")).cast("decimal(38,4)").alias("total_amount"),
         run_ts.alias("created_at"),
     )
     items = plines.select(
@@ -162,9 +162,9 @@ def post_sale_docs(
         F.col("sale_id").alias("invoice_id"),
         "product_id",
         "batch_id",
-        F.col("qty").cast("decimal(9,2)").alias("quantity"),
-        F.col("rate").cast("decimal(12,4)").alias("selling_price"),
-        F.col("gst").cast("decimal(4,2)").alias("tax_percent"),
+        F.col("qty").cast("decimal(10,2)").alias("quantity"),
+        F.col("rate").cast("decimal(20,4)").alias("selling_price"),
+        F.col("gst").cast("decimal(20,2)").alias("tax_percent"),
         run_ts.alias("created_at"),
     )
     sold = plines.groupBy("batch_id", "product_id").agg(F.sum("qty").alias("_sold"))
@@ -215,11 +215,12 @@ def run_sale_posting(
     stock = overlaid(spark, base["stock_batches"], publish_root, "stock_batches", "batch_id", skip_version=version)
     headers = appended(spark, base["sales_headers"], publish_root, "sales_headers", skip_version=version)
     items = appended(spark, base["invoice_items"], publish_root, "invoice_items", skip_version=version)
-    done = read_published(spark, publish_root, "outcomes")
+    done = read_published(spark, publish_root, "sale_outcomes")
     if version is not None and done is not None:
         done = done.where(F.col("v") != version)
     docs = sale_docs if done is None else sale_docs.join(done.select("doc_id"), "doc_id", "left_anti")
     out = post_sale_docs(docs, stock, headers, items, run_at)
+    out["sale_outcomes"] = out.pop("outcomes")
     v = next_version(spark, publish_root) if version is None else version
     return publish_all(out, publish_root, v)
 
@@ -235,4 +236,4 @@ def post_sale_docs_job(spark: SparkSession, tables_dir: str, publish_root: str |
     """Post every staged sale document and publish the run; returns the per-document outcomes."""
     root = publish_root or job_folder(spark, "post_sale_docs")
     run_sale_posting(spark, tables_dir, read_table(spark, tables_dir, "sale_docs"), root, run_at=run_at)
-    return read_published(spark, root, "outcomes").select(*OUTCOME_COLUMNS)
+    return read_published(spark, root, "sale_outcomes").select(*OUTCOME_COLUMNS)

@@ -17,6 +17,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -198,7 +199,9 @@ def run_stream_top_products_approx(spark: SparkSession, tables_dir: str, folder:
     def prior_summary(batch_id: int) -> DataFrame:
         try:
             done = spark.read.parquet(summaries).where(F.col("batch") < batch_id)
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], "product_id bigint, count double")
         last = done.agg(F.max("batch")).scalar()
         return done.where(F.col("batch") == last).select("product_id", "count")
@@ -247,7 +250,7 @@ def run_stream_post_sales(spark: SparkSession, tables_dir: str, folder: str | No
 
     w = read_stream(spark, tables_dir, "sale_docs").writeStream.foreachBatch(write)
     _run(w, os.path.join(root, "checkpoint"))
-    return read_published(spark, publish_root, "outcomes").select(*sales.OUTCOME_COLUMNS)
+    return read_published(spark, publish_root, "sale_outcomes").select(*sales.OUTCOME_COLUMNS)
 
 
 def run_stream_post_purchases(
@@ -264,7 +267,7 @@ def run_stream_post_purchases(
 
     w = read_stream(spark, tables_dir, "purchase_docs").writeStream.foreachBatch(write)
     _run(w, os.path.join(root, "checkpoint"))
-    return read_published(spark, publish_root, "outcomes").select(*purchase_posting.OUTCOME_COLUMNS)
+    return read_published(spark, publish_root, "purchase_outcomes").select(*purchase_posting.OUTCOME_COLUMNS)
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)

@@ -59,14 +59,13 @@ def test_exact_sample_per_stratum(spark):
     assert again == {r.id for r in sample.collect()}
 
 
-def test_deep_pages_use_rank_filter(spark, sf001, monkeypatch):
+def test_early_and_deep_pages(spark, sf001):
     import duckdb
 
     from stockwise.plans import catalog
 
     con = duckdb.connect()
     ids = [r[0] for r in con.execute(f"SELECT product_id FROM '{sf001}/products.parquet' ORDER BY created_at DESC, product_id DESC").fetchall()]
-    monkeypatch.setattr(catalog, "TOP_K_PAGE_DEPTH", 10)
     for page, limit in [(1, 5), (3, 7), (40, 10), (500, 10)]:
         got = [r.product_id for r in catalog.product_list_job(spark, sf001, search="", page=page, limit=limit).collect()]
         assert got == ids[(page - 1) * limit: page * limit]
