@@ -414,7 +414,7 @@ def test_replaying_a_version_redoes_it_from_the_state_before(spark, sf0001):
     run_at = dt.datetime(2024, 12, 31, 9)
     sales.run_sale_posting(spark, sf0001, docs, root, version=0, run_at=run_at)
     first = sorted(tuple(r) for r in read_published(spark, root, "stock_batches").drop("v").collect())
-    outcomes = sorted(tuple(r) for r in read_published(spark, root, "purchase_outcomes").drop("v").collect())
+    outcomes = sorted(tuple(r) for r in read_published(spark, root, "sale_outcomes").drop("v").collect())
     sales.run_sale_posting(spark, sf0001, docs, root, version=0, run_at=run_at)
     assert sorted(tuple(r) for r in read_published(spark, root, "stock_batches").drop("v").collect()) == first
-    assert sorted(tuple(r) for r in read_published(spark, root, "purchase_outcomes").drop("v").collect()) == outcomes
+    assert sorted(tuple(r) for r in read_published(spark, root, "sale_outcomes").drop("v").collect()) == outcomes
