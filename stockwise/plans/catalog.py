@@ -59,6 +59,11 @@ def select_ids(df: DataFrame, key: str, ids) -> DataFrame:
     return df.where(F.col(key).isin(list(ids)))
 
 
+def with_stored(df: DataFrame, *first: str) -> DataFrame:
+    """The named columns, then every other column of ``df`` as stored."""
+    return df.select(*first, *[c for c in df.columns if c not in first])
+
+
 def _page(df: DataFrame, order, page, limit) -> DataFrame:
     """One page in ``order``; Spark keeps a top-k per task for early pages and sorts for deep ones."""
     _, n, off = page_params(page, limit)
@@ -82,7 +87,7 @@ def product_list(products: DataFrame, categories: DataFrame, search=None, catego
     c = categories.select("category_id", "category_name")
     j = p.join(c, "category_id", "left")
     out = _page(j, [F.desc("created_at"), F.desc("product_id")], page, limit)
-    return out.select(*PRODUCT_LIST_COLUMNS)
+    return with_stored(out, *PRODUCT_LIST_COLUMNS)
 
 
 def product_list_pagination(products: DataFrame, search=None, category_id=None, page=1, limit=50):
@@ -111,12 +116,10 @@ def parse_salts(col) -> F.Column:
 
 
 def product_detail(products: DataFrame, categories: DataFrame, ids=None) -> DataFrame:
-    """Products by id with category name and parsed salts."""
-    p = select_ids(products, "product_id", ids)
+    """Products by id with category name, parsed salts and all stored columns."""
+    p = select_ids(products, "product_id", ids).withColumn("salts", parse_salts(F.col("salt_composition")))
     c = categories.select("category_id", "category_name")
-    return p.join(c, "category_id", "left").select(
-        "product_id", "product_name", "category_id", "category_name", parse_salts(F.col("salt_composition")).alias("salts")
-    )
+    return with_stored(p.join(c, "category_id", "left"), "product_id", "product_name", "category_id", "category_name", "salts")
 
 
 def product_batches(stock_batches: DataFrame, ids=None) -> DataFrame:
@@ -147,21 +150,15 @@ def product_batches(stock_batches: DataFrame, ids=None) -> DataFrame:
 
 
 def products_by_category(products: DataFrame, category_id) -> DataFrame:
-    return products.where(F.col("category_id") == parse_leading_int(category_id)).select(
-        "product_id", "product_name", "category_id"
-    )
+    p = products.where(F.col("category_id") == parse_leading_int(category_id))
+    return with_stored(p, "product_id", "product_name", "category_id")
 
 
 def all_items(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products of existing categories; shared column names take the category's value."""
-    c = categories.select(
-        "category_id", "category_name", "description", F.col("created_at").alias("c_created"),
-        F.col("updated_at").alias("c_updated"),
-    )
-    j = products.select("product_id", "product_name", "category_id").join(c, "category_id")
-    return j.select(
-        "product_id", "product_name", "category_id", "category_name", "description",
-        F.col("c_created").alias("created_at"), F.col("c_updated").alias("updated_at"),
+    j = products.drop("created_at", "updated_at").join(categories, "category_id")
+    return with_stored(
+        j, "product_id", "product_name", "category_id", "category_name", "description", "created_at", "updated_at"
     )
 
 
@@ -283,7 +280,8 @@ _PRODUCT_MATCH = """(product_name ILIKE '%tablet%' OR sku ILIKE '%tablet%' OR ba
                      OR hsn_code ILIKE '%tablet%')"""
 
 PRODUCT_LIST_SQL = f"""
-SELECT p.product_id, p.product_name, p.sku, p.barcode, p.hsn_code, p.category_id, c.category_name, p.created_at
+SELECT p.product_id, p.product_name, p.sku, p.barcode, p.hsn_code, p.category_id, c.category_name, p.created_at,
+       p.* EXCLUDE (product_id, product_name, sku, barcode, hsn_code, category_id, created_at)
 FROM products p LEFT JOIN categories c ON c.category_id = p.category_id
 WHERE {_PRODUCT_MATCH}
 ORDER BY p.created_at DESC, p.product_id DESC LIMIT 50
@@ -304,10 +302,14 @@ SELECT product_id, batch_id, batch_no, expiry_date, CAST(qty_available AS DOUBLE
 FROM stock_batches WHERE qty_available > 0
 """
 
-PRODUCTS_BY_CATEGORY_SQL = "SELECT product_id, product_name, category_id FROM products WHERE category_id = 1"
+PRODUCTS_BY_CATEGORY_SQL = """
+SELECT product_id, product_name, category_id, products.* EXCLUDE (product_id, product_name, category_id)
+FROM products WHERE category_id = 1
+"""
 
 ALL_ITEMS_SQL = """
-SELECT p.product_id, p.product_name, c.category_id, c.category_name, c.description, c.created_at, c.updated_at
+SELECT p.product_id, p.product_name, c.category_id, c.category_name, c.description, c.created_at, c.updated_at,
+       p.* EXCLUDE (product_id, product_name, category_id, created_at, updated_at)
 FROM products p JOIN categories c ON c.category_id = p.category_id
 """
 
@@ -346,6 +348,7 @@ PRODUCT_DETAIL_SQL = """
 SELECT p.product_id, p.product_name, p.category_id, c.category_name,
        CASE WHEN trim(p.salt_composition) LIKE '[%' AND json_valid(p.salt_composition)
             THEN CAST(from_json(p.salt_composition, '[{"salt":"VARCHAR","strength":"VARCHAR"}]')
-                      AS STRUCT(salt VARCHAR, strength VARCHAR)[]) END AS salts
+                      AS STRUCT(salt VARCHAR, strength VARCHAR)[]) END AS salts,
+       p.* EXCLUDE (product_id, product_name, category_id)
 FROM products p LEFT JOIN categories c ON c.category_id = p.category_id
 """

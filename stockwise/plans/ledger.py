@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwise.functions.money import zero_if_null
@@ -98,6 +98,33 @@ def movement_running_balance(inventory_movements: DataFrame) -> DataFrame:
     )
 
 
+def monthly_stock_statement(inventory_movements: DataFrame) -> DataFrame:
+    """Opening, received, issued and closing quantity per product and month, without gaps.
+
+    A product's months run from its first movement to the latest month of the whole ledger; in a month
+    without movement the stock is carried over.  Rows without a date belong to no month and are left out.
+    """
+    m = inventory_movements.where("created_at IS NOT NULL")
+    month = lambda c: F.trunc(F.to_date(c), "month")
+    per_month = m.groupBy("product_id", month("created_at").alias("moved")).agg(
+        F.sum(zero_if_null("qty_in")).alias("received"), F.sum(zero_if_null("qty_out")).alias("issued")
+    )
+    # One row per product and month is left, so a product's window holds as many rows as it has months.
+    w = Window.partitionBy("product_id").orderBy("moved")
+    last = m.agg(month(F.max("created_at"))).scalar()
+    spans = per_month.withColumns({
+        "closing": F.sum(F.col("received") - F.col("issued")).over(w),
+        "until": F.coalesce(F.add_months(F.lead("moved").over(w), -1), last),
+    })
+    months = spans.withColumn("month", F.explode(F.expr("sequence(moved, until, interval 1 month)")))
+    received, issued = (F.when(F.col("month") == F.col("moved"), F.col(c)).otherwise(0) for c in ("received", "issued"))
+    return months.select(
+        "product_id", "month", (F.col("closing") - received + issued).cast("double").alias("opening_qty"),
+        received.cast("double").alias("received_qty"), issued.cast("double").alias("issued_qty"),
+        F.col("closing").cast("double").alias("closing_qty"),
+    )
+
+
 # --------------------------------------------------------------------------- jobs
 
 
@@ -120,8 +147,27 @@ def movement_running_balance_job(spark: SparkSession, tables_dir: str):
     return movement_running_balance(read_table(spark, tables_dir, "inventory_movements"))
 
 
+def monthly_stock_statement_job(spark: SparkSession, tables_dir: str):
+    return monthly_stock_statement(read_table(spark, tables_dir, "inventory_movements"))
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
+MONTHLY_STOCK_STATEMENT_SQL = """
+WITH m AS (SELECT product_id, date_trunc('month', created_at)::DATE AS month, SUM(COALESCE(qty_in, 0)) AS i,
+                  SUM(COALESCE(qty_out, 0)) AS o
+           FROM inventory_movements WHERE created_at IS NOT NULL GROUP BY 1, 2),
+     s AS (SELECT product_id, MIN(month) AS first_month FROM m GROUP BY 1),
+     g AS (SELECT product_id, unnest(generate_series(first_month, (SELECT MAX(month) FROM m), INTERVAL 1 MONTH))::DATE AS month
+           FROM s),
+     f AS (SELECT g.product_id, g.month, COALESCE(i, 0) AS i, COALESCE(o, 0) AS o
+           FROM g LEFT JOIN m ON m.month = g.month AND m.product_id IS NOT DISTINCT FROM g.product_id),
+     c AS (SELECT *, SUM(i - o) OVER (PARTITION BY product_id ORDER BY month) AS closing FROM f)
+SELECT product_id, month, CAST(closing - i + o AS DOUBLE) AS opening_qty, CAST(i AS DOUBLE) AS received_qty,
+       CAST(o AS DOUBLE) AS issued_qty, CAST(closing AS DOUBLE) AS closing_qty
+FROM c
+"""
+
 MOVEMENT_LEDGER_SQL = """
 WITH b AS (SELECT purchase_id, product_id, MIN(batch_id) AS batch_id FROM stock_batches GROUP BY 1, 2)
 SELECT 'PURCHASE' AS movement_type, i.purchase_item_id AS source_line_id, i.product_id, b.batch_id,

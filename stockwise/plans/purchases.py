@@ -30,6 +30,7 @@ def purchase_detail_header(purchase_headers: DataFrame, suppliers: DataFrame, id
         F.col("subtotal").cast("double").alias("subtotal"),
         F.col("gst_total").cast("double").alias("gst_total"),
         F.col("total_amount").cast("double").alias("total_amount"),
+        "created_at", "updated_at",
     )
 
 
@@ -124,7 +125,7 @@ FROM purchase_headers h JOIN suppliers s ON s.supplier_id = h.supplier_id ORDER
 PURCHASE_DETAIL_HEADER_SQL = """
 SELECT h.purchase_id, h.supplier_id, s.name AS supplier_name, h.invoice_number, h.invoice_date, h.purchase_type,
        h.notes, CAST(h.subtotal AS DOUBLE) AS subtotal, CAST(h.gst_total AS DOUBLE) AS gst_total,
-       CAST(h.total_amount AS DOUBLE) AS total_amount
+       CAST(h.total_amount AS DOUBLE) AS total_amount, h.created_at, h.updated_at
 FROM purchase_headers h JOIN suppliers s ON s.supplier_id = h.supplier_id
 """
 

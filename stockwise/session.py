@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job assumes: UTC wall clock, AQE with skew-join splitting, Arrow batches.
 RECOMMENDED_CONF = {
@@ -75,12 +76,16 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return os.path.join(root, "stockwise", job, run_id or uuid.uuid4().hex)
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
+def materialise(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write a step's result as Parquet below the shared folder and read it back.
 
     Cuts the lineage like a checkpoint, but stays columnar and compressed, and Spark plans with its real
     size: a small result is broadcast by Spark's own threshold, a large one is joined by a shuffle.
+    ``partition_by`` names a column that gets one folder per value, with its rows brought together first.
     """
     path = job_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    if partition_by:
+        df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
