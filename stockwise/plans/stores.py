@@ -79,12 +79,26 @@ def store_items(catalog_requests: DataFrame, store_ids=None) -> DataFrame:
     return select_ids(ingest_store_item_forms(catalog_requests), "store", store_ids)
 
 
+def store_detail(stores_df: DataFrame, store_ids=None) -> DataFrame:
+    """Stores by id (all when None) from a stores table such as the one ``add_stores_job`` publishes."""
+    return select_ids(stores_df, "store_id", store_ids)
+
+
+def store_detail_job(spark: SparkSession, tables_dir: str, store_ids=None, publish_root: str | None = None):
+    """Stores by id, with those that ``add_stores_job`` has published under ``publish_root``."""
+    known = read_table(spark, tables_dir, "stores")
+    added = read_published(spark, publish_root, "stores") if publish_root else None
+    return store_detail(known if added is None else known.unionByName(added.select(*known.columns)), store_ids)
+
+
 def add_stores_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None):
     """Create the requested stores, append them to the published stores table and return them."""
     root = publish_root or job_folder(spark, "add_stores")
     reqs = undecided(spark, read_table(spark, tables_dir, "catalog_requests"), root, "request_id", table="stores")
     done = read_published(spark, root, "stores")
-    first = None if done is None else F.coalesce(done.agg(F.max("store_id")).scalar(), F.lit(0))
+    taken = read_table(spark, tables_dir, "stores").select("store_id")
+    taken = taken if done is None else taken.unionByName(done.select("store_id"))
+    first = F.coalesce(taken.agg(F.max("store_id")).scalar(), F.lit(0))
     publish_all({"stores": add_stores(reqs, first)}, root, next_version(spark, root))
     return read_published(spark, root, "stores").drop("v")
 
@@ -109,17 +123,13 @@ def store_items_job(spark: SparkSession, tables_dir: str, store_ids=None):
 ADD_STORES_SQL = """
 WITH r AS (SELECT request_id, received_at, body FROM catalog_requests
            WHERE entity = 'store' AND action = 'create' AND json_valid(body) AND json_type(body) = 'OBJECT')
-SELECT request_id, row_number() OVER (ORDER BY received_at, request_id) AS store_id,
+SELECT request_id, (SELECT COALESCE(MAX(store_id), 0) FROM stores) + row_number() OVER (ORDER BY received_at, request_id) AS store_id,
        json_extract_string(body, '$$.store_name') AS store_name, 50 AS contact,
        json_extract_string(body, '$$.address') AS address
 FROM r
 """
 
 
-def store_detail(stores_df: DataFrame, store_ids=None) -> DataFrame:
-    """Stores by id (all when None) from a stores table such as the one ``add_stores_job`` publishes."""
-    return select_ids(stores_df, "store_id", store_ids)
-
 INGEST_STORE_ITEM_FORMS_SQL = """
 WITH f AS (
   SELECT request_id, body, files FROM catalog_requests
@@ -141,5 +151,7 @@ SELECT i.request_id, i.item_key,
 FROM i JOIN ok ON ok.request_id = i.request_id
 """
 
+STORE_DETAIL_SQL = "SELECT store_id, store_name, contact, address FROM stores"
+
 # With no store filter the store items are exactly the ingested rows.
 STORE_ITEMS_SQL = INGEST_STORE_ITEM_FORMS_SQL

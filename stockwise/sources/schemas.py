@@ -62,6 +62,7 @@ SCHEMAS: dict[str, str] = {
         "product_id bigint, batch_id bigint, movement_type string, qty_in decimal(10,2), qty_out decimal(10,2), "
         "reference_id bigint, reference_type string, created_at timestamp_ntz"
     ),
+    "stores": _schema("store_id bigint, store_name string, contact int, address string"),
     "sale_docs": _schema(
         "doc_id bigint, received_at timestamp_ntz, submitted_at timestamp_ntz, sale_type string, "
         "customer_name string, payment_mode string, "
@@ -102,8 +103,7 @@ ALTERNATIVE_COLUMNS: dict[str, dict[str, tuple[str, ...]]] = {
     },
 }
 
-# Rows of store-item forms and stores created by the ingest jobs.
+# Rows of store-item forms created by the ingest job.
 STORE_ITEM_SCHEMA = _schema(
     "request_id bigint, item_key string, store bigint, item string, price double, instock int, image string"
 )
-STORE_SCHEMA = _schema("request_id bigint, store_id bigint, store_name string, contact int, address string")

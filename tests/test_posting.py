@@ -249,6 +249,17 @@ def test_posted_purchase_echo_names_supplier_and_products(spark, sf0001):
     assert echo["items"].count() == read_published(spark, root, "purchase_items").count()
 
 
+def test_posted_purchases_come_back_with_their_lines_in_document_order(spark, sf0001):
+    docs = {d.doc_id: d for d in read_table(spark, sf0001, "purchase_docs").collect()}
+    echo = purchase_posting.posted_purchase_echo_job(spark, sf0001).collect()
+    assert echo and len({e.purchase_id for e in echo}) == len(echo)
+    for e in echo:
+        sent = docs[e.doc_id]
+        assert (e.supplier_id, e.purchase_type) == (sent.supplier_id, (sent.purchase_type or "").strip() or "Cash")
+        assert [(i.product_id, i.free_qty) for i in e["items"]] == [(i.product_id, i.free_qty or 0) for i in sent["items"]]
+        assert all(i.product_name and i.mrp != 0 for i in e["items"])
+
+
 def test_supplier_requests_see_names_already_shared(spark):
     # Made-up suppliers: two stored records already share a name; renaming one of them to it is a clash.
     sups = spark.createDataFrame(

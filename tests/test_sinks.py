@@ -3,6 +3,9 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from stockwise.sources.sinks import latest_version, publish_all, read_published
 
 
@@ -18,6 +21,16 @@ def test_uncommitted_version_is_invisible(spark):
     assert read_published(spark, root, "missing") is None
 
 
+def test_replay_that_dies_half_way_leaves_the_commit_as_it_was(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    good = spark.createDataFrame([(1,)], "id bigint")
+    publish_all({"a": good, "b": good}, root, 0)
+    broken = good.select(F.raise_error(F.lit("made-up failure")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        publish_all({"a": spark.createDataFrame([(2,)], "id bigint"), "b": broken}, root, 0)
+    assert [[r.id for r in read_published(spark, root, t).collect()] for t in ("a", "b")] == [[1], [1]]
+
+
 def test_republishing_a_version_replaces_it(spark):
     root = tempfile.mkdtemp(prefix="run-")
     publish_all({"t": spark.createDataFrame([(1,), (2,)], "id bigint")}, root, 0)

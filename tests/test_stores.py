@@ -2,6 +2,7 @@
 
 import json
 import re
+import tempfile
 
 import duckdb
 import pytest
@@ -86,6 +87,14 @@ def test_reruns_add_nothing_twice(spark, data_root):
     assert snaps.where(f"v = {newest}").count() == snaps.where("v = 0").count()
 
 
+def test_added_stores_are_found_beside_the_stored_ones(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    added = {r.store_id for r in stores.add_stores_job(spark, sf0001, publish_root=root).collect()}
+    stored = {r.store_id for r in stores.store_detail_job(spark, sf0001).collect()}
+    assert added and not added & stored
+    assert {r.store_id for r in stores.store_detail_job(spark, sf0001, publish_root=root).collect()} == added | stored
+
+
 def test_store_detail_reads_published_stores(spark, data_root):
     import tempfile
 
