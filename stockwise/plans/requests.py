@@ -314,29 +314,59 @@ def supplier_changes(catalog_requests: DataFrame, suppliers: DataFrame, run_at)
     return {"outcomes": _supplier_outcomes(j), "suppliers": snap, "supplier_rejects": _rejects(j)}
 
 
+PRODUCT_TEXTS = {
+    "product_name": 150, "sku": 100, "barcode": 100, "unit": 50, "base_unit": 20, "hsn_code": 20, "schedule_category": 50,
+    "manufacturer": 150,
+}
+# Fields that may be left out but, if given, need a value.
+NEVER_NULL = ("base_unit", "unit_per_pack", "min_stock_alert", "is_batch_tracked", "batch_mandatory", "default_batch_allocation")
+
+
+def _number(name: str) -> F.Column:
+    return _field(name).try_cast("decimal(38,18)")
+
+
 def _product_errors() -> F.Column:
     """Field rule violations of a product body, all of them, as messages."""
-    def num(f):
-        return _field(f).try_cast("decimal(20,6)")
+    body = F.try_parse_json("body")
+
+    def kind(of, f):
+        """Type of a value: NULL if the field is absent, VOID if its value is null."""
+        return F.schema_of_variant(F.try_variant_get(of, f"$.{f}", "variant"))
 
-    def has(f):
-        return _field(f).isNotNull() & (_field(f) != "")
+    def broken(f, rule):
+        return _field(f).isNotNull() & ~F.coalesce(rule, F.lit(False))
 
+    def whole(f):
+        return _number(f).try_cast("int") == _number(f)
+
+    def money(f):
+        return F.round(_number(f), 2)
+
+    def complete(salt):
+        filled = [(kind(salt, f) == "STRING") & (F.try_variant_get(salt, f"$.{f}", "string") != "") for f in ("salt", "strength")]
+        return F.coalesce(filled[0] & filled[1], F.lit(False))
+
+    salts = F.try_variant_get(body, "$.salt_composition", "array<variant>")
     name = _field("product_name")
     unit = _field("unit")
     checks = [
+        (F.col("body").isNotNull() & ~F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False)), "body must be a JSON object without repeated keys"),
         (name.isNull() | (name == ""), "product_name is required"),
-        (F.length(name) > 150, "product_name is longer than 150"),
         (unit.isNull() | (unit == ""), "unit is required"),
-        (F.length(unit) > 50, "unit is longer than 50"),
-        (has("tax_percent") & ~F.coalesce(num("tax_percent").between(0, 28), F.lit(False)), "tax_percent must be 0 to 28"),
-        (has("purchase_price") & ~F.coalesce(num("purchase_price") >= 0, F.lit(False)), "purchase_price must be >= 0"),
-        (has("selling_price") & ~F.coalesce(num("selling_price") >= 0, F.lit(False)), "selling_price must be >= 0"),
-        (has("min_stock_alert") & ~F.coalesce(_field("min_stock_alert").rlike(r"^\d+$"), F.lit(False)), "min_stock_alert must be an integer >= 0"),
-        (has("unit_per_pack") & ~F.coalesce(num("unit_per_pack") >= 1, F.lit(False)), "unit_per_pack must be >= 1"),
-        (has("default_batch_allocation") & ~_field("default_batch_allocation").isin("FIFO", "FEFO", "LIFO"), "default_batch_allocation must be FIFO, FEFO or LIFO"),
-        (has("category_id") & _field("category_id").try_cast("int").isNull(), "category_id must be an integer"),
-        (F.length(_field("barcode")) > 100, "barcode is longer than 100"),
+        *[(F.length(_field(f)) > most, f"{f} is longer than {most}") for f, most in PRODUCT_TEXTS.items()],
+        *[(~kind(body, f).isin("STRING", "VOID"), f"{f} must be text") for f in PRODUCT_TEXTS],
+        *[(kind(body, f) == "VOID", f"{f} must not be null") for f in NEVER_NULL],
+        (_field("base_unit") == "", "base_unit must not be empty"),
+        (broken("tax_percent", money("tax_percent").between(0, 28)), "tax_percent must be 0 to 28"),
+        (broken("purchase_price", money("purchase_price") >= 0), "purchase_price must be >= 0"),
+        (broken("selling_price", money("selling_price") >= 0), "selling_price must be >= 0"),
+        (broken("min_stock_alert", whole("min_stock_alert") & (_number("min_stock_alert") >= 0)), "min_stock_alert must be an integer >= 0"),
+        (broken("unit_per_pack", whole("unit_per_pack") & (_number("unit_per_pack") >= 1)), "unit_per_pack must be an integer >= 1"),
+        *[(broken(f, _number(f).isin(0, 1)), f"{f} must be 0 or 1") for f in ("is_batch_tracked", "batch_mandatory")],
+        (broken("default_batch_allocation", _field("default_batch_allocation").isin("FIFO", "FEFO", "LIFO")), "default_batch_allocation must be FIFO, FEFO or LIFO"),
+        (broken("category_id", whole("category_id")), "category_id must be an integer"),
+        (broken("salt_composition", F.forall(salts, complete)), "salt_composition must be a list of entries with salt and strength"),
     ]
     return F.array_compact(F.array(*[F.when(c, F.lit(m)) for c, m in checks]))
 
@@ -387,20 +417,23 @@ def _product_fields(ts) -> dict[str, F.Column]:
     def num(f, t):
         return _field(f).try_cast(t)
 
+    def whole(f):
+        return F.round(_number(f)).try_cast("int")
+
     return {
-        "category_id": num("category_id", "int"),
+        "category_id": whole("category_id"),
         "product_name": F.col("name"),
         "sku": F.nullif(_field("sku"), F.lit("")),
         "pack_unit": _field("unit"),
         "base_unit": F.coalesce(F.nullif(_field("base_unit"), F.lit("")), F.lit("pcs")),
-        "unit_per_pack": F.coalesce(num("unit_per_pack", "int"), F.lit(1)),
+        "unit_per_pack": F.coalesce(whole("unit_per_pack"), F.lit(1)),
         "hsn_code": F.nullif(_field("hsn_code"), F.lit("")),
         "tax_percent": F.round(num("tax_percent", "decimal(10,4)"), 2).try_cast("decimal(4,2)"),
         "purchase_price_pack": F.round(num("purchase_price", "decimal(20,6)"), 2).try_cast("decimal(12,4)"),
         "selling_price_unit": F.round(num("selling_price", "decimal(20,6)"), 2).try_cast("decimal(12,4)"),
-        "min_stock_alert": F.coalesce(num("min_stock_alert", "int"), F.lit(0)),
-        "is_batch_tracked": F.coalesce(num("is_batch_tracked", "int"), F.lit(1)),
-        "batch_mandatory": F.coalesce(num("batch_mandatory", "int"), F.lit(1)),
+        "min_stock_alert": F.coalesce(whole("min_stock_alert"), F.lit(0)),
+        "is_batch_tracked": F.coalesce(whole("is_batch_tracked"), F.lit(1)),
+        "batch_mandatory": F.coalesce(whole("batch_mandatory"), F.lit(1)),
         "default_batch_allocation": F.coalesce(F.nullif(_field("default_batch_allocation"), F.lit("")), F.lit("FEFO")),
         "schedule_category": F.nullif(_field("schedule_category"), F.lit("")),
         "salt_composition": _field("salt_composition"),

@@ -111,3 +111,41 @@ def test_supplier_requests_equal_sequential_pass(spark, data_root, folder):
     for r in requests.apply_supplier_requests(read_table(spark, tables, "catalog_requests"), read_table(spark, tables, "suppliers")).collect():
         got[r.request_id] = (r.outcome, r.reason, None if r.request_id in {x[0] for x in rows if x[1] == "create"} else r.supplier_id, r.name)
     assert got == want
+
+
+def test_every_product_field_rule_rejects_with_its_message(spark, sf0001):
+    # Made-up products: each breaks one rule, the first and the last few break none.
+    salt = {"salt": "zinc", "strength": "5mg", "form": "oxide"}
+    cases = [
+        ({}, None),
+        ({"sku": "s" * 101}, "sku is longer than 100"),
+        ({"base_unit": "u" * 21}, "base_unit is longer than 20"),
+        ({"hsn_code": "1" * 21}, "hsn_code is longer than 20"),
+        ({"schedule_category": "H" * 51}, "schedule_category is longer than 50"),
+        ({"manufacturer": "m" * 151}, "manufacturer is longer than 150"),
+        ({"hsn_code": 3004}, "hsn_code must be text"),
+        ({"base_unit": ""}, "base_unit must not be empty"),
+        ({"batch_mandatory": None}, "batch_mandatory must not be null"),
+        ({"unit_per_pack": 2.5}, "unit_per_pack must be an integer >= 1"),
+        ({"is_batch_tracked": 2}, "is_batch_tracked must be 0 or 1"),
+        ({"batch_mandatory": "yes"}, "batch_mandatory must be 0 or 1"),
+        ({"selling_price": ""}, "selling_price must be >= 0"),
+        *[({"salt_composition": bad}, "salt_composition must be a list of entries with salt and strength")
+          for bad in ([salt, {"salt": "zinc"}], [{"strength": "5mg"}], [{"salt": "", "strength": "5mg"}], [{"salt": "zinc", "strength": 5}], [None], "zinc")],
+        ({"salt_composition": [salt], "unit_per_pack": "10.0", "is_batch_tracked": 0, "sku": "", "hsn_code": None}, None),
+        ({"salt_composition": None, "tax_percent": 28.001}, None),
+        ({"salt_composition": []}, None),
+    ]
+    bodies = [json.dumps({"product_name": f"Rule case {i}", "unit": "strip"} | fields) for i, (fields, _) in enumerate(cases)]
+    bodies.append('{"product_name": "Rule case twice", "unit": "strip", "unit": "box"}')
+    wanted = [m and [m] for _, m in cases] + [["body must be a JSON object without repeated keys"]]
+    frame = spark.createDataFrame(
+        [(i, "product", "create", None, b) for i, b in enumerate(bodies)], "request_id long, entity string, action string, target_id string, body string"
+    ).selectExpr("*", "timestamp_ntz'2024-12-30 10:00:00' AS received_at")
+    parts = requests.product_changes(frame, read_table(spark, sf0001, "products"), None)
+    got = {r.request_id: (r.outcome, r.errors) for r in parts["outcomes"].collect()}
+    assert got == {i: ("rejected" if m else "applied", m) for i, m in enumerate(wanted)}
+    stored = {r.product_name: r for r in parts["products"].where("product_name LIKE 'Rule case %'").collect()}
+    assert len(stored) == sum(m is None for m in wanted)
+    packed = stored[f"Rule case {len(cases) - 3}"]
+    assert (packed.unit_per_pack, packed.is_batch_tracked, json.loads(packed.salt_composition)) == (10, 0, [salt])
