@@ -6,9 +6,14 @@ strings that differ by few edits fall into step again soon, so their walks diffe
 becomes Hamming distance, and sampling a few places of the walk gives keys that near-equal windows share.
 
 Each item is cut into blocks of ``BLOCK_WORDS``; every window of a document of that length is walked
-alike, so windows of any item's size are found by their blocks.  Walks and samples are repeated until an item
-at the edit limit shares a key with the target probability.  Each hit is then checked exactly: the edit
-distance between the item and the stretch of the document around the hit must be within the limit.
+alike, so windows of any item's size are found by their blocks.  There are as many walks as it takes for an item
+at the edit limit to share a key with probability ``TARGET_RECALL``, measured on random items.
+
+Items under ``SHORT_WORDS`` leave a walk too few places to agree.  They are cut into one part more than they may
+have edits, so one part stands unchanged in the document and is found by its hash, always.
+
+Each hit is then checked exactly: the edit distance between the item and the stretch of the document around the
+hit must be within the limit.
 
 Items travel to the documents in groups of ``GROUP_ITEMS``, so the memory of a task is bounded however many
 benchmarks there are; each group costs one pass.
@@ -18,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,27 +32,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.llm.frames import packed, read_corpus, unpacked
-from stockwise.llm.texts import BASE, Texts, blocks, mix
+from stockwise.llm.texts import BASE, Texts, blocks, mix, shingle_hashes
 from stockwise.session import materialise
 
 # Part of an item's words that may be edited.
 EDITS = 0.1
 BLOCK_WORDS = 12
-WALKS = 4
+SHORT_WORDS = 20
+TARGET_RECALL = 0.99
+# If even this many walks miss the target, all items are found by their parts.
+MOST_WALKS = 12
+TRIALS = 2000
 SAMPLES = 3
 PLACES = 8
 GROUP_ITEMS = 20_000
 
 
 class Items(NamedTuple):
-    """A group of items: their words, and the sorted keys of their blocks with item and offset."""
+    """A group of items: their words and edit limits, and the sorted keys of their blocks and parts with item and offset."""
 
     ids: np.ndarray
     words: list[np.ndarray]
+    limits: np.ndarray
     keys: np.ndarray
     item: np.ndarray
     offset: np.ndarray
     filter: np.ndarray
+    walks: int
+    part_sizes: list[int]
 
 
 @lru_cache
@@ -57,13 +70,13 @@ def _walk(walk: int) -> tuple[list[np.uint64], list[set[int]]]:
     return coins, [set(rng.choice(steps * 2 // 3, PLACES, replace=False).tolist()) for _ in range(SAMPLES)]
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+def walk_keys(words: np.ndarray, starts: np.ndarray, walks: int) -> Iterator[np.ndarray]:
     """For each walk and sample, the key of the ``BLOCK_WORDS`` words from each start on.
 
     ``words`` must go on for ``BLOCK_WORDS`` values after the last start.  A walk that leaves its block reads
     a blank there, so a key depends on the block alone.
     """
-    for walk in range(WALKS):
+    for walk in range(walks):
         coins, places = _walk(walk)
         at = starts.copy()
         keys = [np.full(len(starts), s + 1 + walk * SAMPLES, np.uint64) for s in range(SAMPLES)]
@@ -80,23 +93,74 @@ def walk_keys(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
             yield mix(key)
 
 
+def _block_starts(size: int) -> np.ndarray:
+    return np.unique(np.append(np.arange(0, size - BLOCK_WORDS + 1, BLOCK_WORDS), size - BLOCK_WORDS))
+
+
+def _edited(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
+    """The words after random changes, removals and insertions."""
+    for _ in range(edits):
+        at, (added, removed) = rng.integers(len(words)), ((1, 1), (0, 1), (1, 0))[rng.integers(3)]
+        words = np.concatenate((words[:at], rng.integers(1, 1 << 63, added, dtype=np.uint64), words[at + removed :]))
+    return words
+
+
+@lru_cache
+def walks_for(edits: float, recall: float = TARGET_RECALL) -> int:
+    """Fewest walks by which random items at the edit limit are found with probability ``recall``; 0 if too many.
+
+    The shorter an item for its number of edits, the harder it is to find, so the shortest lengths are tried.
+    """
+    rng, needed = np.random.default_rng(0), 1
+    sizes = [n for n in range(SHORT_WORDS, 3 * SHORT_WORDS) if n == SHORT_WORDS or int(edits * n) > int(edits * (n - 1))]
+    for size in sizes[:3]:
+        limit = int(edits * size)
+        width = size + limit + 2 * BLOCK_WORDS
+        items, copies = rng.integers(1, 1 << 63, (2, TRIALS, width), dtype=np.uint64)
+        for item, copy in zip(items, copies):
+            edited = _edited(item[:size], limit, rng)
+            copy[: len(edited)] = edited
+        rows = np.arange(TRIALS)[:, None] * width
+        wanted = walk_keys(items.ravel(), (rows + _block_starts(size)).ravel(), MOST_WALKS)
+        given = walk_keys(copies.ravel(), (rows + np.arange(size + limit)).ravel(), MOST_WALKS)
+        found = np.zeros(TRIALS, bool)
+        for i, (a, b) in enumerate(zip(wanted, given)):
+            found |= (a.reshape(TRIALS, -1, 1) == b.reshape(TRIALS, 1, -1)).any((1, 2))
+            if found.mean() >= recall:
+                needed = max(needed, i // SAMPLES + 1)
+                break
+        else:
+            return 0
+    return needed
+
+
 def _bits(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(42)).astype(np.int64)
 
 
-def prepare_items(rows: list[tuple[int, str]]) -> Items:
-    ids, words, keys, item, offset = [], [], [], [], []
+def prepare_items(rows: list[tuple[int, str]], edits: float = EDITS) -> Items:
+    ids, words, limits, keys, item, offset, part_sizes = [], [], [], [], [], [], set()
+    walks = walks_for(edits)
     for first, last, texts in blocks(pa.array([t for _, t in rows], pa.string())):
         texts = texts.plain().find_words()
         for i in range(last - first):
             w = texts.word_hash[texts.first_word[i] : texts.first_word[i + 1]]
             if not len(w):
                 continue
-            starts = np.unique(np.append(np.arange(0, max(len(w) - BLOCK_WORDS, 0) + 1, BLOCK_WORDS), max(len(w) - BLOCK_WORDS, 0)))
-            for key in walk_keys(np.append(w, np.zeros(2 * BLOCK_WORDS, np.uint64)), starts):
+            limit = int(edits * len(w))
+            if len(w) < SHORT_WORDS or not walks:
+                size = max(len(w) // (limit + 1), 1)
+                starts = np.arange(0, len(w) - size + 1, size)
+                found = [shingle_hashes(w, size)[starts]]
+                part_sizes.add(size)
+            else:
+                starts = _block_starts(len(w))
+                found = walk_keys(np.append(w, np.zeros(2 * BLOCK_WORDS, np.uint64)), starts, walks)
+            for key in found:
                 keys.append(key)
                 item.append(np.full(len(starts), len(ids)))
                 offset.append(starts)
+            limits.append(limit)
             ids.append(rows[first + i][0])
             words.append(w)
     joined = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (keys, item, offset)]
@@ -104,7 +168,8 @@ def prepare_items(rows: list[tuple[int, str]]) -> Items:
     keys = joined[0].astype(np.uint64)[order]
     seen = np.zeros(1 << 22, bool)
     seen[_bits(keys)] = True
-    return Items(np.array(ids), words, keys, joined[1][order], joined[2][order], seen)
+    walked = any(len(w) >= SHORT_WORDS for w in words)
+    return Items(np.array(ids), words, np.array(limits), keys, joined[1][order], joined[2][order], seen, walks * walked, sorted(part_sizes))
 
 
 def closest_stretch(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -122,24 +187,32 @@ def closest_stretch(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(origin[end]), end
 
 
-def _matches(texts: Texts, items: Items, edits: float) -> list[tuple[int, int, int, int, int]]:
+def _matches(texts: Texts, items: Items) -> list[tuple[int, int, int, int, int]]:
     """(text, item, first word, words, edits) of every stretch found, one per text and item."""
     words, first = texts.word_hash, texts.first_word
     if not len(words) or not len(items.keys):
         return []
-    starts = np.arange(len(words))
-    padded = np.append(words, np.zeros(2 * BLOCK_WORDS, np.uint64))
-    hits = set()
-    for key in walk_keys(padded, starts):
+    owners = np.repeat(np.arange(texts.n), np.diff(first))
+    # Blanks between the texts, so that no window reads on into the next one.
+    starts = np.arange(len(words)) + owners * BLOCK_WORDS
+    spaced = np.zeros(starts[-1] + 1 + 2 * BLOCK_WORDS + max(items.part_sizes, default=0), np.uint64)
+    spaced[starts] = words
+    parts = (shingle_hashes(spaced, size)[starts] for size in items.part_sizes)
+    hits = [np.zeros((3, 0), np.int64)]
+    for key in chain(walk_keys(spaced, starts, items.walks), parts):
         near = np.flatnonzero(items.filter[_bits(key)])
         left, right = (np.searchsorted(items.keys, key[near], side) for side in ("left", "right"))
-        for at, a, b in zip(near[right > left].tolist(), left[right > left].tolist(), right[right > left].tolist()):
-            hits.update((at - int(items.offset[k]), int(items.item[k])) for k in range(a, b))
+        count = right - left
+        entry = np.repeat(left - np.cumsum(count) + count, count) + np.arange(count.sum())
+        at = np.repeat(near, count)
+        hits.append(np.stack([owners[at], items.item[entry], at - items.offset[entry]]))
+    hits = np.unique(np.concatenate(hits, 1), axis=1)
+    # Of an item that allows no edits, the first hit in a text says it all.
+    again = np.append(False, (hits[:2, 1:] == hits[:2, :-1]).all(0))[: hits.shape[1]]
+    hits = hits[:, ~(again & (items.limits[hits[1]] == 0))]
     found: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for begin, k in sorted(hits):
-        item = items.words[k]
-        limit = int(edits * len(item))
-        owner = int(np.searchsorted(first, min(max(begin + len(item) // 2, 0), len(words) - 1), "right")) - 1
+    for owner, k, begin in hits.T.tolist():
+        item, limit = items.words[k], int(items.limits[k])
         low, high = max(begin - limit, int(first[owner])), min(begin + len(item) + limit, int(first[owner + 1]))
         if high <= low or (owner, k) in found and found[owner, k][0] == 0:
             continue
@@ -164,12 +237,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> D
     out = None
     for group in range(groups):
         part = numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group)
-        items = docs.sparkSession.sparkContext.broadcast(prepare_items(sorted((r.item_id, r.text) for r in part.collect())))
+        items = docs.sparkSession.sparkContext.broadcast(prepare_items(sorted((r.item_id, r.text) for r in part.collect()), edits))
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first, _, texts in blocks(batch["text"]):
-                    found = _matches(texts.plain().find_words(), items.value, edits)
+                    found = _matches(texts.plain().find_words(), items.value)
                     ids = batch["doc_id"].take(pa.array([first + f[0] for f in found], pa.int64()))
                     yield pa.record_batch([
                         ids, pa.array([int(items.value.ids[f[1]]) for f in found], pa.int64()),

@@ -112,6 +112,38 @@ def test_edited_benchmark_items_are_found_and_clean_documents_are_not(spark):
     assert got <= planted and len(got) >= 0.95 * len(planted)
 
 
+def test_short_benchmark_items_are_found_wherever_they_stand(spark):
+    rng = random.Random(9)
+    items = [prose(rng, n) for n in range(3, 20)]
+    docs, planted = [], set()
+    for k, item in enumerate(items):
+        for at in (0, 17, 40):
+            for edited in (False, True)[: 1 + (k + 3 >= 10)]:
+                words, own = prose(rng, 40).split(" "), item.split(" ")
+                if edited:
+                    own[rng.randrange(len(own))] = "edited"
+                words[at:at] = own
+                planted.add((len(docs), k))
+                docs.append((len(docs), " ".join(words)))
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == planted
+
+
+def test_items_at_the_edit_limit_are_found_with_the_stated_recall(spark):
+    rng = random.Random(10)
+    items = [prose(rng, 20) for _ in range(600)]
+    docs = []
+    for i, item in enumerate(items):
+        own = item.split(" ")
+        for at in rng.sample(range(20), 2):
+            own[at] = "edited"
+        docs.append((i, " ".join([prose(rng, 15), *own, prose(rng, 15)])))
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
+    assert got <= {(i, i) for i in range(600)} and len(got) >= (decontamination.TARGET_RECALL - 0.01) * 600
+
+
 def test_one_of_nearly_equal_lines_stays(spark):
     rng = random.Random(2)
     line = prose(rng, 40)
