@@ -13,7 +13,7 @@ copies costs rows in proportion to its members.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,13 +118,17 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _compare(rows: pa.Table, similarity: float) -> list[tuple[int, int, int]]:
+def stored_sets(rows: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(b, np.uint64) for b in rows["shingles"].to_pylist()]
+
+
+def _compare(rows: pa.Table, similarity: float, sets_of: Callable[[pa.Table], list[np.ndarray]]) -> list[tuple[int, int, int]]:
     """(set_key, similar documents besides its copies, smallest linked set_key here) within one pair of blocks."""
     keys, at = np.unique(rows["set_key"].to_numpy(), return_index=True)
     if len(keys) < 2:
         return []
     rows = rows.take(pa.array(at))
-    sets = [np.frombuffer(b, np.uint64) for b in rows["shingles"].to_pylist()]
+    sets = sets_of(rows)
     size, common = np.array([len(s) for s in sets]), overlaps(sets)
     similar = common >= similarity * (size[:, None] + size[None] - common) - 1e-6
     np.fill_diagonal(similar, False)
@@ -142,8 +146,11 @@ def _compare(rows: pa.Table, similarity: float) -> list[tuple[int, int, int]]:
     return list(zip(keys[linked].tolist(), found[linked].tolist(), least[linked].tolist()))
 
 
-def similar_sets(members: DataFrame, similarity: float) -> DataFrame:
-    """set_key, links and least (a set it is linked to) for every pair of blocks in which a member has links."""
+def similar_sets(members: DataFrame, similarity: float, sets_of: Callable[[pa.Table], list[np.ndarray]] = stored_sets) -> DataFrame:
+    """set_key, links and least (a set it is linked to) for every pair of blocks in which a member has links.
+
+    ``sets_of`` gives the sorted distinct shingles of each row.
+    """
     parts = F.ceil(F.col("members") / BLOCK).cast("int")
     placed = members.withColumn("parts", parts).withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -152,7 +159,7 @@ def similar_sets(members: DataFrame, similarity: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def answer(tables: list[pa.Table]) -> pa.RecordBatch:
-            found = [r for t in tables for r in _compare(t, similarity)]
+            found = [r for t in tables for r in _compare(t, similarity, sets_of)]
             return pa.record_batch([pa.array([r[i] for r in found], pa.int64()) for i in range(3)], ["set_key", "links", "least"])
 
         open_group: pa.Table | None = None

@@ -154,6 +154,21 @@ def test_one_of_nearly_equal_lines_stays(spark):
     assert text.first()[0] == "b\nc"
 
 
+def test_short_lines_with_one_changed_character_or_word_are_nearly_equal(spark):
+    # Made-up lines of 40 to 80 characters, each followed by its changed copy in another document.
+    rng = random.Random(6)
+    pairs = []
+    for i in range(60):
+        line = prose(rng, 20)[: 40 + i % 40]
+        pairs.append((line, line[:20] + "#" + line[21:]))
+        start, end = prose(rng, 9)[:34], prose(rng, 9)[:34]
+        pairs.append((f"{start} one {end}", f"{start} two {end}"))
+    docs = [(2 * i + k, line) for i, pair in enumerate(pairs) for k, line in enumerate(pair)]
+    got = {r.doc_id: r.removed for r in lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert all(got[2 * i] == [] for i in range(len(pairs)))
+    assert sum(got[2 * i + 1] == [0] for i in range(len(pairs))) >= 0.98 * len(pairs)
+
+
 def test_shards_are_even_and_slots_gapless(spark, corpus):
     wide = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', cast(10 + id % 50 as int)) || id % 900 AS text")
     got = sharding.shard_slots(wide, 7).groupBy("shard").agg(F.sum("size").alias("b"), F.max("slot").alias("m"), F.countDistinct("slot").alias("n")).collect()
