@@ -14,11 +14,14 @@ from stockwise.functions.money import dec, r2_double
 from stockwise.functions.text import leading_int
 from stockwise.operators.allocation import allocate
 from stockwise.operators.ordered import running_totals_within
-from stockwise.plans.snapshot import appended, max_id, next_version, overlaid
-from stockwise.session import job_folder
+from stockwise.plans.snapshot import highest_id, max_id
+from stockwise.session import job_folder, materialise
 from stockwise.sources.sinks import publish_all, read_published
+from stockwise.sources.state import PostedState, posted_state
 from stockwise.sources.tables import read_table
 
+# Id columns whose highest value is kept with every commit.
+SALE_IDS = {"sales_headers": "sale_id", "invoice_items": "invoice_item_id"}
 OUTCOME_COLUMNS = ("doc_id", "status", "reason", "sale_id", "invoice_no", "subtotal", "gst_amount", "total_amount")
 
 
@@ -79,10 +82,12 @@ def allocate_sale_stock(sale_docs: DataFrame, stock_batches: DataFrame) -> DataF
 
 
 def post_sale_docs(
-    sale_docs: DataFrame, stock_batches: DataFrame, sales_headers: DataFrame, invoice_items: DataFrame, run_at
+    sale_docs: DataFrame, stock_batches: DataFrame, sales_headers: DataFrame | int, invoice_items: DataFrame | int, run_at
 ) -> dict[str, DataFrame]:
     """Post staged sale documents against the current batch stock.
 
+    New ids follow those of ``sales_headers`` and ``invoice_items``, which are tables or just their highest ids.
+
     Returns ``outcomes`` (one row per doc_id) and the rows to publish:
     ``sales_headers``, ``invoice_items``, ``stock_batches`` (changed batches with
     their new quantities), ``inventory_movements`` and ``sale_rejects``.
@@ -90,14 +95,14 @@ def post_sale_docs(
     run_at = run_at or _dt.datetime.now().replace(microsecond=0)
     run_ts = F.lit(run_at.isoformat(sep=" ")).cast("timestamp_ntz")
     checked, lines = validate_sale_docs(sale_docs)
-    checked = checked.checkpoint(eager=True)
+    checked = materialise(checked.drop("items"), "sale-docs")
     valid = checked.where(F.col("reason").isNull()).select("doc_id", F.col("received_at").alias("arrival"))
     # Parsed lines of valid documents feed the allocation, the totals and the posted lines: materialise once.
-    vlines = lines.join(valid, "doc_id").checkpoint(eager=True)
+    vlines = materialise(lines.join(valid, "doc_id"), "sale-lines")
     stock = stock_batches.select("batch_id", "product_id", F.col("qty_available").alias("available"))
     decided = allocate(vlines, stock)
 
-    status = (
+    status = materialise(
         checked.select(
             "doc_id", "received_at", "sale_type", "customer_name", "payment_mode",
             F.col("reason").alias("field_reason"), "bad_pos",
@@ -108,8 +113,8 @@ def post_sale_docs(
             F.coalesce("field_reason", "reason").alias("final_reason"),
             F.coalesce("bad_pos", "first_bad_item").alias("item_index"),
         )
-        .drop("reason")
-        .checkpoint(eager=True)
+        .drop("reason"),
+        "sale-status",
     )
     posted = status.where(F.col("final_reason").isNull())
     amount = F.col("qty") * F.col("rate")
@@ -124,16 +129,16 @@ def post_sale_docs(
         posted.join(totals, "doc_id"), keys=[], order=_doc_order(),
         values={"_rank": F.lit(1), "_lines": F.col("n_lines")},
     )
-    posted = numbered.select(
+    posted = materialise(numbered.select(
         "*",
         (max_id(sales_headers, "sale_id") + F.col("_rank")).alias("sale_id"),
         (F.col("_lines") - F.col("n_lines")).alias("_before"),
         invoice_no(F.col("sale_type"), run_ts, F.col("doc_id")).alias("invoice_no"),
-    ).checkpoint(eager=True)
-    plines = (
+    ), "posted-sales")
+    plines = materialise(
         vlines.join(posted.select("doc_id", "sale_id", "_before"), "doc_id")
-        .withColumn("invoice_item_id", max_id(invoice_items, "invoice_item_id") + F.col("_before") + F.col("pos") + 1)
-        .checkpoint(eager=True)
+        .withColumn("invoice_item_id", max_id(invoice_items, "invoice_item_id") + F.col("_before") + F.col("pos") + 1),
+        "posted-sale-lines",
     )
 
     outcomes = status.join(posted.select("doc_id", "sale_id", "invoice_no", "subtotal", "gst_amount"), "doc_id", "left").select(
@@ -202,27 +207,26 @@ def post_sale_docs(
     }
 
 
+def sale_postings(spark: SparkSession, state: PostedState, sale_docs: DataFrame, run_at=None) -> dict[str, DataFrame]:
+    """Everything to publish for the documents that no earlier commit of ``state`` has decided."""
+    docs = state.undecided(spark, sale_docs, "doc_id", "sale_outcomes")
+    last = [highest_id(spark, state, table, column) for table, column in SALE_IDS.items()]
+    out = post_sale_docs(docs, read_table(spark, state, "stock_batches"), *last, run_at)
+    out["sale_outcomes"] = out.pop("outcomes")
+    return out
+
+
 def run_sale_posting(
     spark: SparkSession, tables_dir: str, sale_docs: DataFrame, publish_root: str, version: int | None = None, run_at=None
 ) -> int:
-    """Post ``sale_docs`` against the current state and publish every output as one version.
+    """Post ``sale_docs`` against the current state and publish every output in one commit.
 
-    Documents already decided by an earlier committed version are skipped, so a
-    rerun adds nothing twice; re-publishing the same version overwrites it.
+    Documents already decided by an earlier commit are skipped, so a rerun adds nothing twice; publishing the last
+    ``version`` again redoes it from the state before it.
     """
-    base = {n: read_table(spark, tables_dir, n) for n in ("stock_batches", "sales_headers", "invoice_items")}
-    # A replayed version is redone from the state before it: its own earlier output is left out.
-    stock = overlaid(spark, base["stock_batches"], publish_root, "stock_batches", "batch_id", skip_version=version)
-    headers = appended(spark, base["sales_headers"], publish_root, "sales_headers", skip_version=version)
-    items = appended(spark, base["invoice_items"], publish_root, "invoice_items", skip_version=version)
-    done = read_published(spark, publish_root, "sale_outcomes")
-    if version is not None and done is not None:
-        done = done.where(F.col("v") != version)
-    docs = sale_docs if done is None else sale_docs.join(done.select("doc_id"), "doc_id", "left_anti")
-    out = post_sale_docs(docs, stock, headers, items, run_at)
-    out["sale_outcomes"] = out.pop("outcomes")
-    v = next_version(spark, publish_root) if version is None else version
-    return publish_all(out, publish_root, v)
+    state = posted_state(spark, tables_dir, publish_root, writer="sales", version=version)
+    out = sale_postings(spark, state, sale_docs, run_at)
+    return publish_all(out, publish_root, version, "sales", keyed={"stock_batches": "batch_id"}, ids=SALE_IDS)
 
 
 # --------------------------------------------------------------------------- jobs

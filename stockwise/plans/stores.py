@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stockwise.operators.ordered import ranked_within
 from stockwise.plans.catalog import select_ids
-from stockwise.plans.snapshot import next_version, undecided
 from stockwise.session import job_folder
 from stockwise.sources.sinks import publish_all, read_published
+from stockwise.sources.state import posted_state
 from stockwise.sources.tables import read_table
 
 INSTOCK = 50
@@ -94,23 +94,19 @@ def store_detail_job(spark: SparkSession, tables_dir: str, store_ids=None, publi
 def add_stores_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None):
     """Create the requested stores, append them to the published stores table and return them."""
     root = publish_root or job_folder(spark, "add_stores")
-    reqs = undecided(spark, read_table(spark, tables_dir, "catalog_requests"), root, "request_id", table="stores")
-    done = read_published(spark, root, "stores")
-    taken = read_table(spark, tables_dir, "stores").select("store_id")
-    taken = taken if done is None else taken.unionByName(done.select("store_id"))
-    first = F.coalesce(taken.agg(F.max("store_id")).scalar(), F.lit(0))
-    publish_all({"stores": add_stores(reqs, first)}, root, next_version(spark, root))
+    state = posted_state(spark, tables_dir, root)
+    reqs = state.undecided(spark, read_table(spark, tables_dir, "catalog_requests"), "request_id", "stores")
+    last = read_table(spark, state, "stores").agg(F.max("store_id")).scalar()
+    publish_all({"stores": add_stores(reqs, F.coalesce(last, F.lit(0)))}, root, writer="stores")
     return read_published(spark, root, "stores").drop("v")
 
 
 def ingest_store_item_forms_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None):
     """Ingest store-item forms: publish items, rejected forms and notifications together; return the items."""
     root = publish_root or job_folder(spark, "ingest_store_item_forms")
-    reqs = read_table(spark, tables_dir, "catalog_requests")
-    for table in ("notifications", "rejects"):
-        reqs = undecided(spark, reqs, root, "request_id", table=table)
-    parts = store_item_forms(reqs)
-    publish_all(parts, root, next_version(spark, root))
+    state = posted_state(spark, tables_dir, root)
+    reqs = state.undecided(spark, read_table(spark, tables_dir, "catalog_requests"), "request_id", "notifications", "rejects")
+    publish_all(store_item_forms(reqs), root, writer="store forms")
     return read_published(spark, root, "items").drop("v")
 
 

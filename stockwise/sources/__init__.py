@@ -2,7 +2,8 @@
 
 from stockwise.sources.schemas import SCHEMAS, POSTED_TABLES, STAGED_TABLES
 from stockwise.sources.tables import load_tables, read_table, table_path
-from stockwise.sources.sinks import publish_all, read_published, append_rows
+from stockwise.sources.sinks import publish_all, read_published
+from stockwise.sources.state import PostedState, posted_state
 from stockwise.sources.documents import read_sale_docs, read_purchase_docs, read_product_docs, read_store_item_forms
 
 __all__ = [
@@ -14,7 +15,8 @@ __all__ = [
     "table_path",
     "publish_all",
     "read_published",
-    "append_rows",
+    "PostedState",
+    "posted_state",
     "read_sale_docs",
     "read_purchase_docs",
     "read_product_docs",

@@ -63,6 +63,11 @@ SCHEMAS: dict[str, str] = {
         "reference_id bigint, reference_type string, created_at timestamp_ntz"
     ),
     "stores": _schema("store_id bigint, store_name string, contact int, address string"),
+    "store_stock": _schema("store_stock_id bigint, store_id bigint, batch_id bigint, product_id bigint, qty_available decimal(10,2)"),
+    "transfer_docs": _schema(
+        "doc_id bigint, received_at timestamp_ntz, from_store_id bigint, to_store_id bigint, "
+        "items array<struct<batch_id:bigint, quantity:bigint>>"
+    ),
     "sale_docs": _schema(
         "doc_id bigint, received_at timestamp_ntz, submitted_at timestamp_ntz, sale_type string, "
         "customer_name string, payment_mode string, "

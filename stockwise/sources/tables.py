@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.sources.schemas import ALTERNATIVE_COLUMNS, POSTED_TABLES, SCHEMAS, STAGED_TABLES, as_struct
+from stockwise.sources.state import PostedState
 
 
 class MissingColumnError(ValueError):
@@ -24,8 +25,8 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one table as its declared schema.
+def read_table(spark: SparkSession, tables_dir: str | PostedState, name: str) -> DataFrame:
+    """Scan one table as its declared schema; of a ``PostedState``, with all that was published since.
 
     Tables whose files use only declared names are read with the declared
     schema directly.  Sale tables may carry an accepted alternative name
@@ -33,6 +34,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     declared type.  A column missing under every name fails the run, naming it.
     Column pruning and filter pushdown reach the Parquet scan either way.
     """
+    if isinstance(tables_dir, PostedState):
+        return tables_dir.table(spark, name, read_table(spark, tables_dir.tables_dir, name))
     declared = SCHEMAS[name]
     alts = ALTERNATIVE_COLUMNS.get(name)
     if not alts:
