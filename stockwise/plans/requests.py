@@ -6,11 +6,10 @@ are linked through those keys and split into connected components; each
 component is replayed on its own, in (received_at, request_id) order, by a
 small pandas state machine (``applyInPandas``), so an earlier accepted request
 counts as applied for later ones while unrelated requests run in parallel.
-New ids are given to accepted creates after the replay: the current maximum
-plus their rank in arrival order.
-
-Limit: a request cannot target a record created in the same run (its id is
-only known after the run); such a request is rejected as not_found.
+Every create has an id reserved before the replay, the current maximum plus its
+rank among the creates, so later requests can change or delete what it made.
+Ids of rejected creates stay unused.  Requests that break a rule of their own
+change nothing for others and take no part in the replay.
 """
 
 from __future__ import annotations
@@ -27,9 +26,10 @@ from stockwise.functions.codes import internal_barcode
 from stockwise.functions.text import leading_int, name_key
 from stockwise.operators.components import connected_components
 from stockwise.operators.ordered import ranked_within
-from stockwise.plans.snapshot import max_id
-from stockwise.session import job_folder
+from stockwise.plans.snapshot import highest_id, max_id
+from stockwise.session import job_folder, materialise
 from stockwise.sources.sinks import publish_all, read_published
+from stockwise.sources.state import posted_state
 from stockwise.sources.tables import read_table
 
 # The replay function travels to the Python workers by value, so executors need no copy of this package.
@@ -37,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REPLAY_IN = (
     "comp bigint, kind string, ts timestamp_ntz, rid bigint, action string, target bigint, nkey string, "
-    "bkey string, usage bigint, pre string"
+    "bkey string, usage bigint"
 )
 REPLAY_OUT = "rid bigint, outcome string, reason string"
 
@@ -53,11 +53,10 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         return v if isinstance(v, str) and v else None
 
     rows = pdf[pdf["kind"] == "row"]
-    ids, names, barcodes, usage = {}, {}, {}, {}
+    ids, names, barcodes = {}, {}, {}
     for r in rows.itertuples():
         rid = int(r.target)
         ids[rid] = (key(r.nkey), key(r.bkey))
-        usage[rid] = 0 if pd.isna(r.usage) else int(r.usage)
         if key(r.nkey):
             names.setdefault(r.nkey, set()).add(rid)
         if key(r.bkey):
@@ -75,47 +74,30 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     out = []
     for r in pdf[pdf["kind"] == "req"].sort_values(["ts", "rid"]).itertuples():
         nkey, bkey = key(r.nkey), key(r.bkey)
-        pre = r.pre if isinstance(r.pre, str) else None
         target = None if pd.isna(r.target) else int(r.target)
+        known = target in ids
         reason = None
-        if r.action == "create":
-            me = ("new", int(r.rid))
-            if pre:
-                reason = pre
-            elif taken(names, nkey, me):
-                reason = "duplicate_name"
-            elif taken(barcodes, bkey, me):
-                reason = "duplicate_barcode"
-            else:
-                ids[me] = (nkey, bkey)
-                move(names, None, nkey, me)
-                move(barcodes, None, bkey, me)
-        elif r.action == "update":
-            if target is None or target not in ids:
+        if r.action == "delete":
+            if not known:
                 reason = "not_found"
-            elif pre:
-                reason = pre
-            elif taken(names, nkey, target):
-                reason = "duplicate_name"
-            elif taken(barcodes, bkey, target):
-                reason = "duplicate_barcode"
-            else:
-                old_n, old_b = ids[target]
-                move(names, old_n, nkey, target)
-                if bkey:
-                    move(barcodes, old_b, bkey, target)
-                ids[target] = (nkey, bkey or old_b)
-        elif r.action == "delete":
-            if target is None or target not in ids:
-                reason = "not_found"
-            elif usage.get(target, 0) > 0:
+            elif not pd.isna(r.usage) and r.usage > 0:
                 reason = "in_use"
             else:
                 old_n, old_b = ids.pop(target)
                 move(names, old_n, None, target)
                 move(barcodes, old_b, None, target)
+        elif r.action == "update" and not known:
+            reason = "not_found"
+        elif taken(names, nkey, target):
+            reason = "duplicate_name"
+        elif taken(barcodes, bkey, target):
+            reason = "duplicate_barcode"
         else:
-            reason = "unknown_action"
+            old_n, old_b = ids.get(target, (None, None))
+            move(names, old_n, nkey, target)
+            if bkey:
+                move(barcodes, old_b, bkey, target)
+            ids[target] = (nkey, bkey or old_b)
         out.append((int(r.rid), "applied" if reason is None else "rejected", reason))
     return pd.DataFrame(out, columns=["rid", "outcome", "reason"])
 
@@ -123,136 +105,137 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
 def replay_requests(requests: DataFrame, existing: DataFrame) -> DataFrame:
     """Outcome of every request; both inputs in the replay layout (``REPLAY_IN`` without ``comp``).
 
-    ``existing`` rows carry their id in ``target``.  Existing rows get negative
+    ``target`` is the id of the record: stored, asked for, or reserved for a create.  Existing rows get negative
     node ids so they never clash with request ids.
     """
     req = requests.withColumn("node", F.col("rid"))
     rows = existing.withColumn("node", -F.col("target") - 1)
     both = req.unionByName(rows)
-    id_key = F.when(
-        (F.col("kind") == "row") | F.col("action").isin("update", "delete"), F.concat(F.lit("id:"), F.col("target").cast("string"))
-    )
-    name_k = F.when(F.col("kind") == "row", F.col("nkey")).when(F.col("action").isin("create", "update"), F.col("nkey"))
+    named = F.when((F.col("kind") == "row") | F.col("action").isin("create", "update"), F.col("nkey"))
     edges = (
-        both.select("node", id_key.alias("key"))
-        .unionByName(both.select("node", F.concat(F.lit("name:"), F.nullif(name_k, F.lit(""))).alias("key")))
+        both.select("node", F.concat(F.lit("id:"), F.col("target").cast("string")).alias("key"))
+        .unionByName(both.select("node", F.concat(F.lit("name:"), F.nullif(named, F.lit(""))).alias("key")))
         .unionByName(both.select("node", F.concat(F.lit("barcode:"), F.nullif(F.col("bkey"), F.lit(""))).alias("key")))
     )
     comp = connected_components(edges)
     with_req = comp.join(req.select("node"), "node", "left_semi").select("component").distinct()
     grouped = both.join(comp, "node").join(with_req, "component", "left_semi").select(
-        F.col("component").alias("comp"), "kind", "ts", "rid", "action", "target", "nkey", "bkey", "usage", "pre"
+        F.col("component").alias("comp"), "kind", "ts", "rid", "action", "target", "nkey", "bkey", "usage"
     )
     return grouped.groupBy("comp").applyInPandas(_replay, REPLAY_OUT)
 
 
-def _request_rows(catalog_requests: DataFrame, entity: str) -> DataFrame:
-    return catalog_requests.where(F.col("entity") == entity).select(
-        "request_id", "received_at", "action", leading_int("target_id").alias("target"), "body"
+def _request_rows(catalog_requests: DataFrame, entity: str, last_id, target=None) -> DataFrame:
+    """Requests of one entity with ``record_id``: the target, or an id reserved for a create."""
+    r = catalog_requests.where(F.col("entity") == entity).select(
+        "request_id", "received_at", "action", "target_id", (leading_int("target_id") if target is None else target).alias("target"), "body"
     )
+    creates = r.where(F.col("action") == "create").select("request_id", "received_at")
+    rank = ranked_within(creates, keys=[], order=[F.asc("received_at"), F.asc("request_id")], out="_rank")
+    return r.join(rank.select("request_id", (last_id + F.col("_rank")).alias("_new")), "request_id", "left").select(
+        "*", F.when(F.col("action") == "create", F.col("_new")).otherwise(F.col("target")).alias("record_id")
+    ).drop("_new")
 
 
 def _field(name: str) -> F.Column:
     return F.get_json_object(F.col("body"), f"$.{name}")
 
 
-def _assign_ids(outcomes: DataFrame, reqs: DataFrame, current_max, id_col: str) -> DataFrame:
-    creates = outcomes.join(reqs, F.col("rid") == F.col("request_id")).where(
-        (F.col("action") == "create") & (F.col("outcome") == "applied")
-    )
-    ranked = ranked_within(
-        creates.select("request_id", "received_at"), keys=[], order=[F.asc("received_at"), F.asc("request_id")], out="_r"
-    )
-    return ranked.select("request_id", (current_max + F.col("_r")).alias(id_col))
+def _decide(r: DataFrame, rows: DataFrame, faults: F.Column, nkey: F.Column, bkey=None, usage: DataFrame | None = None) -> DataFrame:
+    """Requests with outcome and reason.
 
-
-def _decided_categories(catalog_requests: DataFrame, categories: DataFrame, products: DataFrame) -> DataFrame:
-    r = _request_rows(catalog_requests, "category").withColumn("name", F.trim(_field("category_name")))
-    pre = F.when(F.col("name").isNull() | (F.col("name") == ""), F.lit("missing_name"))
-    reqs = r.select(
+    ``faults`` is the first rule that a request breaks by itself.  ``rows`` holds id, nkey and bkey of the stored
+    records, ``usage`` (record_id, usage) the records that must not be deleted.
+    """
+    none = F.lit(None).cast("string")
+    known = F.when(~F.col("action").isin("create", "update", "delete"), "unknown_action").otherwise(faults)
+    r = r.withColumns({"fault": known, "nkey": nkey, "bkey": none if bkey is None else bkey})
+    r = materialise(r.withColumn("usage", F.lit(0).cast("bigint")) if usage is None else r.join(usage, "record_id", "left"), "requests")
+    reqs = r.where("fault IS NULL").select(
         F.lit("req").alias("kind"), F.col("received_at").alias("ts"), F.col("request_id").alias("rid"), "action",
-        "target", name_key("name").alias("nkey"), F.lit(None).cast("string").alias("bkey"),
-        F.lit(None).cast("bigint").alias("usage"), pre.alias("pre"),
+        F.col("record_id").alias("target"), "nkey", "bkey", "usage",
     )
-    usage = products.groupBy("category_id").agg(F.count(F.lit(1)).alias("usage"))
-    rows = categories.join(usage, "category_id", "left").select(
+    stored = rows.select(
         F.lit("row").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("bigint").alias("rid"),
-        F.lit(None).cast("string").alias("action"), F.col("category_id").cast("bigint").alias("target"),
-        name_key("category_name").alias("nkey"), F.lit(None).cast("string").alias("bkey"),
-        F.coalesce("usage", F.lit(0)).cast("bigint").alias("usage"), F.lit(None).cast("string").alias("pre"),
+        none.alias("action"), F.col("id").cast("bigint").alias("target"), "nkey", "bkey", F.lit(0).cast("bigint").alias("usage"),
     )
-    return _decide(r, reqs, rows, max_id(categories, "category_id"))
-
+    found = replay_requests(reqs, stored).withColumnRenamed("rid", "request_id")
+    decided = r.join(found, "request_id", "left").withColumns({
+        "outcome": F.coalesce("outcome", F.lit("rejected")), "reason": F.coalesce("fault", "reason"),
+    })
+    return materialise(decided, "decided-requests")
+
+
+def _decided_categories(catalog_requests: DataFrame, categories: DataFrame, products: DataFrame, last_id: int | None = None) -> DataFrame:
+    whole_number = F.col("target_id").rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    number = F.trim("target_id").try_cast("decimal(38,10)")
+    target = F.when(whole_number & (number.try_cast("bigint") == number), number.try_cast("bigint"))
+    r = _request_rows(catalog_requests, "category", max_id(categories if last_id is None else last_id, "category_id"), target).withColumn("name", F.trim(_field("category_name")))
+    faults = (
+        F.when((F.col("action") != "create") & ~F.coalesce(whole_number, F.lit(False)), "invalid_id")
+        .when((F.col("action") != "delete") & (F.coalesce("name", F.lit("")) == ""), "missing_name")
+    )
+    rows = categories.select(F.col("category_id").alias("id"), name_key("category_name").alias("nkey"), F.lit(None).cast("string").alias("bkey"))
+    usage = products.groupBy(F.col("category_id").cast("bigint").alias("record_id")).agg(F.count(F.lit(1)).alias("usage"))
+    return _decide(r, rows, faults, name_key("name"), usage=usage)
 
-def _decide(r: DataFrame, reqs: DataFrame, rows: DataFrame, current_max) -> DataFrame:
-    """Requests joined with their outcome and, for accepted creates, their new id (materialised once)."""
-    outcomes = replay_requests(reqs, rows).checkpoint(eager=True)
-    new_ids = _assign_ids(outcomes, r, current_max, "new_id")
-    j = outcomes.join(r, F.col("rid") == F.col("request_id")).join(new_ids, "request_id", "left")
-    return j.withColumn(
-        "record_id", F.when(F.col("action") == "create", F.col("new_id")).otherwise(F.col("target"))
-    ).checkpoint(eager=True)
 
+def _applied(j: DataFrame) -> DataFrame:
+    return j.where(F.col("outcome") == "applied")
 
-def _applied(j: DataFrame, action: str) -> DataFrame:
-    return j.where((F.col("outcome") == "applied") & (F.col("action") == action))
 
+def _snapshot(existing: DataFrame, j: DataFrame, key: str, fields: dict[str, F.Column], created: dict[str, F.Column], kept_unless_given=()) -> DataFrame:
+    """The table after all accepted requests.
 
-def _latest_updates(j: DataFrame, cols) -> DataFrame:
-    """The last accepted update of each record in arrival order."""
-    return (
-        _applied(j, "update")
-        .groupBy("record_id")
-        .agg(F.max_by(F.struct(*cols), F.struct("received_at", "request_id")).alias("_s"))
-        .select("record_id", "_s.*")
+    ``fields`` are replaced by the last accepted create or update of a record.  Those ``kept_unless_given`` take
+    the last value that any of them gave, else the stored one.  ``created`` fills what a new record has besides.
+    """
+    order = F.struct("received_at", "request_id")
+    given = _applied(j).select("record_id", "received_at", "request_id", "action", *[e.alias(f"_f_{c}") for c, e in fields.items()])
+    last = given.groupBy("record_id").agg(
+        F.max_by(F.struct("action", *[f"_f_{c}" for c in fields if c not in kept_unless_given]), order).alias("_last"),
+        *[F.max_by(f"_f_{c}", F.when(F.col(f"_f_{c}").isNotNull(), order)).alias(f"_f_{c}") for c in kept_unless_given],
     )
+    both = existing.join(last.withColumnRenamed("record_id", "_id"), existing[key] == F.col("_id"), "full_outer")
+    both = both.where(F.coalesce(F.col("_last.action") != "delete", F.lit(True)))
 
+    def value(c):
+        stored = F.col(c)
+        if c == key:
+            return F.coalesce(stored, "_id")
+        if c in kept_unless_given:
+            return F.coalesce(f"_f_{c}", stored, created.get(c, F.lit(None)))
+        if c in fields:
+            return F.when(F.col("_last").isNotNull(), F.col(f"_last._f_{c}")).otherwise(stored)
+        return F.when(F.col(key).isNotNull(), stored).otherwise(created.get(c, F.lit(None)))
 
-def _snapshot(existing: DataFrame, j: DataFrame, key: str, updated: dict, created: dict) -> DataFrame:
-    """existing − deleted, with the last accepted update applied, plus accepted creates."""
-    deleted = _applied(j, "delete").select(F.col("record_id").alias(key))
-    upd = _latest_updates(j, ["body", "name"]).withColumnRenamed("record_id", key)
-    kept = existing.join(deleted, key, "left_anti").join(
-        upd.select(key, *[e.alias(f"_u_{c}") for c, e in updated.items()]), key, "left"
-    )
-    changed = F.col(f"_u_{list(updated)[0]}").isNotNull() if updated else F.lit(False)
-    out_cols = []
-    for c in existing.columns:
-        if c in updated:
-            out_cols.append(F.when(F.col("_upd"), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            out_cols.append(F.col(c))
-    marked = kept.withColumn("_upd", F.coalesce(changed, F.lit(False)))
-    snap = marked.select(*out_cols)
-    new = _applied(j, "create").select(*[created[c].cast(existing.schema[c].dataType).alias(c) for c in existing.columns])
-    return snap.unionByName(new)
+    return both.select(*[value(c).cast(existing.schema[c].dataType).alias(c) for c in existing.columns])
 
 
 def apply_category_requests(catalog_requests: DataFrame, categories: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per category request: applied or rejected with a reason, with the new or target id."""
+    """One row per category request: applied or rejected with a reason, with the new or target id.
+
+    Reasons, first failing: invalid_id (a target that is no number), missing_name, not_found, then duplicate_name or,
+    for deletes, in_use.
+    """
     return _category_outcomes(_decided_categories(catalog_requests, categories, products))
 
 
 def _category_outcomes(j: DataFrame) -> DataFrame:
     applied = F.col("outcome") == "applied"
+    nameless = ~applied & ((F.col("action") == "create") | F.col("reason").isin("invalid_id", "not_found"))
     return j.select(
-        "request_id", "outcome", "reason", F.col("record_id").try_cast("int").alias("category_id"),
+        "request_id", "outcome", "reason", F.when(~nameless, F.col("record_id").try_cast("int")).alias("category_id"),
         F.when(applied & (F.col("action") != "delete"), F.col("name")).alias("category_name"),
     )
 
 
-def category_changes(catalog_requests: DataFrame, categories: DataFrame, products: DataFrame, run_at) -> dict[str, DataFrame]:
+def category_changes(catalog_requests: DataFrame, categories: DataFrame, products: DataFrame, run_at, last_id: int | None = None) -> dict[str, DataFrame]:
     """Outcomes, the new categories snapshot ('' descriptions stored as NULL) and the rejects."""
     ts = _ts(run_at)
-    j = _decided_categories(catalog_requests, categories, products)
-    desc = F.nullif(F.trim(_field("description")), F.lit(""))
-    snap = _snapshot(
-        categories, j, "category_id",
-        updated={"category_name": F.col("name"), "description": F.nullif(F.trim(_field("description")), F.lit("")),
-                 "updated_at": ts},
-        created={"category_id": F.col("record_id"), "category_name": F.col("name"), "description": desc,
-                 "created_at": ts, "updated_at": ts},
-    )
+    j = _decided_categories(catalog_requests, categories, products, last_id)
+    fields = {"category_name": F.col("name"), "description": F.nullif(F.trim(_field("description")), F.lit("")), "updated_at": ts}
+    snap = _snapshot(categories, j, "category_id", fields, {"created_at": ts})
     return {"outcomes": _category_outcomes(j), "categories": snap, "category_rejects": _rejects(j)}
 
 
@@ -265,20 +248,11 @@ def _rejects(j: DataFrame) -> DataFrame:
     return j.where(F.col("outcome") == "rejected").select("request_id", "action", "target", "reason")
 
 
-def _decided_suppliers(catalog_requests: DataFrame, suppliers: DataFrame) -> DataFrame:
-    r = _request_rows(catalog_requests, "supplier").withColumn("name", F.trim(_field("name")))
-    pre = F.when(F.col("name").isNull() | (F.col("name") == ""), F.lit("missing_name"))
-    reqs = r.select(
-        F.lit("req").alias("kind"), F.col("received_at").alias("ts"), F.col("request_id").alias("rid"), "action",
-        "target", name_key("name").alias("nkey"), F.lit(None).cast("string").alias("bkey"),
-        F.lit(None).cast("bigint").alias("usage"), pre.alias("pre"),
-    )
-    rows = suppliers.select(
-        F.lit("row").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("bigint").alias("rid"),
-        F.lit(None).cast("string").alias("action"), F.col("supplier_id").alias("target"), name_key("name").alias("nkey"),
-        F.lit(None).cast("string").alias("bkey"), F.lit(0).cast("bigint").alias("usage"), F.lit(None).cast("string").alias("pre"),
-    )
-    return _decide(r, reqs, rows, max_id(suppliers, "supplier_id"))
+def _decided_suppliers(catalog_requests: DataFrame, suppliers: DataFrame, last_id: int | None = None) -> DataFrame:
+    r = _request_rows(catalog_requests, "supplier", max_id(suppliers if last_id is None else last_id, "supplier_id")).withColumn("name", F.trim(_field("name")))
+    faults = F.when((F.col("action") != "delete") & (F.coalesce("name", F.lit("")) == ""), "missing_name")
+    rows = suppliers.select(F.col("supplier_id").alias("id"), name_key("name").alias("nkey"), F.lit(None).cast("string").alias("bkey"))
+    return _decide(r, rows, faults, name_key("name"))
 
 
 SUPPLIER_FIELDS = ("phone", "email", "gstin", "address")
@@ -289,28 +263,33 @@ def _optional(field: str) -> F.Column:
     return F.when(v != "", v)
 
 
+def _known_id() -> F.Column:
+    """The target's id, or that of an accepted create."""
+    return F.when((F.col("action") != "create") | (F.col("outcome") == "applied"), F.col("record_id"))
+
+
 def _supplier_outcomes(j: DataFrame) -> DataFrame:
     kept = (F.col("outcome") == "applied") & (F.col("action") != "delete")
     return j.select(
-        "request_id", "outcome", "reason", F.col("record_id").alias("supplier_id"),
+        "request_id", "outcome", "reason", _known_id().alias("supplier_id"),
         F.when(kept, F.col("name")).alias("name"), *[F.when(kept, _optional(f)).alias(f) for f in SUPPLIER_FIELDS],
     )
 
 
 def apply_supplier_requests(catalog_requests: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """One row per supplier request; optional fields '' become NULL; no delete guard."""
+    """One row per supplier request; optional fields '' become NULL; no delete guard.
+
+    Reasons, first failing: missing_name, not_found, duplicate_name.
+    """
     return _supplier_outcomes(_decided_suppliers(catalog_requests, suppliers))
 
 
-def supplier_changes(catalog_requests: DataFrame, suppliers: DataFrame, run_at) -> dict[str, DataFrame]:
+def supplier_changes(catalog_requests: DataFrame, suppliers: DataFrame, run_at, last_id: int | None = None) -> dict[str, DataFrame]:
     """Outcomes, the new suppliers snapshot (updates keep created_at) and the rejects."""
     ts = _ts(run_at)
-    j = _decided_suppliers(catalog_requests, suppliers)
+    j = _decided_suppliers(catalog_requests, suppliers, last_id)
     fields = {"name": F.col("name"), **{f: _optional(f) for f in SUPPLIER_FIELDS}}
-    snap = _snapshot(
-        suppliers, j, "supplier_id", updated=fields,
-        created={"supplier_id": F.col("record_id"), **fields, "created_at": ts},
-    )
+    snap = _snapshot(suppliers, j, "supplier_id", fields, {"created_at": ts})
     return {"outcomes": _supplier_outcomes(j), "suppliers": snap, "supplier_rejects": _rejects(j)}
 
 
@@ -371,33 +350,23 @@ def _product_errors() -> F.Column:
     return F.array_compact(F.array(*[F.when(c, F.lit(m)) for c, m in checks]))
 
 
-def _decided_products(catalog_requests: DataFrame, products: DataFrame) -> DataFrame:
-    r = _request_rows(catalog_requests, "product").withColumn("name", _field("product_name")).withColumn(
+def _decided_products(catalog_requests: DataFrame, products: DataFrame, last_id: int | None = None) -> DataFrame:
+    r = _request_rows(catalog_requests, "product", max_id(products if last_id is None else last_id, "product_id")).withColumn("name", _field("product_name")).withColumn(
         "errors", _product_errors()
     )
-    bc = F.when(_field("barcode") != "", _field("barcode"))
-    pre = (
-        F.when((F.col("action") == "create") & (F.size("errors") > 0), F.lit("invalid_fields"))
-        .when(F.col("name").isNull() | (F.trim("name") == ""), F.lit("missing_name"))
-    )
-    reqs = r.select(
-        F.lit("req").alias("kind"), F.col("received_at").alias("ts"), F.col("request_id").alias("rid"), "action",
-        "target", name_key("name").alias("nkey"), bc.alias("bkey"), F.lit(None).cast("bigint").alias("usage"),
-        pre.alias("pre"),
-    )
-    rows = products.select(
-        F.lit("row").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("bigint").alias("rid"),
-        F.lit(None).cast("string").alias("action"), F.col("product_id").alias("target"),
-        name_key("product_name").alias("nkey"), F.when(F.col("barcode") != "", F.col("barcode")).alias("bkey"),
-        F.lit(0).cast("bigint").alias("usage"), F.lit(None).cast("string").alias("pre"),
+    barcode = F.nullif(_field("barcode"), F.lit(""))
+    faults = (
+        F.when((F.col("action") == "create") & (F.size("errors") > 0), "invalid_fields")
+        .when((F.col("action") != "delete") & (F.coalesce(F.trim("name"), F.lit("")) == ""), "missing_name")
     )
-    return _decide(r, reqs, rows, max_id(products, "product_id"))
+    rows = products.select(F.col("product_id").alias("id"), name_key("product_name").alias("nkey"), F.nullif("barcode", F.lit("")).alias("bkey"))
+    return _decide(r, rows, faults, name_key("name"), barcode)
 
 
 def _product_outcomes(j: DataFrame) -> DataFrame:
     kept = (F.col("outcome") == "applied") & (F.col("action") != "delete")
     return j.select(
-        "request_id", "action", "outcome", "reason", F.col("record_id").alias("product_id"),
+        "request_id", "action", "outcome", "reason", _known_id().alias("product_id"),
         F.when(kept, F.col("name")).alias("product_name"),
         F.when(F.col("reason") == "invalid_fields", F.col("errors")).alias("errors"),
     )
@@ -441,7 +410,7 @@ def _product_fields(ts) -> dict[str, F.Column]:
     }
 
 
-def product_changes(catalog_requests: DataFrame, products: DataFrame, run_at) -> dict[str, DataFrame]:
+def product_changes(catalog_requests: DataFrame, products: DataFrame, run_at, last_id: int | None = None) -> dict[str, DataFrame]:
     """Outcomes, the new products snapshot and the rejects.
 
     Creates without a barcode get an internal one ('101' + year + id); updates
@@ -449,45 +418,23 @@ def product_changes(catalog_requests: DataFrame, products: DataFrame, run_at) ->
     """
     run_at = run_at or _dt.datetime.now().replace(microsecond=0)
     ts = _ts(run_at)
-    j = _decided_products(catalog_requests, products)
-    fields = _product_fields(ts)
-    barcode = F.nullif(_field("barcode"), F.lit(""))
-    updated = {**fields, "barcode": barcode}
-    deleted = _applied(j, "delete").select(F.col("record_id").alias("product_id"))
-    upd = _latest_updates(j, ["body", "name"]).select(
-        F.col("record_id").alias("product_id"), *[e.alias(f"_u_{c}") for c, e in updated.items()]
-    )
-    kept = products.join(deleted, "product_id", "left_anti").join(upd, "product_id", "left")
-    is_upd = F.col("_u_product_name").isNotNull()
-    cols = []
-    for c in products.columns:
-        if c == "barcode":
-            cols.append(F.when(is_upd, F.coalesce(F.col("_u_barcode"), F.col("barcode"))).otherwise(F.col("barcode")).alias(c))
-        elif c in updated:
-            cols.append(F.when(is_upd, F.col(f"_u_{c}")).otherwise(F.col(c)).cast(products.schema[c].dataType).alias(c))
-        else:
-            cols.append(F.col(c))
-    snap = kept.select(*cols)
-    created = {
-        **fields,
-        "product_id": F.col("record_id"),
-        "barcode": F.coalesce(barcode, internal_barcode(F.col("record_id"), F.lit(run_at.year))),
-        "created_at": ts,
-    }
-    new = _applied(j, "create").select(*[created[c].cast(products.schema[c].dataType).alias(c) for c in products.columns])
-    return {"outcomes": _product_outcomes(j), "products": snap.unionByName(new), "product_rejects": _rejects(j)}
+    j = _decided_products(catalog_requests, products, last_id)
+    fields = _product_fields(ts) | {"barcode": F.nullif(_field("barcode"), F.lit(""))}
+    created = {"created_at": ts, "barcode": internal_barcode(F.col("_id"), F.lit(run_at.year))}
+    snap = _snapshot(products, j, "product_id", fields, created, kept_unless_given=("barcode",))
+    return {"outcomes": _product_outcomes(j), "products": snap, "product_rejects": _rejects(j)}
 
 
-def _publish_changes(spark: SparkSession, root: str, parts: dict[str, DataFrame]) -> DataFrame:
-    publish_all(parts, root, next_version(spark, root))
+def _publish_changes(spark: SparkSession, root: str, parts: dict[str, DataFrame], table: str, key: str) -> DataFrame:
+    publish_all(parts, root, writer=table, whole=(table,), ids={table: key})
     return read_published(spark, root, "outcomes").drop("v")
 
 
-def _inputs(spark: SparkSession, tables_dir: str, root: str, table: str):
-    """Requests not yet decided in ``root`` and the newest published snapshot of ``table``."""
-    reqs = undecided(spark, read_table(spark, tables_dir, "catalog_requests"), root, "request_id")
-    current = latest_snapshot(spark, read_table(spark, tables_dir, table), root, table)
-    return reqs, current
+def _inputs(spark: SparkSession, tables_dir: str, root: str, table: str, key: str):
+    """Requests not yet decided in ``root``, the newest snapshot of ``table``, and the highest id it ever held."""
+    state = posted_state(spark, tables_dir, root)
+    reqs = state.undecided(spark, read_table(spark, tables_dir, "catalog_requests"), "request_id", "outcomes")
+    return reqs, read_table(spark, state, table), highest_id(spark, state, table, key)
 
 
 def apply_category_requests_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, run_at=None):
@@ -497,20 +444,20 @@ def apply_category_requests_job(spark: SparkSession, tables_dir: str, publish_ro
     published snapshot is the starting state.
     """
     root = publish_root or job_folder(spark, "apply_category_requests")
-    reqs, cats = _inputs(spark, tables_dir, root, "categories")
+    reqs, cats, last = _inputs(spark, tables_dir, root, "categories", "category_id")
     products = read_table(spark, tables_dir, "products")
-    return _publish_changes(spark, root, category_changes(reqs, cats, products, run_at))
+    return _publish_changes(spark, root, category_changes(reqs, cats, products, run_at, last), "categories", "category_id")
 
 
 def apply_supplier_requests_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, run_at=None):
     """Apply supplier requests, publish outcomes, the new snapshot and rejects; return the outcomes."""
     root = publish_root or job_folder(spark, "apply_supplier_requests")
-    reqs, sups = _inputs(spark, tables_dir, root, "suppliers")
-    return _publish_changes(spark, root, supplier_changes(reqs, sups, run_at))
+    reqs, sups, last = _inputs(spark, tables_dir, root, "suppliers", "supplier_id")
+    return _publish_changes(spark, root, supplier_changes(reqs, sups, run_at, last), "suppliers", "supplier_id")
 
 
 def apply_product_requests_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, run_at=None):
     """Apply product requests, publish outcomes, the new snapshot and rejects; return the outcomes."""
     root = publish_root or job_folder(spark, "apply_product_requests")
-    reqs, prods = _inputs(spark, tables_dir, root, "products")
-    return _publish_changes(spark, root, product_changes(reqs, prods, run_at))
+    reqs, prods, last = _inputs(spark, tables_dir, root, "products", "product_id")
+    return _publish_changes(spark, root, product_changes(reqs, prods, run_at, last), "products", "product_id")

@@ -27,13 +27,8 @@ PURCHASE_DOC_JSON = (
     "_corrupt_record string"
 )
 
-PRODUCT_DOC_JSON = (
-    "request_id bigint, received_at timestamp_ntz, action string, target_id string, product_name string, "
-    "unit string, category_id string, sku string, barcode string, base_unit string, unit_per_pack string, "
-    "hsn_code string, tax_percent string, purchase_price string, selling_price string, min_stock_alert string, "
-    "is_batch_tracked string, batch_mandatory string, default_batch_allocation string, schedule_category string, "
-    "salt_composition array<struct<salt:string, strength:string>>, manufacturer string, _corrupt_record string"
-)
+# What surrounds a product; its own fields stay as they were sent.
+PRODUCT_DOC_JSON = "request_id bigint, received_at timestamp_ntz, action string, target_id string, _corrupt_record string"
 
 STORE_FORM_JSON = (
     "request_id bigint, received_at timestamp_ntz, body map<string,string>, "
@@ -41,28 +36,28 @@ STORE_FORM_JSON = (
 )
 
 
+def parsed_lines(lines: DataFrame, schema: str) -> DataFrame:
+    """Documents from lines of JSON text (column ``value``), beside the caller's columns; blank lines are left out.
+
+    Works on streams too.  A line that is no whole document has its text in ``_corrupt_record``.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "timestampNTZFormat": "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]"}
+    found = lines.where(F.trim("value") != "").withColumn("_doc", F.from_json("value", schema, options))
+    return found.select(*lines.columns, "_doc.*")
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("timestampNTZFormat", "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]")
-        .json(path)
-    )
+    return parsed_lines(spark.read.text(path), schema)
 
 
 def corrupt_lines(df: DataFrame) -> DataFrame:
-    """Rows of lines that could not be read as documents (the raw text is in ``_corrupt_record``).
-
-    Spark refuses a query over raw JSON whose only column is the corrupt-record
-    column, so all columns are kept.
-    """
+    """Rows of lines that could not be read as documents (the raw text is in ``_corrupt_record``)."""
     return df.where(F.col(CORRUPT).isNotNull())
 
 
 def read_sale_docs(spark: SparkSession, path: str) -> DataFrame:
     """Sale documents in the ``sale_docs`` layout, plus ``_corrupt_record``."""
-    return _read(spark, path, SALE_DOC_JSON)
+    return _read(spark, path, SALE_DOC_JSON).drop("value")
 
 
 def read_purchase_docs(spark: SparkSession, path: str) -> DataFrame:
@@ -84,13 +79,10 @@ def read_purchase_docs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_product_docs(spark: SparkSession, path: str) -> DataFrame:
-    """Product create/update/delete documents as ``catalog_requests`` rows (body re-encoded as JSON)."""
-    d = _read(spark, path, PRODUCT_DOC_JSON)
-    fields = [c for c in d.columns if c not in ("request_id", "received_at", "action", "target_id", CORRUPT)]
-    body = F.to_json(F.struct(*[F.col(c) for c in fields]))
-    return d.select(
+    """Product create/update/delete documents as ``catalog_requests`` rows, whose body is the document as sent."""
+    return _read(spark, path, PRODUCT_DOC_JSON).select(
         "request_id", "received_at", F.lit("product").alias("entity"), "action", "target_id",
-        F.when(F.col("action") != "delete", body).alias("body"),
+        F.when(F.col("action") != "delete", F.col("value")).alias("body"),
         F.lit(None).cast("array<struct<fieldname:string,filename:string>>").alias("files"), CORRUPT,
     )
 

@@ -156,7 +156,13 @@ def test_purchase_rules_in_order(spark, sf0001):
         (8, t, sup, "B8", "2024-12-01", None, None, item(expiry_date="2024-12-31")),
         (9, t, sup, "DUP", "2024-12-01", None, None, good),
         (10, t + dt.timedelta(seconds=1), sup, " DUP ", "2024-12-01", None, None, good),
-        (11, t, sup, "B11", "x", None, None, item(expiry_date="")),
+        (11, t, sup, "B11", "2024-12-01", None, None, item(expiry_date="")),
+        (12, t, sup, "B12", "x", None, None, item(product_id=99999999)),
+        (13, t, sup, "B13", " 2024-12-01", None, None, good),
+        (14, t, sup, "B14", "2024-12-01", None, None, item(expiry_date=" ")),
+        (15, t, sup, "B15", "2024-12-01", None, None, item(expiry_date="2020-01-01") + item(product_id=99999999)),
+        (16, t, sup, " DUP", None, None, None, good),
+        (17, t - dt.timedelta(days=1), sup, "DUP", None, None, None, good),
     ]
     pd_ = spark.createDataFrame(docs + [docs[0]], read_table_schema("purchase_docs"))
     t_ = {n: read_table(spark, sf0001, n) for n in ("suppliers", "products", "purchase_headers", "purchase_items", "stock_batches")}
@@ -169,7 +175,9 @@ def test_purchase_rules_in_order(spark, sf0001):
         1: ("rejected", "missing_supplier"), 2: ("rejected", "missing_invoice_number"), 3: ("rejected", "no_items"),
         4: ("rejected", "bad_line"), 5: ("rejected", "bad_line"), 6: ("rejected", "unknown_supplier"),
         7: ("rejected", "unknown_product"), 8: ("rejected", "expired"), 9: ("posted", None),
-        10: ("rejected", "duplicate_invoice"), 11: ("posted", None),
+        10: ("rejected", "duplicate_invoice"), 11: ("posted", None), 12: ("rejected", "bad_invoice_date"),
+        13: ("rejected", "bad_invoice_date"), 14: ("rejected", "bad_line"), 15: ("rejected", "expired"),
+        16: ("rejected", "duplicate_invoice"), 17: ("rejected", "bad_invoice_date"),
     }
     posted = {r.doc_id: r for r in res["outcomes"].where("status = 'posted'").collect()}
     assert posted[9].subtotal == 25.0 and posted[9].gst_total == 3.0 and posted[9].total_amount == 28.0
@@ -204,10 +212,10 @@ def test_category_requests_replay_in_order(spark):
     assert got == {
         1: ("rejected", "duplicate_name", None, None),
         2: ("applied", None, 2, "Flu"),
-        3: ("applied", None, 3, "cold"),
+        3: ("applied", None, 4, "cold"),
         4: ("rejected", "in_use", 1, None),
-        5: ("applied", None, 2, None),
-        6: ("rejected", "not_found", 77, None),
+        5: ("rejected", "invalid_id", None, None),
+        6: ("rejected", "not_found", None, None),
         7: ("rejected", "missing_name", None, None),
     }
 
@@ -255,7 +263,8 @@ def test_posted_purchases_come_back_with_their_lines_in_document_order(spark, sf
     assert echo and len({e.purchase_id for e in echo}) == len(echo)
     for e in echo:
         sent = docs[e.doc_id]
-        assert (e.supplier_id, e.purchase_type) == (sent.supplier_id, (sent.purchase_type or "").strip() or "Cash")
+        assert (e.supplier_id, e.invoice_number, e.purchase_type) == (sent.supplier_id, sent.invoice_number, sent.purchase_type or "Cash")
+        assert e.invoice_date.isoformat() == sent.invoice_date
         assert [(i.product_id, i.free_qty) for i in e["items"]] == [(i.product_id, i.free_qty or 0) for i in sent["items"]]
         assert all(i.product_name and i.mrp != 0 for i in e["items"])
 
@@ -361,11 +370,10 @@ def replay_purchase_outcomes(tables, as_of):
     }
 
     def real_date(text):
-        t = text.strip(" ")
-        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", t):
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", text or ""):
             return None
         try:
-            return dt.date.fromisoformat(t)
+            return dt.date.fromisoformat(text)
         except ValueError:
             return None
 
@@ -373,7 +381,7 @@ def replay_purchase_outcomes(tables, as_of):
     for row in docs:
         first.setdefault(row[0], row)
     out = {}
-    for doc_id, _, sup, inv, _, _, _, items in sorted(first.values(), key=lambda r: (r[1], r[0])):
+    for doc_id, _, sup, inv, day, _, _, items in sorted(first.values(), key=lambda r: (r[1], r[0])):
         inv_t = (inv or "").strip(" ")
         reason = None
         if sup is None:
@@ -385,7 +393,7 @@ def replay_purchase_outcomes(tables, as_of):
         elif any(
             it["product_id"] is None or it["qty"] is None or it["qty"] <= 0 or it["purchase_rate"] is None
             or it["purchase_rate"] <= 0
-            or (it["expiry_date"] is not None and it["expiry_date"].strip(" ") != "" and real_date(it["expiry_date"]) is None)
+            or (it["expiry_date"] is not None and it["expiry_date"] != "" and real_date(it["expiry_date"]) is None)
             for it in items
         ):
             reason = "bad_line"
@@ -393,10 +401,11 @@ def replay_purchase_outcomes(tables, as_of):
             reason = "unknown_supplier"
         elif (sup, inv_t) in taken:
             reason = "duplicate_invoice"
-        elif any(it["product_id"] not in products for it in items):
-            reason = "unknown_product"
-        elif any(it["expiry_date"] and real_date(it["expiry_date"]) and real_date(it["expiry_date"]) <= as_of for it in items):
-            reason = "expired"
+        elif real_date(day) is None:
+            reason = "bad_invoice_date"
+        else:
+            faults = ("unknown_product" if it["product_id"] not in products else "expired" if it["expiry_date"] and real_date(it["expiry_date"]) <= as_of else None for it in items)
+            reason = next(filter(None, faults), None)
         if reason:
             out[doc_id] = ("rejected", reason, None, None, None, None)
             continue

@@ -1,5 +1,6 @@
-"""Change requests: the per-component replay equals one sequential pass over all requests."""
+"""Change requests: the per-component replay equals one sequential pass over all requests, created records included."""
 
+import datetime as dt
 import json
 import re
 
@@ -7,6 +8,7 @@ import duckdb
 import pytest
 
 from stockwise.plans import requests
+from stockwise.sources.schemas import SCHEMAS
 from stockwise.sources.tables import read_table
 
 
@@ -27,7 +29,17 @@ def _nk(s):
     return s.strip(" ").lower() if s is not None else None
 
 
+def _whole(s):
+    """The number that a path id stands for: None if it is none, -1 if no stored id can equal it."""
+    try:
+        n = float(s)
+    except (TypeError, ValueError):
+        return None
+    return int(n) if n == int(n) and abs(n) < 1 << 53 else -1
+
+
 def sequential(rows, existing, entity, name_field, usage):
+    """One request after another; every create takes the next id, also if it is rejected."""
     ids = {i: n for i, n in existing}
     next_id = max(ids) if ids else 0
     out = {}
@@ -35,40 +47,27 @@ def sequential(rows, existing, entity, name_field, usage):
         name = _field(body, name_field)
         name = name.strip(" ") if name is not None else None
         key = _nk(name)
-        tgt = _lead(target)
-        holders = lambda k, me: {i for i, n in ids.items() if n == k and i != me}
+        tgt = _whole(target) if entity == "category" else _lead(target)
         reason = None
         if action == "create":
-            if not name:
-                reason = "missing_name"
-            elif holders(key, None):
-                reason = "duplicate_name"
-            else:
-                next_id += 1
-                ids[("new", rid)] = key
-                out[rid] = ("applied", None, None, name)
-                continue
-        elif action == "update":
-            if tgt not in ids or isinstance(tgt, tuple):
-                reason = "not_found"
-            elif not name:
-                reason = "missing_name"
-            elif holders(key, tgt):
-                reason = "duplicate_name"
-            else:
-                ids[tgt] = key
-                out[rid] = ("applied", None, tgt, name)
-                continue
+            next_id += 1
+            tgt = next_id
+        if action != "create" and entity == "category" and tgt is None:
+            reason = "invalid_id"
+        elif action != "delete" and not name:
+            reason = "missing_name"
+        elif action != "create" and tgt not in ids:
+            reason = "not_found"
+        elif action != "delete" and any(n == key and i != tgt for i, n in ids.items()):
+            reason = "duplicate_name"
+        elif action == "delete" and usage.get(tgt, 0) > 0:
+            reason = "in_use"
         elif action == "delete":
-            if tgt not in ids:
-                reason = "not_found"
-            elif usage.get(tgt, 0) > 0:
-                reason = "in_use"
-            else:
-                del ids[tgt]
-                out[rid] = ("applied", None, tgt, None)
-                continue
-        out[rid] = ("rejected", reason, None if action == "create" else tgt, None)
+            del ids[tgt]
+        else:
+            ids[tgt] = key
+        hidden = reason and (action == "create" or (entity == "category" and reason in ("invalid_id", "not_found")))
+        out[rid] = ("rejected" if reason else "applied", reason, None if hidden else tgt, None if reason or action == "delete" else name)
     return out
 
 
@@ -86,15 +85,7 @@ def test_category_requests_equal_sequential_pass(spark, data_root, folder):
     got = {}
     for r in requests.apply_category_requests(*[read_table(spark, tables, n) for n in ("catalog_requests", "categories", "products")]).collect():
         got[r.request_id] = (r.outcome, r.reason, r.category_id, r.category_name)
-    creates = {rid for rid, a, _, _ in rows if a == "create"}
-    for rid in creates:  # new ids are checked separately: distinct and above every stored id
-        if got[rid][0] == "applied":
-            got[rid] = got[rid][:2] + (None,) + got[rid][3:]
     assert got == want
-    new_ids = [r.category_id for r in requests.apply_category_requests(
-        *[read_table(spark, tables, n) for n in ("catalog_requests", "categories", "products")]
-    ).where("outcome = 'applied' AND category_name IS NOT NULL").collect() if r.request_id in creates]
-    assert len(set(new_ids)) == len(new_ids) and all(i > max(i for i, _ in existing) for i in new_ids)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -109,7 +100,7 @@ def test_supplier_requests_equal_sequential_pass(spark, data_root, folder):
     want = sequential(rows, existing, "supplier", "name", {})
     got = {}
     for r in requests.apply_supplier_requests(read_table(spark, tables, "catalog_requests"), read_table(spark, tables, "suppliers")).collect():
-        got[r.request_id] = (r.outcome, r.reason, None if r.request_id in {x[0] for x in rows if x[1] == "create"} else r.supplier_id, r.name)
+        got[r.request_id] = (r.outcome, r.reason, r.supplier_id, r.name)
     assert got == want
 
 
@@ -149,3 +140,32 @@ def test_every_product_field_rule_rejects_with_its_message(spark, sf0001):
     assert len(stored) == sum(m is None for m in wanted)
     packed = stored[f"Rule case {len(cases) - 3}"]
     assert (packed.unit_per_pack, packed.is_batch_tracked, json.loads(packed.salt_composition)) == (10, 0, [salt])
+
+
+def test_records_created_in_the_same_run_can_be_changed_and_deleted(spark, sf0001):
+    """Made-up requests: of every entity, one new record is renamed and another deleted; a rejected create has no id."""
+    day = dt.datetime(2024, 12, 30)
+    kinds = {
+        "category": ("category_name", {}, "categories", "category_id"), "supplier": ("name", {}, "suppliers", "supplier_id"),
+        "product": ("product_name", {"unit": "strip"}, "products", "product_id"),
+    }
+    for entity, (field, extra, table, key) in kinds.items():
+        stored = read_table(spark, sf0001, table)
+        last = stored.agg({key: "max"}).first()[0]
+        body = lambda name: json.dumps({field: name} | extra)
+        steps = [
+            ("create", None, body("Brand new one")), ("create", None, body(" brand NEW one")), ("create", None, body("Second new one")),
+            ("update", str(last + 1), body("Renamed at once")), ("delete", str(last + 3), None), ("update", str(last + 3), body("Too late")),
+            ("update", str(last + 2), body("Never made")), ("create", None, body("brand new one")), ("delete", str(last + 9), None),
+        ]
+        frame = spark.createDataFrame(
+            [(i, day + dt.timedelta(seconds=i), entity, *s, None) for i, s in enumerate(steps)], SCHEMAS["catalog_requests"]
+        )
+        others = [read_table(spark, sf0001, "products")] if entity == "category" else []
+        parts = {"category": requests.category_changes, "supplier": requests.supplier_changes, "product": requests.product_changes}[entity](frame, stored, *others, None)
+        got = [(r.outcome, r.reason) for r in parts["outcomes"].orderBy("request_id").collect()]
+        applied, missing = ("applied", None), ("rejected", "not_found")
+        assert got == [applied, ("rejected", "duplicate_name"), applied, applied, applied, missing, missing, applied, missing]
+        added = {r[key]: r[field if entity != "supplier" else "name"] for r in parts[table].where(f"{key} > {last}").collect()}
+        assert added == {last + 1: "Renamed at once", last + 4: "brand new one"}
+        assert parts[table].count() == stored.count() + 2

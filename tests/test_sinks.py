@@ -1,4 +1,4 @@
-"""Versioned publish: only committed versions are visible; re-publishing a version replaces it."""
+"""Publishing: only commits are visible, writers share one sequence, and small parts are merged."""
 
 import os
 import tempfile
@@ -6,16 +6,22 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from stockwise.sources import sinks
+from stockwise.sources.commits import CommitConflict, Record, read_record, write_record
 from stockwise.sources.sinks import latest_version, publish_all, read_published
 
 
+def ids(spark, *values):
+    return spark.createDataFrame([(v,) for v in values], "id bigint")
+
+
 def test_uncommitted_version_is_invisible(spark):
     root = tempfile.mkdtemp(prefix="run-")
     a = spark.createDataFrame([(1, "x")], "id bigint, v2 string")
     b = spark.createDataFrame([(2, "y")], "id bigint, v2 string")
     publish_all({"t": a, "u": b}, root, 0)
     # A run that wrote its table but died before its commit marker.
-    spark.createDataFrame([(9, "z")], "id bigint, v2 string").write.parquet(os.path.join(root, "t", "v=1"))
+    spark.createDataFrame([(9, "z")], "id bigint, v2 string").write.parquet(os.path.join(root, "t", "part=1"))
     assert sorted(r.id for r in read_published(spark, root, "t").collect()) == [1]
     assert latest_version(spark, root) == 0
     assert read_published(spark, root, "missing") is None
@@ -33,8 +39,62 @@ def test_replay_that_dies_half_way_leaves_the_commit_as_it_was(spark):
 
 def test_republishing_a_version_replaces_it(spark):
     root = tempfile.mkdtemp(prefix="run-")
-    publish_all({"t": spark.createDataFrame([(1,), (2,)], "id bigint")}, root, 0)
-    publish_all({"t": spark.createDataFrame([(3,)], "id bigint")}, root, 1)
-    publish_all({"t": spark.createDataFrame([(4,)], "id bigint")}, root, 1)
-    assert sorted((r.id, r.v) for r in read_published(spark, root, "t").collect()) == [(1, 0), (2, 0), (4, 1)]
-    assert latest_version(spark, root) == 1
+    publish_all({"t": ids(spark, 1, 2)}, root, 0, ids={"t": "id"})
+    publish_all({"t": ids(spark, 3)}, root, 1, ids={"t": "id"})
+    publish_all({"t": ids(spark, 5)}, root, 0, writer="other")
+    assert read_record(spark, root).highest == {"t.id": 3}
+    publish_all({"t": ids(spark, 4)}, root, 1, ids={"t": "id"})
+    assert sorted((r.id, r.v) for r in read_published(spark, root, "t").collect()) == [(1, 0), (2, 0), (4, 1), (5, 2)]
+    assert latest_version(spark, root) == 3
+    assert sorted(r.id for r in read_published(spark, root, "t", read_record(spark, root, 1)).collect()) == [1, 2, 3]
+
+
+def test_writers_with_equal_versions_do_not_hide_each_other(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    publish_all({"t": ids(spark, 1)}, root, 0, writer="sales")
+    publish_all({"t": ids(spark, 2)}, root, 0, writer="purchases")
+    assert sorted(r.id for r in read_published(spark, root, "t").collect()) == [1, 2]
+
+
+def test_a_record_number_is_given_out_once(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    write_record(spark, root, Record(0))
+    with pytest.raises(CommitConflict):
+        write_record(spark, root, Record(0, highest={"t.id": 7}))
+    assert read_record(spark, root).highest == {}
+
+
+def test_runs_that_commit_at_the_same_time(spark, monkeypatch):
+    """Another writer's commit in between is kept; one of the same writer stops the later run."""
+    root = tempfile.mkdtemp(prefix="run-")
+    original = sinks.write_record
+
+    def race(writer):
+        def write(*args):
+            monkeypatch.setattr(sinks, "write_record", original)
+            publish_all({"t": ids(spark, 100)}, root, writer=writer)
+            original(*args)
+        return write
+
+    monkeypatch.setattr(sinks, "write_record", race("purchases"))
+    publish_all({"t": ids(spark, 1)}, root, writer="sales")
+    assert sorted(r.id for r in read_published(spark, root, "t").collect()) == [1, 100]
+    monkeypatch.setattr(sinks, "write_record", race("sales"))
+    with pytest.raises(CommitConflict):
+        publish_all({"t": ids(spark, 2)}, root, writer="sales")
+
+
+def test_many_small_versions_leave_few_parts(spark, monkeypatch):
+    """Two writers publish by turns: what a reader opens stays level, every row counts and the newest per key wins."""
+    monkeypatch.setattr(sinks, "MERGE_AT", 3)
+    root = tempfile.mkdtemp(prefix="run-")
+    opened = []
+    for i in range(30):
+        row = spark.createDataFrame([(i % 4, i)], "id bigint, n int").coalesce(1)
+        publish_all({"log": row, "state": row}, root, i, writer="ab"[i % 5 == 0], keyed={"state": "id"})
+        opened.append(max(len(t.parts) for t in read_record(spark, root).tables.values()))
+    assert max(opened[15:]) <= max(opened[:15]) + 2
+    assert sorted(r.n for r in read_published(spark, root, "log").collect()) == list(range(30))
+    assert {r.id: r.n for r in read_published(spark, root, "state").collect()} == {0: 28, 1: 29, 2: 26, 3: 27}
+    older = read_published(spark, root, "state", read_record(spark, root, 9))
+    assert {r.id: r.n for r in older.collect()} == {0: 8, 1: 9, 2: 6, 3: 7}

@@ -69,6 +69,7 @@ def test_reruns_add_nothing_twice(spark, data_root):
     import tempfile
 
     from stockwise.plans import requests
+    from stockwise.sources.commits import read_record
     from stockwise.sources.sinks import read_published
 
     tables = f"{data_root}/sf0.001"
@@ -82,9 +83,8 @@ def test_reruns_add_nothing_twice(spark, data_root):
     root = tempfile.mkdtemp(prefix="run-")
     requests.apply_category_requests_job(spark, tables, publish_root=root)
     requests.apply_category_requests_job(spark, tables, publish_root=root)
-    snaps = read_published(spark, root, "categories")
-    newest = snaps.agg({"v": "max"}).first()[0]
-    assert snaps.where(f"v = {newest}").count() == snaps.where("v = 0").count()
+    older, newest = (read_published(spark, root, "categories", read_record(spark, root, n)).drop("v") for n in (0, None))
+    assert sorted(map(tuple, newest.collect()), key=str) == sorted(map(tuple, older.collect()), key=str)
 
 
 def test_added_stores_are_found_beside_the_stored_ones(spark, sf0001):
