@@ -217,16 +217,16 @@ def sale_postings(spark: SparkSession, state: PostedState, sale_docs: DataFrame,
 
 
 def run_sale_posting(
-    spark: SparkSession, tables_dir: str, sale_docs: DataFrame, publish_root: str, version: int | None = None, run_at=None
+    spark: SparkSession, tables_dir: str, sale_docs: DataFrame, publish_root: str, version: int | None = None, run_at=None, also: dict[str, DataFrame] | None = None
 ) -> int:
     """Post ``sale_docs`` against the current state and publish every output in one commit.
 
     Documents already decided by an earlier commit are skipped, so a rerun adds nothing twice; publishing the last
-    ``version`` again redoes it from the state before it.
+    ``version`` again redoes it from the state before it.  ``also`` holds further tables for the same commit.
     """
     state = posted_state(spark, tables_dir, publish_root, writer="sales", version=version)
     out = sale_postings(spark, state, sale_docs, run_at)
-    return publish_all(out, publish_root, version, "sales", keyed={"stock_batches": "batch_id"}, ids=SALE_IDS)
+    return publish_all(out | (also or {}), publish_root, version, "sales", keyed={"stock_batches": "batch_id"}, ids=SALE_IDS)
 
 
 # --------------------------------------------------------------------------- jobs

@@ -19,11 +19,12 @@ _LOG = "_commits"
 
 @dataclass
 class Part:
-    """One folder of a table's files: ``v`` is the newest commit whose rows it holds."""
+    """One folder of a table's files, with its schema: ``v`` is the newest commit whose rows it holds."""
 
     folder: str
     v: int
     writer: str
+    schema: str
     level: int = 0
 
 

@@ -55,14 +55,24 @@ def corrupt_lines(df: DataFrame) -> DataFrame:
     return df.where(F.col(CORRUPT).isNotNull())
 
 
+def sale_docs_from(lines: DataFrame) -> DataFrame:
+    """Sale documents in the ``sale_docs`` layout, plus ``_corrupt_record``, from lines of JSON text (``value``)."""
+    return parsed_lines(lines, SALE_DOC_JSON).drop("value")
+
+
 def read_sale_docs(spark: SparkSession, path: str) -> DataFrame:
-    """Sale documents in the ``sale_docs`` layout, plus ``_corrupt_record``."""
-    return _read(spark, path, SALE_DOC_JSON).drop("value")
+    """Sale documents of JSON files, as ``sale_docs_from`` gives them."""
+    return sale_docs_from(spark.read.text(path))
 
 
 def read_purchase_docs(spark: SparkSession, path: str) -> DataFrame:
-    """Purchase documents in the ``purchase_docs`` layout, plus ``_corrupt_record``."""
-    d = _read(spark, path, PURCHASE_DOC_JSON)
+    """Purchase documents of JSON files, as ``purchase_docs_from`` gives them."""
+    return purchase_docs_from(spark.read.text(path))
+
+
+def purchase_docs_from(lines: DataFrame) -> DataFrame:
+    """Purchase documents in the ``purchase_docs`` layout, plus ``_corrupt_record``, from lines of JSON text (``value``)."""
+    d = parsed_lines(lines, PURCHASE_DOC_JSON)
     items = F.transform(
         "items",
         lambda i: F.struct(
@@ -74,7 +84,7 @@ def read_purchase_docs(spark: SparkSession, path: str) -> DataFrame:
     return d.select(
         "doc_id", "received_at", F.col("supplierId").alias("supplier_id"), F.col("invoiceNumber").alias("invoice_number"),
         F.col("invoiceDate").alias("invoice_date"), F.col("purchaseType").alias("purchase_type"), "notes",
-        items.alias("items"), CORRUPT,
+        items.alias("items"), CORRUPT, *[c for c in lines.columns if c != "value"],
     )
 
 

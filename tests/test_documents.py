@@ -64,8 +64,9 @@ def test_store_forms_from_json(spark):
 
 
 def test_product_docs_from_json(spark):
-    lines = [{"request_id": 1, "received_at": "2024-12-30 10:00:00", "action": "create", "product_name": "Zinc 50mg",
-              "unit": "strip", "tax_percent": "12", "salt_composition": [{"salt": "zinc", "strength": "50mg"}]}]
+    lines = [{"request_id": 1, "received_at": "2024-12-30 10:00:00", "action": "create", "product_name": "Zinc 50mg", "unit": "strip",
+              "tax_percent": 12, "salt_composition": [{"salt": "zinc", "strength": "50mg", "form": "oxide"}]}]
     reqs = documents.read_product_docs(spark, _write(lines))
     body = json.loads(reqs.first().body)
-    assert body["product_name"] == "Zinc 50mg" and body["salt_composition"] == [{"salt": "zinc", "strength": "50mg"}]
+    assert body["product_name"] == "Zinc 50mg" and body["tax_percent"] == 12
+    assert body["salt_composition"] == lines[0]["salt_composition"]

@@ -98,3 +98,10 @@ def test_many_small_versions_leave_few_parts(spark, monkeypatch):
     assert {r.id: r.n for r in read_published(spark, root, "state").collect()} == {0: 28, 1: 29, 2: 26, 3: 27}
     older = read_published(spark, root, "state", read_record(spark, root, 9))
     assert {r.id: r.n for r in older.collect()} == {0: 8, 1: 9, 2: 6, 3: 7}
+
+
+def test_parts_with_numbers_of_other_sizes_are_read_together(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    for i, size in enumerate(("decimal(10,2)", "decimal(22,2)", "decimal(10,2)")):
+        publish_all({"t": spark.range(i, i + 1).select("id", F.lit(i).cast(size).alias("qty"))}, root)
+    assert sorted((r.id, int(r.qty), r.v) for r in read_published(spark, root, "t").collect()) == [(0, 0, 0), (1, 1, 1), (2, 2, 2)]

@@ -6,6 +6,7 @@ import tempfile
 import duckdb
 
 from stockwise.plans import purchase_posting, sales
+from stockwise.sources.sinks import read_published
 from stockwise.streaming import jobs
 
 RUN_AT = dt.datetime(2024, 12, 31, 21, 0)
@@ -110,7 +111,7 @@ def test_low_stock_alert_when_product_enters_low_state(spark):
     )
     final = jobs.run_stream_low_stock_alerts(spark, tables, folder=folder)
     final = {r.product_id: (r.stock, r.reorder_level) for r in final.collect()}
-    alerts = spark.read.parquet(os.path.join(folder, "alerts"))
+    alerts = read_published(spark, folder, "alerts")
     assert first == set()
     assert final == {1: (4.0, 5)}
     assert [r.product_id for r in alerts.collect()] == [1]
@@ -170,3 +171,57 @@ def test_daily_sales_state_survives_restart(spark, sf0001):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g[0] == w[0] and abs(g[1] - w[1]) < 1e-6 and g[2] == w[2]
+
+
+def test_daily_profit_counts_late_lines_and_headers(spark, sf0001):
+    """Lines arrive before and after their headers, in two steps with a stop in between; every day equals its own report."""
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    tables, folder = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    shutil.copy(f"{sf0001}/stock_batches.parquet", f"{tables}/stock_batches.parquet")
+    parts = {}
+    for name, backwards in (("sales_headers", False), ("invoice_items", True)):
+        os.makedirs(f"{tables}/{name}.parquet")
+        rows = pq.read_table(f"{sf0001}/{name}.parquet").sort_by([("created_at", "descending" if backwards else "ascending")])
+        parts[name] = rows.slice(0, rows.num_rows // 2), rows.slice(rows.num_rows // 2)
+    for step in range(2):
+        for name, halves in parts.items():
+            pq.write_table(halves[step], f"{tables}/{name}.parquet/part-{step}.parquet")
+        got = {r.sale_date: (r.sales_amount, r.cost_amount, r.profit) for r in jobs.run_stream_daily_profit(spark, tables, folder).collect()}
+    want = duckdb.sql(f"""
+        SELECT CAST(h.created_at AS DATE), SUM(COALESCE(i.quantity * i.selling_price, 0)), SUM(COALESCE(i.quantity * b.purchase_rate, 0))
+        FROM '{sf0001}/invoice_items.parquet' i JOIN '{sf0001}/sales_headers.parquet' h ON i.invoice_id = h.sale_id
+        JOIN '{sf0001}/stock_batches.parquet' b USING (batch_id, product_id) GROUP BY 1""").fetchall()
+    assert set(got) == {d for d, _, _ in want}
+    for day, amount, cost in want:
+        assert all(abs(x - float(y)) < 1e-6 for x, y in zip(got[day], (amount, cost, amount - cost)))
+
+
+def test_document_files_with_broken_lines(spark, sf0001):
+    """Made-up files: whole and cut-off lines; the stream is stopped in between and nothing is lost or repeated."""
+    import json
+    import os
+
+    folder, docs = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    sale = lambda i, day: json.dumps({"doc_id": i, "received_at": f"{day} 10:00:00", "sale_type": "POS", "customer_name": "A", "payment_mode": "Cash",
+                                      "items": [{"product_id": "1", "batch_id": "999999999", "quantity": "1", "rate": "1", "gst_percent": "0"}]})
+    bill = {"doc_id": 1, "received_at": "2024-12-30 09:00:00", "supplierId": 1, "invoiceNumber": "J-77", "invoiceDate": "2024-12-29",
+            "items": [{"productId": 1, "qty": 4, "purchaseRate": 2.5}]}
+
+    def arrive(kind, day, *lines):
+        os.makedirs(f"{docs}/{kind}/{day}", exist_ok=True)
+        with open(f"{docs}/{kind}/{day}/part-{len(os.listdir(f'{docs}/{kind}/{day}'))}.json", "w") as f:
+            f.write("\n".join(lines) + "\n")
+
+    arrive("sale", "2024-12-30", sale(1, "2024-12-30"), sale(1, "2024-12-30"), sale(2, "2024-12-30")[:70])
+    arrive("purchase", "2024-12-30", json.dumps(bill), json.dumps(bill | {"doc_id": 2, "invoiceNumber": "J-78"})[:9])
+    jobs.post_document_files(spark, sf0001, docs, folder=folder).collect()
+    arrive("sale", "2024-12-31", sale(1, "2024-12-30"), sale(3, "2024-12-31"), '{"doc_id"')
+    for _ in range(2):
+        got = {(r.kind, str(r.file_date)): tuple(r)[2:] for r in jobs.post_document_files(spark, sf0001, docs, folder=folder).collect()}
+        assert got == {("sale", "2024-12-30"): (3, 1, 0, 1), ("sale", "2024-12-31"): (3, 1, 0, 2), ("purchase", "2024-12-30"): (2, 1, 1, 0)}
+    broken = read_published(spark, f"{folder}/published", "sale_lines").where("broken IS NOT NULL").collect()
+    assert {r.broken for r in broken} == {sale(2, "2024-12-30")[:70], '{"doc_id"'} and all(r.file.endswith(".json") for r in broken)
