@@ -3,7 +3,9 @@
 Search follows the store's list screens: the trimmed term is matched anywhere in
 a field ignoring case, with '%' and '_' left active as wildcards.  Pages are
 ``offset``/``limit`` slices of a total order whose last key is the primary key,
-so every page is reproducible.
+so every page is reproducible.  A walk over many pages goes on from the last row
+seen (``after``) in place of a page number: each page then costs as much as the
+first, and rows added meanwhile shift nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from stockwise.functions.params import page_params, parse_leading_int
 from stockwise.functions.text import contains_like, name_key
 from stockwise.operators.ordered import ranked_within
+from stockwise.plans.common import ts_lit
 from stockwise.sources.tables import read_table
 
 SALTS_TYPE = "array<struct<salt:string,strength:string>>"
@@ -64,10 +67,19 @@ def with_stored(df: DataFrame, *first: str) -> DataFrame:
     return df.select(*first, *[c for c in df.columns if c not in first])
 
 
-def _page(df: DataFrame, order, page, limit) -> DataFrame:
-    """One page in ``order``; Spark keeps a top-k per task for early pages and sorts for deep ones."""
+def _newest_first(df: DataFrame, key: str, page, limit, after) -> DataFrame:
+    """One page, newest first: by number, or the rows that follow ``after``, the created_at and id of the last row seen.
+
+    ``after`` may be text like '2024-05-31 10:15:00,17'.  Spark keeps a top-k per task for early pages and for those
+    that follow a row, and sorts for deep page numbers.
+    """
     _, n, off = page_params(page, limit)
-    return df.orderBy(*order).offset(off).limit(n)
+    if after is not None:
+        created, last = after.rsplit(",", 1) if isinstance(after, str) else after
+        then = F.col("created_at")
+        df = df.where((then < ts_lit(created)) | ((then == ts_lit(created)) & (F.col(key) < int(last))))
+        off = 0
+    return df.orderBy(F.desc("created_at"), F.desc(key)).offset(off).limit(n)
 
 
 # --------------------------------------------------------------------------- products
@@ -81,12 +93,12 @@ def _filtered_products(products: DataFrame, search, category_id) -> DataFrame:
     return p
 
 
-def product_list(products: DataFrame, categories: DataFrame, search=None, category_id=None, page=1, limit=50):
+def product_list(products: DataFrame, categories: DataFrame, search=None, category_id=None, page=1, limit=50, after=None):
     """One page of products, newest first, with category names (NULL when the category is missing)."""
     p = _filtered_products(products, search, category_id)
     c = categories.select("category_id", "category_name")
     j = p.join(c, "category_id", "left")
-    out = _page(j, [F.desc("created_at"), F.desc("product_id")], page, limit)
+    out = _newest_first(j, "product_id", page, limit, after)
     return with_stored(out, *PRODUCT_LIST_COLUMNS)
 
 
@@ -189,11 +201,11 @@ def duplicate_barcodes(products: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- categories and suppliers
 
 
-def category_list(categories: DataFrame, search=None, page=1, limit=50) -> DataFrame:
+def category_list(categories: DataFrame, search=None, page=1, limit=50, after=None) -> DataFrame:
     """One page of categories, newest first, with the total over all pages."""
     f = _search_filter(categories, search, ("category_name", "description"))
     total = f.agg(F.count(F.lit(1))).scalar()
-    out = _page(f, [F.desc("created_at"), F.desc("category_id")], page, limit)
+    out = _newest_first(f, "category_id", page, limit, after)
     return out.select("category_id", "category_name", "description", "created_at", total.cast("bigint").alias("total"))
 
 
@@ -206,10 +218,10 @@ def category_detail(categories: DataFrame, ids=None) -> DataFrame:
 SUPPLIER_COLUMNS = ("supplier_id", "name", "phone", "email", "gstin", "address", "created_at")
 
 
-def supplier_list(suppliers: DataFrame, search=None, page=1, limit=50) -> DataFrame:
+def supplier_list(suppliers: DataFrame, search=None, page=1, limit=50, after=None) -> DataFrame:
     f = _search_filter(suppliers, search, ("name", "phone", "email", "gstin"))
     total = f.agg(F.count(F.lit(1))).scalar()
-    out = _page(f, [F.desc("created_at"), F.desc("supplier_id")], page, limit)
+    out = _newest_first(f, "supplier_id", page, limit, after)
     return out.select(*SUPPLIER_COLUMNS, total.cast("bigint").alias("total"))
 
 
@@ -220,9 +232,9 @@ def supplier_detail(suppliers: DataFrame, ids=None) -> DataFrame:
 # --------------------------------------------------------------------------- jobs
 
 
-def product_list_job(spark: SparkSession, tables_dir: str, search=DEFAULT_PRODUCT_SEARCH, category_id=None, page=1, limit=50):
+def product_list_job(spark: SparkSession, tables_dir: str, search=DEFAULT_PRODUCT_SEARCH, category_id=None, page=1, limit=50, after=None):
     return product_list(
-        read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "categories"), search, category_id, page, limit
+        read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "categories"), search, category_id, page, limit, after
     )
 
 
@@ -258,16 +270,16 @@ def duplicate_barcodes_job(spark: SparkSession, tables_dir: str):
     return duplicate_barcodes(read_table(spark, tables_dir, "products"))
 
 
-def category_list_job(spark: SparkSession, tables_dir: str, search=DEFAULT_CATEGORY_SEARCH, page=1, limit=50):
-    return category_list(read_table(spark, tables_dir, "categories"), search, page, limit)
+def category_list_job(spark: SparkSession, tables_dir: str, search=DEFAULT_CATEGORY_SEARCH, page=1, limit=50, after=None):
+    return category_list(read_table(spark, tables_dir, "categories"), search, page, limit, after)
 
 
 def category_detail_job(spark: SparkSession, tables_dir: str, ids=None):
     return category_detail(read_table(spark, tables_dir, "categories"), ids)
 
 
-def supplier_list_job(spark: SparkSession, tables_dir: str, search=DEFAULT_SUPPLIER_SEARCH, page=1, limit=50):
-    return supplier_list(read_table(spark, tables_dir, "suppliers"), search, page, limit)
+def supplier_list_job(spark: SparkSession, tables_dir: str, search=DEFAULT_SUPPLIER_SEARCH, page=1, limit=50, after=None):
+    return supplier_list(read_table(spark, tables_dir, "suppliers"), search, page, limit, after)
 
 
 def supplier_detail_job(spark: SparkSession, tables_dir: str, ids=None):
