@@ -195,3 +195,40 @@ def test_the_longest_fitting_rule_decides(spark):
     assert got["HTTP://WWW.A.com/en/1?q"] == ("www.a.com", "/en/1", "www.a.com/en/", "allow")
     assert got["x://A.com/en/"] == ("a.com", "/en/", "a.com/en/", "block") and got["x://ba.com/en/"][2:] == ("com/", "allow")
     assert got["http://casino.org"] == ("casino.org", "", None, "block") and got[None][:3] == got["nothing"][:3] == ("", "", None)
+
+
+def test_near_equal_lines_equal_brute_force(spark):
+    """All pairs of made-up lines compared: copies, changed words, blank lines with CRLF ends, and a group over one block."""
+    rng = random.Random(11)
+    base = [prose(rng, rng.randrange(1, 14)) for _ in range(60)]
+    lots = prose(rng, 30).split(" ")
+    changed = [" ".join([*lots[:i], "other", *lots[i + 1 :]]) for i in range(30)] + [" ".join([*lots, f"{i}"]) for i in range(280)]
+    near = [line[:-1] + "#" for line in base[:20]]
+    pool = base + near + changed + base[30:50]
+    rng.shuffle(pool)
+    texts = [None, "", "\r\n\t\r\n  \r\n\r", *["\r\n".join([*pool[i : i + 7], "", " "]) for i in range(0, len(pool), 7)]]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+
+    spots = [(i, p, line) for i, t in enumerate(texts) for p, line in enumerate((t or "").split("\n")) if line.strip()]
+    sets = {line: {line[k : k + 4] for k in range(max(len(line) - 3, 1))} for _, _, line in spots}
+    parent = {line: line for line in sets}
+
+    def root(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    names = list(sets)
+    for i, a in enumerate(names):
+        for b in names[:i]:
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                parent[root(a)] = root(b)
+    kept, gone = set(), Counter()
+    for i, p, line in spots:
+        if root(line) in kept:
+            gone[i, p] += 1
+        kept.add(root(line))
+    got = lines.repeated_lines(docs).collect()
+    assert len(got) == len(texts)
+    assert {(r.doc_id, p) for r in got for p in r.removed} == set(gone)
+    assert lines.repeated_lines(docs.limit(0)).count() == 0
