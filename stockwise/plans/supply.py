@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stockwise.functions.money import r2_double, zero_if_null
 from stockwise.plans.analytics import stock_cover_days
 from stockwise.plans.common import DEFAULT_AS_OF, date_lit
-from stockwise.session import materialise
+from stockwise.session import job_folder, materialise
+from stockwise.sources.sinks import publish_all, read_published
 from stockwise.sources.tables import read_table
 
 
@@ -158,12 +159,26 @@ def batch_recall_trace_job(spark: SparkSession, tables_dir: str, batch_nos=None,
     return batch_recall_trace(*_tables(spark, tables_dir, *names), batch_nos, product_ids)
 
 
-def sales_fact_job(spark: SparkSession, tables_dir: str):
-    """Write the table with one folder per month of sale, so that a month can be read or replaced alone, and read it."""
+def publish_sales_fact(spark: SparkSession, tables_dir: str, publish_root: str, months=None) -> int:
+    """Write the sales table, or only the given ``months`` (such as '2024-11,2024-12'), which then replace their old rows.
+
+    Rows lie together by month, so reading one month skips the files of all others.  Lines without a known sale have
+    the month ''.  A month that has lost all its lines keeps its old rows.
+    """
     names = ("invoice_items", "sales_headers", "products", "categories", "stock_batches", "purchase_headers", "suppliers")
-    fact = sales_fact(*_tables(spark, tables_dir, *names))
-    by_month = fact.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
-    return materialise(by_month, "sales-fact", partition_by="sale_month").select(*fact.columns)
+    month = F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit(""))
+    fact = sales_fact(*_tables(spark, tables_dir, *names)).withColumn("sale_month", month)
+    if months is not None:
+        fact = fact.where(F.col("sale_month").isin(months.split(",") if isinstance(months, str) else list(months)))
+    rows = fact.repartitionByRange("sale_month", "invoice_item_id").sortWithinPartitions("sale_month")
+    return publish_all({"sales_fact": rows}, publish_root, writer="sales fact", keyed={"sales_fact": "sale_month"})
+
+
+def sales_fact_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, months=None):
+    """Write the sales table, or replace single months of one that stands in ``publish_root``, and read it."""
+    root = publish_root or job_folder(spark, "sales_fact")
+    publish_sales_fact(spark, tables_dir, root, months)
+    return read_published(spark, root, "sales_fact").drop("sale_month", "v")
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
