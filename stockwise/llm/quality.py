@@ -82,4 +82,5 @@ def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on every document of the corpus, with the counts behind it."""
     docs = read_corpus(spark, tables_dir)
     model = train_quality_model(docs, read_corpus(spark, tables_dir, "labels"))
-    return quality_rules(docs.select("doc_id", "text"), model, keep_text=False)
+    found = quality_rules(docs.select("doc_id", "text"), model, keep_text=False)
+    return found.select("doc_id", *COUNTS, "base_failed", "kept", "quality")
