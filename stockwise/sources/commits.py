@@ -19,23 +19,31 @@ _LOG = "_commits"
 
 @dataclass
 class Part:
-    """One folder of a table's files, with its schema: ``v`` is the newest commit whose rows it holds."""
+    """One folder of a table's files, with its schema: ``v`` is the newest commit whose rows it holds.
+
+    A ``whole`` part is the full table at that moment and takes the place of everything before it.
+    """
 
     folder: str
     v: int
     writer: str
     schema: str
     level: int = 0
+    whole: bool = False
 
 
 @dataclass
 class Table:
-    """How the parts add up: 'rows' (all count), 'keyed' (per ``key`` the newest row) or 'whole' (the newest part)."""
+    """How the parts add up: 'rows' (all count) or 'keyed' (per ``key`` the newest row)."""
 
     kind: str = "rows"
     key: str | None = None
     parts: list[Part] = field(default_factory=list)
 
+    def current(self) -> list[Part]:
+        """The parts that readers need: the newest whole one, if any, and all later ones."""
+        return self.parts[max((i for i, p in enumerate(self.parts) if p.whole), default=0):]
+
 
 @dataclass
 class Record:

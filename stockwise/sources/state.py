@@ -29,7 +29,7 @@ class PostedState:
             return base
         rows = published.select(*base.columns)
         held = self.record.tables[name]
-        if held.kind == "whole":
+        if held.current()[0].whole:
             return rows
         if held.kind == "keyed":
             base = base.join(rows.select(held.key), held.key, "left_anti").select(*base.columns)
