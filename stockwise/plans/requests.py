@@ -9,7 +9,9 @@ counts as applied for later ones while unrelated requests run in parallel.
 Every create has an id reserved before the replay, the current maximum plus its
 rank among the creates, so later requests can change or delete what it made.
 Ids of rejected creates stay unused.  Requests that break a rule of their own
-change nothing for others and take no part in the replay.
+change nothing for others and take no part in the replay; nor do requests for a
+name that is certain to be taken, so a name that very many ask for is settled by
+grouping, not by one long replay.
 """
 
 from __future__ import annotations
@@ -102,13 +104,38 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["rid", "outcome", "reason"])
 
 
+def surely_taken(requests: DataFrame, existing: DataFrame) -> DataFrame:
+    """``rid`` of requests that must fail because another record holds their name, whatever else happens in this run.
+
+    A stored record that no request changes or deletes keeps its name.  Creates for that name fail, and so do updates of
+    stored records that stay.  A name that is only asked for by creates, and whose holders nobody changes, is taken from
+    the first create without a barcode on: that one fails only if the name was taken already.
+    """
+    named = F.coalesce("nkey", F.lit("")) != ""
+    changes = requests.where(F.col("action") != "create")
+    changed = changes.select("target").distinct().withColumn("changed", F.lit(True))
+    claims = requests.where(named & (F.col("action") != "delete")).unionByName(existing.where(named)).join(changed, "target", "left")
+    changed_later = F.coalesce("changed", F.lit(False))
+    names = claims.groupBy("nkey").agg(
+        F.max((F.col("kind") == "row") & ~changed_later).alias("kept"), F.max(changed_later).alias("may_fall_free"),
+        F.min(F.when((F.col("action") == "create") & (F.coalesce("bkey", F.lit("")) == ""), F.struct("ts", "rid"))).alias("first"),
+    )
+    asked = requests.join(names, "nkey")
+    after_first = ~F.col("may_fall_free") & (F.struct("ts", "rid") > F.col("first"))
+    creates = asked.where((F.col("action") == "create") & (F.col("kept") | F.coalesce(after_first, F.lit(False))))
+    updates = asked.where((F.col("action") == "update") & F.col("kept")).join(existing.select("target"), "target", "left_semi")
+    updates = updates.join(changes.where(F.col("action") == "delete").select("target"), "target", "left_anti")
+    return creates.select("rid").unionByName(updates.select("rid"))
+
+
 def replay_requests(requests: DataFrame, existing: DataFrame) -> DataFrame:
     """Outcome of every request; both inputs in the replay layout (``REPLAY_IN`` without ``comp``).
 
     ``target`` is the id of the record: stored, asked for, or reserved for a create.  Existing rows get negative
     node ids so they never clash with request ids.
     """
-    req = requests.withColumn("node", F.col("rid"))
+    settled = materialise(surely_taken(requests, existing), "settled-requests")
+    req = requests.join(settled, "rid", "left_anti").select(*requests.columns, F.col("rid").alias("node"))
     rows = existing.withColumn("node", -F.col("target") - 1)
     both = req.unionByName(rows)
     named = F.when((F.col("kind") == "row") | F.col("action").isin("create", "update"), F.col("nkey"))
@@ -122,7 +149,8 @@ def replay_requests(requests: DataFrame, existing: DataFrame) -> DataFrame:
     grouped = both.join(comp, "node").join(with_req, "component", "left_semi").select(
         F.col("component").alias("comp"), "kind", "ts", "rid", "action", "target", "nkey", "bkey", "usage"
     )
-    return grouped.groupBy("comp").applyInPandas(_replay, REPLAY_OUT)
+    failed = settled.select("rid", F.lit("rejected").alias("outcome"), F.lit("duplicate_name").alias("reason"))
+    return grouped.groupBy("comp").applyInPandas(_replay, REPLAY_OUT).unionByName(failed)
 
 
 def _request_rows(catalog_requests: DataFrame, entity: str, last_id, target=None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 import re
 
 import duckdb
@@ -169,3 +170,32 @@ def test_records_created_in_the_same_run_can_be_changed_and_deleted(spark, sf000
         added = {r[key]: r[field if entity != "supplier" else "name"] for r in parts[table].where(f"{key} > {last}").collect()}
         assert added == {last + 1: "Renamed at once", last + 4: "brand new one"}
         assert parts[table].count() == stored.count() + 2
+
+
+def test_random_requests_for_few_names_equal_sequential_pass(spark):
+    """Made-up requests: a handful of names and ids, so that most requests depend on others."""
+    for seed in range(3):
+        rng, day = random.Random(seed), dt.datetime(2024, 12, 30)
+        existing = [(i, f"n{i}") for i in range(1, 9)]
+        rows = []
+        for i in range(150):
+            action = rng.choice(["create"] * 4 + ["update", "update", "delete"])
+            name = f"{rng.choice('Nn')}{rng.randrange(1, 40)}"
+            rows.append((i, action, None if action == "create" else str(rng.choice([*range(1, 6), rng.randrange(9, 60)])), json.dumps({"name": name})))
+        frame = spark.createDataFrame([(i, day + dt.timedelta(seconds=i // 3), "supplier", a, t, b, None) for i, a, t, b in rows], SCHEMAS["catalog_requests"])
+        stored = spark.createDataFrame([(i, n, *[None] * 4, day) for i, n in existing], SCHEMAS["suppliers"])
+        got = {r.request_id: (r.outcome, r.reason, r.supplier_id, r.name) for r in requests.apply_supplier_requests(frame, stored).collect()}
+        assert got == sequential(rows, existing, "supplier", "name", {})
+
+
+def test_a_name_that_very_many_ask_for_is_not_replayed(spark):
+    """Made-up requests: 100,000 creates for one new name, and as many for one that a stored record keeps."""
+    rows = spark.range(200_000).selectExpr(
+        "'req' AS kind", "timestamp_ntz'2024-12-30 10:00:00' AS ts", "id AS rid", "'create' AS action", "id + 10 AS target",
+        "IF(id % 2 = 0, 'new', 'old') AS nkey", "CAST(NULL AS string) AS bkey", "0L AS usage",
+    )
+    stored = spark.sql("""SELECT 'row' AS kind, CAST(NULL AS timestamp_ntz) AS ts, CAST(NULL AS bigint) AS rid, CAST(NULL AS string) AS action,
+        1L AS target, 'old' AS nkey, CAST(NULL AS string) AS bkey, 0L AS usage""")
+    assert rows.join(requests.surely_taken(rows, stored), "rid", "left_anti").select("rid").collect() == [(0,)]
+    found = requests.replay_requests(rows, stored)
+    assert [r.rid for r in found.where("outcome = 'applied'").collect()] == [0] and found.count() == 200_000
