@@ -1,9 +1,9 @@
 """N-gram Jaccard join: all documents whose sets of five-word shingles are similar, by an LSH forest.
 
 Every distinct shingle set gets ``TREES`` MinHash signatures, each a path in a prefix trie.  Two sets meet in a
-tree if they share a prefix of it.  The prefix starts at full length and is shortened until a pair at the
-similarity threshold meets in some tree with the target probability.  Whoever meets is compared exactly, by
-the sizes of intersection and union.
+tree if they share a prefix of it.  All trees are cut at one depth, computed beforehand: the longest prefix at which
+a pair at the similarity threshold still meets in some tree with the target probability.  Whoever meets is compared
+exactly, by the sizes of intersection and union.
 
 Copies (equal shingle sets) are one member with a count.  A trie node with many members is cut into blocks,
 and pairs of blocks are compared in tasks of their own; a pair is compared only in the first tree where it
