@@ -31,7 +31,7 @@ from stockwise.operators.ordered import ranked_within
 from stockwise.plans.snapshot import highest_id, max_id
 from stockwise.session import job_folder, materialise
 from stockwise.sources.sinks import publish_all, read_published
-from stockwise.sources.state import posted_state
+from stockwise.sources.state import PostedState, posted_state
 from stockwise.sources.tables import read_table
 
 # The replay function travels to the Python workers by value, so executors need no copy of this package.
@@ -453,16 +453,18 @@ def product_changes(catalog_requests: DataFrame, products: DataFrame, run_at, la
     return {"outcomes": _product_outcomes(j), "products": snap, "product_rejects": _rejects(j)}
 
 
-def _publish_changes(spark: SparkSession, root: str, parts: dict[str, DataFrame], table: str, key: str) -> DataFrame:
-    publish_all(parts, root, writer=table, whole=(table,), ids={table: key})
-    return read_published(spark, root, "outcomes").drop("v")
+def _publish_changes(spark: SparkSession, state: PostedState, parts: dict[str, DataFrame], table: str, key: str) -> DataFrame:
+    outcomes = f"{table}_outcomes"
+    published = {outcomes if name == "outcomes" else name: rows for name, rows in parts.items()}
+    publish_all(published, state.root, writer=table, whole=(table,), ids={table: key}, based_on=state.record)
+    return read_published(spark, state.root, outcomes).drop("v")
 
 
 def _inputs(spark: SparkSession, tables_dir: str, root: str, table: str, key: str):
-    """Requests not yet decided in ``root``, the newest snapshot of ``table``, and the highest id it ever held."""
+    """The state in ``root``, requests not yet decided there, the newest snapshot of ``table``, and the highest id it ever held."""
     state = posted_state(spark, tables_dir, root)
-    reqs = state.undecided(spark, read_table(spark, tables_dir, "catalog_requests"), "request_id", "outcomes")
-    return reqs, read_table(spark, state, table), highest_id(spark, state, table, key)
+    reqs = state.undecided(spark, read_table(spark, tables_dir, "catalog_requests"), "request_id", f"{table}_outcomes")
+    return state, reqs, read_table(spark, state, table), highest_id(spark, state, table, key)
 
 
 def apply_category_requests_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, run_at=None):
@@ -472,20 +474,20 @@ def apply_category_requests_job(spark: SparkSession, tables_dir: str, publish_ro
     published snapshot is the starting state.
     """
     root = publish_root or job_folder(spark, "apply_category_requests")
-    reqs, cats, last = _inputs(spark, tables_dir, root, "categories", "category_id")
+    state, reqs, cats, last = _inputs(spark, tables_dir, root, "categories", "category_id")
     products = read_table(spark, tables_dir, "products")
-    return _publish_changes(spark, root, category_changes(reqs, cats, products, run_at, last), "categories", "category_id")
+    return _publish_changes(spark, state, category_changes(reqs, cats, products, run_at, last), "categories", "category_id")
 
 
 def apply_supplier_requests_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, run_at=None):
     """Apply supplier requests, publish outcomes, the new snapshot and rejects; return the outcomes."""
     root = publish_root or job_folder(spark, "apply_supplier_requests")
-    reqs, sups, last = _inputs(spark, tables_dir, root, "suppliers", "supplier_id")
-    return _publish_changes(spark, root, supplier_changes(reqs, sups, run_at, last), "suppliers", "supplier_id")
+    state, reqs, sups, last = _inputs(spark, tables_dir, root, "suppliers", "supplier_id")
+    return _publish_changes(spark, state, supplier_changes(reqs, sups, run_at, last), "suppliers", "supplier_id")
 
 
 def apply_product_requests_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, run_at=None):
     """Apply product requests, publish outcomes, the new snapshot and rejects; return the outcomes."""
     root = publish_root or job_folder(spark, "apply_product_requests")
-    reqs, prods, last = _inputs(spark, tables_dir, root, "products", "product_id")
-    return _publish_changes(spark, root, product_changes(reqs, prods, run_at, last), "products", "product_id")
+    state, reqs, prods, last = _inputs(spark, tables_dir, root, "products", "product_id")
+    return _publish_changes(spark, state, product_changes(reqs, prods, run_at, last), "products", "product_id")

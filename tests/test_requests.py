@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import random
 import re
+import tempfile
 
 import duckdb
 import pytest
@@ -199,3 +200,10 @@ def test_a_name_that_very_many_ask_for_is_not_replayed(spark):
     assert rows.join(requests.surely_taken(rows, stored), "rid", "left_anti").select("rid").collect() == [(0,)]
     found = requests.replay_requests(rows, stored)
     assert [r.rid for r in found.where("outcome = 'applied'").collect()] == [0] and found.count() == 200_000
+
+
+def test_all_kinds_of_requests_share_one_folder(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    asked = {r.entity: r["count"] for r in read_table(spark, sf0001, "catalog_requests").groupBy("entity").count().collect()}
+    assert requests.apply_category_requests_job(spark, sf0001, root).count() == asked["category"]
+    assert requests.apply_supplier_requests_job(spark, sf0001, root).count() == asked["supplier"]

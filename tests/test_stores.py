@@ -74,7 +74,7 @@ def test_reruns_add_nothing_twice(spark, data_root):
 
     tables = f"{data_root}/sf0.001"
     for job, table in ((stores.add_stores_job, "stores"), (stores.ingest_store_item_forms_job, "items"),
-                       (requests.apply_category_requests_job, "outcomes"), (requests.apply_product_requests_job, "outcomes")):
+                       (requests.apply_category_requests_job, "categories_outcomes"), (requests.apply_product_requests_job, "products_outcomes")):
         root = tempfile.mkdtemp(prefix="run-")
         first = sorted(tuple(r) for r in job(spark, tables, publish_root=root).collect())
         again = sorted(tuple(r) for r in job(spark, tables, publish_root=root).collect())
