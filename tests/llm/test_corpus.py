@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockwise.llm import decontamination, lines, mixing, near_duplicates, quality, sharding, suffixes, urls, weak_labels
+from stockwise.llm import decontamination, lines, minhash, mixing, near_duplicates, quality, sharding, suffixes, urls, weak_labels
 from stockwise.llm.scorer import Scorer, train
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra", "so", "tü", "vé", "zo") for b in ("n", "rt", "lim", "s", "dar", "que")]
@@ -232,3 +233,42 @@ def test_near_equal_lines_equal_brute_force(spark):
     assert len(got) == len(texts)
     assert {(r.doc_id, p) for r in got for p in r.removed} == set(gone)
     assert lines.repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_near_copies_of_a_line_are_found_beside_a_large_group_of_others(spark):
+    """Made-up documents: hundreds of versions of one line come first, and the second copies of other lines come last."""
+    rng = random.Random(12)
+    lots = prose(rng, 40)
+    first = [prose(rng, 30) for _ in range(20)]
+    texts = [f"{lots} {i}" for i in range(300)] + [prose(rng, 20) for _ in range(200)] + [line + "#" for line in first]
+    texts[:20] = [f"{text}\n{line}" for text, line in zip(texts, first)]
+    found = lines.repeated_lines(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.removed == [0]} == {*range(1, 300), *range(500, 520)}
+
+
+def test_sketches_connect_rows_of_a_node_like_comparing_all_pairs():
+    rng = np.random.default_rng(3)
+    node = np.sort(rng.integers(0, 12, 400))
+    families = rng.integers(0, 1 << 63, (2, 30), np.uint64)[:, rng.integers(0, 30, 400)]
+    for _ in range(6):
+        families ^= np.uint64(1) << rng.integers(0, 64, (2, 400), np.uint64)
+    expected = np.arange(400)
+    near = (node[:, None] == node[None]) & (minhash.differences(families[:, :, None], families[:, None, :]) <= 14)
+    while (least := np.where(near, expected[None], 400).min(1)).tolist() != expected.tolist():
+        expected = least
+    assert len(set(expected)) > 12 and lines._hubs(node, families, 14).tolist() == expected.tolist()
+
+
+def test_sketches_tell_unrelated_sets_from_similar_ones():
+    rng = np.random.default_rng(4)
+    most = minhash.most_differences(0.8, 70)
+
+    def apart(shared: int, own: int) -> np.ndarray:
+        sets = rng.integers(0, 1 << 63, (2, 2000, shared + own), np.uint64) * np.uint64(2)
+        sets[1, :, :shared] = sets[0, :, :shared]
+        starts = np.arange(2000) * (shared + own)
+        a, b = (minhash.signatures(s.ravel(), starts, starts + shared + own, 14, 5)[1] for s in sets)
+        return minhash.differences(a, b)
+
+    assert (apart(160, 20) <= most).mean() >= 0.998
+    assert (apart(50, 150) > most).mean() >= 0.998
