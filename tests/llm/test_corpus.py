@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -246,6 +247,34 @@ def test_near_copies_of_a_line_are_found_beside_a_large_group_of_others(spark):
     assert {r.doc_id for r in found if r.removed == [0]} == {*range(1, 300), *range(500, 520)}
 
 
+def test_shingles_of_many_small_groups_are_made_at_once():
+    """Groups of one, two and twelve made-up sets, with repeated rows, give the links of a pairwise comparison."""
+    rng = np.random.default_rng(5)
+    sets = {}
+    for node in range(150):
+        whole = rng.choice(1 << 40, 60, replace=False).astype(np.uint64)
+        for _ in range(12 if node == 40 else 1 + (node % 9 > 0)):
+            sets[len(sets) * 7 % 1009] = node, np.sort(rng.choice(whole, rng.integers(48, 61), replace=False))
+    keys = sorted([*sets, *list(sets)[::5]], key=lambda k: sets[k][0])
+    zeros = np.zeros(len(keys), np.int64)
+    table = pa.table({
+        "set_key": keys, "node": [sets[k][0] for k in keys], "copies": zeros + 1, "paths": pa.array([b""] * len(keys), pa.binary()),
+        **dict.fromkeys(("low", "high", "block", "tree"), zeros),
+    })
+    made = []
+
+    def sets_of(rows):
+        made.append(len(rows))
+        return [sets[k][1] for k in rows["set_key"].to_pylist()]
+
+    found = np.concatenate(list(near_duplicates._compare_all(table, 0.8, sets_of)), 1)
+    links = Counter()
+    for a, (node, one) in sets.items():
+        links[a] += sum(a != b and node == other and len(np.intersect1d(one, two)) >= 0.8 * len(np.union1d(one, two)) for b, (other, two) in sets.items())
+    assert 20 < found.shape[1] < len(sets) and dict(found[:2].T.tolist()) == {k: n for k, n in links.items() if n}
+    assert len(made) == 1
+
+
 def test_sketches_connect_rows_of_a_node_like_comparing_all_pairs():
     rng = np.random.default_rng(3)
     node = np.sort(rng.integers(0, 12, 400))
