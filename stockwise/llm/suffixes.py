op1_suffix_array_dedup: sort text around an anchor twice instead of once per start

Symptom: finding repeated passages used 720 CPU seconds per GB over 0.51 GB of documents, and more per GB as the corpus grew.
Evidence: one stage took 211 of about 350 task seconds, nearly all in Python: it hashed and sorted up to 101 suffixes for every occurrence of an anchor.
Fix: sort each occurrence once by the text from its anchor on and once by the text before it; what neighbours share in both orders decides about all 101 starts, without a hash filter.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 794 -> 731 s, shuffle 1.91 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 19177 -> 4666 s, shuffle 22.86 -> 19.79 GB, spill 0.00 -> 0.00 GB, read 18.82 -> 18.82 GB, longest task 277 -> 44 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 0.6 GB of input CPU 2708 -> 451 s, shuffle 1.20 -> 0.60 GB, spill 1.46 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 233 -> 13 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -6,9 +6,10 @@ sorted.  Every string of ``LENGTH`` bytes holds an anchor: the ``GRAM`` bytes wi
 Equal strings have equal anchors at the same place, so strings whose anchor occurs once cannot repeat.
 
 Occurrences of an anchor with equal surroundings repeat each other in full, which counting shows.  Only where
-surroundings differ is it open how far a repeat reaches; there, the suffixes around the anchor whose first
-bytes hash to a value seen twice are sorted by deep-shallow sorting: multikey quicksort, eight bytes at a time, down to ``SHALLOW`` bytes, then blind tries
-for the groups that are still equal, which skip to the first byte that tells members apart.
+surroundings differ is it open how far a repeat reaches; there, the suffixes from the anchor on, and the text before
+it read backwards, are sorted by deep-shallow sorting: multikey quicksort, eight bytes at a time, down to ``SHALLOW``
+bytes, then blind tries for the groups that are still equal, which skip to the first byte that tells members apart.
+How much neighbours in both orders share tells every string around the anchor that repeats.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,17 +83,6 @@ def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return text, at - starts[text], grams[at], around
 
 
-def _first_difference(rows: np.ndarray, start: np.ndarray, row: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Where each suffix first differs from another one of equal start, or ``LENGTH``."""
-    out, suffix = np.full(len(row), LENGTH), np.lib.stride_tricks.sliding_window_view(rows, LENGTH, axis=1)
-    for part in range(0, len(row), 1 << 13):
-        s = slice(part, part + (1 << 13))
-        one, two = suffix[row[s], start[s]], suffix[other[s], start[s]]
-        unequal = np.flatnonzero((one.view(np.uint64) != two.view(np.uint64)).any(1))
-        out[part + unequal] = (one[unequal] != two[unequal]).argmax(1)
-    return out
-
-
 def _split(group: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by group and key, and the refined group of each place in that order."""
     order = np.lexsort((key, group))
@@ -99,47 +90,68 @@ def _split(group: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.concatenate(([0], np.cumsum(changed)))[: len(order)]
 
 
-def repeated_starts(rows: np.ndarray, group: np.ndarray, row: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Which suffixes (a start in a row of bytes) share their first ``LENGTH`` bytes with another of their group.
+def _first_difference(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Where each row of bytes first differs from the other one, or the width of the rows."""
+    unequal = some != others
+    return np.where(unequal.any(1), unequal.argmax(1), some.shape[1])
+
 
-    All suffixes of a group have the same start.
+def sorted_suffixes(rows: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of rows by group and bytes, and how many first bytes each shares with the row before it.
+
+    The first row of a group shares -1.
     """
-    alive, found = np.arange(len(row)), np.zeros(len(row), bool)
+    order = np.argsort(group, kind="stable")
+    at, tied = np.arange(len(order)), group[order]  # Places in the order whose rows are not told apart yet.
 
-    def with_company(members: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        several = np.bincount(group)[group] > 1 if len(group) else np.zeros(0, bool)
-        return members[several], group[several]
+    def refine(at: np.ndarray, tied: np.ndarray, depth: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        key = np.zeros(len(at), np.uint64)
+        for k in range(8):
+            key = (key << np.uint64(8)) | rows[order[at], np.minimum(depth + k, rows.shape[1] - 1)]
+        by, refined = _split(tied, key)
+        order[at] = order[at][by]
+        several = np.bincount(refined)[refined] > 1 if len(at) else np.zeros(0, bool)
+        return at[several], refined[several]
 
     for depth in range(0, SHALLOW, 8):
-        key = np.zeros(len(alive), np.uint64)
-        for k in range(8):
-            key = (key << np.uint64(8)) | rows[row[alive], start[alive] + depth + k]
-        order, refined = _split(group, key)
-        alive, group = with_company(alive[order], refined)
-    while len(alive):
-        _, first, group = np.unique(group, return_index=True, return_inverse=True)
-        differs = _first_difference(rows, start[alive], row[alive], row[alive[first]][group])
-        branch = np.full(len(first), LENGTH)
-        np.minimum.at(branch, group, differs)
-        ended = branch[group] == LENGTH
-        found[alive[ended]] = True
-        alive, group, depth = alive[~ended], group[~ended], branch[group][~ended]
-        order, refined = _split(group, rows[row[alive], start[alive] + depth].astype(np.uint64))
-        alive, group = with_company(alive[order], refined)
-    return found
-
-
-def _may_repeat(rows: np.ndarray, groups: np.ndarray, inside: np.ndarray) -> np.ndarray:
-    """Which starts (row, start) are worth sorting: a hash of their bytes occurs twice in the group at that start."""
-    sums = np.cumsum(_byte_values()[rows] * powers(BASE, rows.shape[1]), axis=1, dtype=np.uint64)
-    sums = np.concatenate((np.zeros((len(rows), 1), np.uint64), sums), 1)
-    suffix = groups.astype(np.uint64)[:, None] * np.uint64(REACH + 1) + np.arange(REACH + 1, dtype=np.uint64)
-    key = mix(mix(sums[:, LENGTH:] - sums[:, : REACH + 1]) + suffix)
-    ordered = np.sort(key[inside])
-    twice = ordered[1:][ordered[1:] == ordered[:-1]]
-    if not len(twice):
-        return np.zeros_like(inside)
-    return inside & (twice[np.minimum(np.searchsorted(twice, key), len(twice) - 1)] == key)
+        at, tied = refine(at, tied, depth)
+    while len(at):
+        _, first, tied = np.unique(tied, return_index=True, return_inverse=True)
+        differs = _first_difference(rows[order[at]], rows[order[at[first]]][tied])
+        branch = np.minimum.reduceat(differs, first)[tied]
+        parted = branch < rows.shape[1]
+        at, tied, branch = at[parted], tied[parted], branch[parted]
+        at, tied = refine(at, tied, branch)
+    shared = np.full(len(order), -1)
+    shared[1:] = np.where(np.diff(group[order]) == 0, _first_difference(rows[order[1:]], rows[order[:-1]]), -1)
+    return order, shared
+
+
+def _classes(rows: np.ndarray, group: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each of ``lengths``, a number per row that only rows of its group with the same first bytes have."""
+    order, shared = sorted_suffixes(rows, group)
+    out = np.empty((len(lengths), len(rows)), np.int64)
+    out[:, order] = np.cumsum(shared < lengths[:, None], axis=1)
+    return out
+
+
+def repeated_starts(rows: np.ndarray, group: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Which starts (row, start) begin ``LENGTH`` bytes that another row of the group has at the same start.
+
+    All rows have their anchor at ``REACH``; only starts that are ``inside`` a row's text count.  A string reaches from
+    its start to the anchor and from there to its end, so two sorts, one to either side, decide about all starts.
+    """
+    starts = np.arange(REACH + 1)
+    ahead = _classes(rows[:, REACH:], group, GRAM + starts)
+    behind = _classes(rows[:, :REACH][:, ::-1], group, REACH - starts)
+    key = np.where(inside.T, ahead * (len(rows) + 1) + behind, -1 - np.arange(len(rows)))
+    order = np.argsort(key, axis=1)
+    ordered = np.take_along_axis(key, order, 1)
+    same = np.zeros((REACH + 1, len(rows) + 1), bool)
+    same[:, 1:-1] = ordered[:, 1:] == ordered[:, :-1]
+    found = np.empty(key.shape, bool)
+    np.put_along_axis(found, order, same[:, 1:] | same[:, :-1], 1)
+    return found.T
 
 
 def _open_ends(table: pa.Table, groups: np.ndarray) -> list[tuple[int, int, int]]:
@@ -151,16 +163,13 @@ def _open_ends(table: pa.Table, groups: np.ndarray) -> list[tuple[int, int, int]
     order = order[fresh]
     text, place, groups = text[order], place[order], groups[order]
     left = np.minimum(place, REACH)
-    rows = np.zeros((len(order), REACH + LENGTH), np.uint8)
-    size = np.zeros(len(order), np.int64)
-    for i, b in enumerate(table["around"].take(pa.array(order)).to_pylist()):
-        size[i] = REACH - left[i] + len(b)
-        rows[i, REACH - left[i] : size[i]] = np.frombuffer(b, np.uint8)
+    around = table["around"].take(pa.array(order))
+    size = REACH - left + pc.binary_length(around).to_numpy()
+    rows, column = np.zeros((len(order), REACH + LENGTH), np.uint8), np.arange(REACH + LENGTH)
+    rows[(column >= (REACH - left)[:, None]) & (column < size[:, None])] = np.frombuffer(b"".join(around.to_pylist()), np.uint8)
     starts = np.arange(REACH + 1)
     inside = (starts >= (REACH - left)[:, None]) & (starts + LENGTH <= size[:, None])
-    row, start = np.nonzero(_may_repeat(rows, groups, inside))
-    hit = repeated_starts(rows, groups[row] * (REACH + 1) + start, row, start)
-    row, start = row[hit], start[hit]
+    row, start = np.nonzero(repeated_starts(rows, groups, inside))
     if not len(row):
         return []
     begins = np.concatenate(([True], (np.diff(row) != 0) | (np.diff(start) != 1)))

@@ -55,6 +55,27 @@ def test_repeated_passages_equal_brute_force(corpus):
     assert Counter((r.doc_id, bytes(r.kept), r.n_removed) for r in got) == expected
 
 
+def test_two_sorts_around_an_anchor_find_every_repeated_string():
+    rng = np.random.default_rng(6)
+    rows = rng.choice(np.array([0, 97, 98], np.uint8), (3, suffixes.REACH + suffixes.LENGTH))[rng.integers(0, 3, 80)]
+    changed = rng.integers(0, rows.shape[1], (80, 2))
+    rows[np.arange(80)[:, None], changed] = 99
+    group = np.sort(rng.integers(0, 9, 80))
+    starts = np.arange(suffixes.REACH + 1)
+    inside = (starts >= rng.integers(0, 40, 80)[:, None]) & (starts <= rng.integers(60, 101, 80)[:, None])
+    strings = {(i, s): (group[i], s, rows[i, s : s + suffixes.LENGTH].tobytes()) for i, s in np.argwhere(inside).tolist()}
+    seen = Counter(strings.values())
+    expected = [place for place, string in strings.items() if seen[string] > 1]
+    assert 0 < len(expected) < len(strings)
+    assert [tuple(p) for p in np.argwhere(suffixes.repeated_starts(rows, group, inside)).tolist()] == expected
+
+    order, shared = suffixes.sorted_suffixes(rows, group)
+    ordered = [(group[i], rows[i].tobytes()) for i in order]
+    assert ordered == sorted(ordered)
+    for (g, a), (h, b), n in zip(ordered, ordered[1:], shared[1:]):
+        assert n == (-1 if g != h else next((k for k in range(len(a)) if a[k] != b[k]), len(a)))
+
+
 def test_near_duplicates_equal_brute_force(corpus):
     rows = corpus.collect()
     sets = []
