@@ -107,17 +107,19 @@ def batch_recall_trace(
 
 def sales_fact(
     invoice_items: DataFrame, sales_headers: DataFrame, products: DataFrame, categories: DataFrame,
-    stock_batches: DataFrame, purchase_headers: DataFrame, suppliers: DataFrame,
+    stock_batches: DataFrame, purchase_headers: DataFrame, suppliers: DataFrame, by_month: bool = False,
 ) -> DataFrame:
     """Every sale line with its invoice, product, category, batch supplier, cost and profit; what is unknown is NULL.
 
     The looked-up sides are written first: Spark then joins them by their real size, and splits a product or
     batch that holds a large share of all lines.
+
+    ``by_month`` deals the lines to partitions by month of sale.  Amounts and category names come after that: the
+    quantities, rates and ids they follow from take less room in a shuffle, and a shop's categories are few however
+    much it sells.
     """
     sales = _one_each(sales_headers, ["sale_id"], "invoice_no", "created_at", "customer_name", "payment_mode")
-    named = _one_each(products, ["product_id"], "product_name", "category_id").join(
-        _one_each(categories, ["category_id"], "category_name"), "category_id", "left"
-    )
+    named = _one_each(products, ["product_id"], "product_name", "category_id")
     bought = _one_each(purchase_headers, ["purchase_id"], "supplier_id").join(
         _one_each(suppliers.withColumnRenamed("name", "supplier_name"), ["supplier_id"], "supplier_name"), "supplier_id", "left"
     )
@@ -125,12 +127,15 @@ def sales_fact(
     lines = invoice_items.withColumnRenamed("invoice_id", "sale_id").drop("created_at")
     j = (
         lines.join(materialise(batches.drop("purchase_id"), "batch-suppliers"), ["batch_id", "product_id"], "left")
-        .join(materialise(named.drop("category_id"), "product-names"), "product_id", "left")
-        .join(sales, "sale_id", "left")
+        .join(materialise(named, "product-names"), "product_id", "left")
+        .join(sales.withColumn("sale_date", F.to_date("created_at")).drop("created_at"), "sale_id", "left")
     )
+    if by_month:
+        j = j.repartitionByRange(F.trunc("sale_date", "month"), "invoice_item_id")
+    j = j.join(F.broadcast(_one_each(categories, ["category_id"], "category_name")), "category_id", "left")
     amount, cost = F.col("quantity") * F.col("selling_price"), F.col("quantity") * F.col("purchase_rate")
     return j.select(
-        "invoice_item_id", "sale_id", "invoice_no", F.to_date("created_at").alias("sale_date"), "customer_name", "payment_mode",
+        "invoice_item_id", "sale_id", "invoice_no", "sale_date", "customer_name", "payment_mode",
         "product_id", "product_name", "category_name", "batch_id", "supplier_id", "supplier_name",
         F.col("quantity").cast("double").alias("quantity"), amount.cast("double").alias("sales_amount"),
         (amount * zero_if_null("tax_percent") / 100).cast("double").alias("tax_amount"),
@@ -167,11 +172,10 @@ def publish_sales_fact(spark: SparkSession, tables_dir: str, publish_root: str,
     """
     names = ("invoice_items", "sales_headers", "products", "categories", "stock_batches", "purchase_headers", "suppliers")
     month = F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit(""))
-    fact = sales_fact(*_tables(spark, tables_dir, *names)).withColumn("sale_month", month)
+    fact = sales_fact(*_tables(spark, tables_dir, *names), by_month=True).withColumn("sale_month", month)
     if months is not None:
         fact = fact.where(F.col("sale_month").isin(months.split(",") if isinstance(months, str) else list(months)))
-    rows = fact.repartitionByRange("sale_month", "invoice_item_id").sortWithinPartitions("sale_month")
-    return publish_all({"sales_fact": rows}, publish_root, writer="sales fact", keyed={"sales_fact": "sale_month"})
+    return publish_all({"sales_fact": fact.sortWithinPartitions("sale_month")}, publish_root, writer="sales fact", keyed={"sales_fact": "sale_month"})
 
 
 def sales_fact_job(spark: SparkSession, tables_dir: str, publish_root: str | None = None, months=None):
