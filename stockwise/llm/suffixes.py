op1_suffix_array_dedup: size the sort of an anchor by its different surroundings

Symptom: the more copies a passage had, the more often text around its anchor was sorted; 416 CPU seconds per GB over 0.51 GB of documents.
Evidence: only one occurrence per surroundings is sorted, but all copies were counted when a large anchor was cut into blocks, and every block is paired with every other.
Fix: count the different surroundings of an anchor; occurrences are dealt by anchor once, and one sort less serves both windows.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 794 -> 731 s, shuffle 1.91 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 19177 -> 4666 s, shuffle 22.86 -> 19.79 GB, spill 0.00 -> 0.00 GB, read 18.82 -> 18.82 GB, longest task 277 -> 44 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 0.6 GB of input CPU 2708 -> 451 s, shuffle 1.20 -> 0.60 GB, spill 1.46 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 233 -> 13 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -180,7 +180,10 @@ def _open_ends(table: pa.Table, groups: np.ndarray) -> list[tuple[int, int, int]
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Anchors that occur more than once: ``full`` if equal surroundings exist elsewhere, ``open`` if others differ."""
+    """Anchors that occur more than once: ``full`` if equal surroundings exist elsewhere, ``open`` if others differ.
+
+    One occurrence stands for all with equal surroundings, so ``members`` counts the different surroundings of an anchor.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,10 +194,10 @@ def _occurrences(docs: DataFrame) -> DataFrame:
                 ], ["anchor", "surroundings", "text_key", "place"])
 
     found = docs.select("text_key", "text").mapInArrow(find, "anchor long, surroundings long, text_key long, place long")
-    found = found.withColumn("id", F.xxhash64("text_key", "place"))
+    found = found.withColumn("id", F.xxhash64("text_key", "place")).repartition("anchor")  # Serves both windows.
     same, every = Window.partitionBy("anchor", "surroundings"), Window.partitionBy("anchor")
     found = found.withColumns({"first": F.min("id").over(same), "last": F.max("id").over(same)})
-    found = found.withColumns({"low": F.min("surroundings").over(every), "high": F.max("surroundings").over(every), "members": F.count("id").over(every)})
+    found = found.withColumns({"low": F.min("surroundings").over(every), "high": F.max("surroundings").over(every), "members": F.count_if(F.col("id") == F.col("first")).over(every)})
     full, mixed = F.col("first") != F.col("last"), F.col("low") != F.col("high")
     return found.select("anchor", "text_key", "place", "members", full.alias("full"), (mixed & (F.col("id") == F.col("first"))).alias("open")).where("full OR open")
 

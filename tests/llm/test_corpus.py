@@ -76,6 +76,19 @@ def test_two_sorts_around_an_anchor_find_every_repeated_string():
         assert n == (-1 if g != h else next((k for k in range(len(a)) if a[k] != b[k]), len(a)))
 
 
+def test_copies_of_a_passage_do_not_add_to_what_is_sorted(spark):
+    rng = random.Random(9)
+    passage = prose(rng, 60)
+    texts = [passage + " " + prose(rng, 40)] * 30 + [prose(rng, 40) + " " + passage]
+    docs = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "text_key long, text binary")
+    occurrences = suffixes._occurrences(docs)
+    plan = occurrences._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange "), plan.count("Sort ")) == (1, 1)
+    found = occurrences.where("open").collect()
+    assert found and {r.members for r in found} == {2}
+    assert set(Counter(r.anchor for r in found).values()) == {2}
+
+
 def test_near_duplicates_equal_brute_force(corpus):
     rows = corpus.collect()
     sets = []
